@@ -1,5 +1,8 @@
 """Exact-literal parsing of text fields into typed values.
 
+Patterns end in ``\z`` rather than ``$``: Java's ``$`` also matches before a trailing line
+terminator, which would accept a field such as ``"12.50\r"``.
+
 Spark's casts are lenient (they trim spaces and accept forms such as ``2024-1-5``), while
 delimited loads must only accept a field that is exactly a literal of its type. Each
 parser pairs a pattern test with a ``try_cast`` so that anything else, including an
@@ -12,16 +15,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-INTEGER_LITERAL = r"^[+-]?[0-9]+$"
-DECIMAL_NUMBER = r"^[+-]?([0-9]+\.[0-9]*|\.[0-9]+)$"
-DATE_LITERAL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+INTEGER_LITERAL = r"^[+-]?[0-9]+\z"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+\.[0-9]*|\.[0-9]+)\z"
+DATE_LITERAL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def decimal_literal_pattern(scale: int) -> str:
     """Pattern of a decimal with at most ``scale`` fractional digits."""
     if scale == 0:
         return INTEGER_LITERAL
-    return rf"^[+-]?[0-9]+(\.[0-9]{{1,{scale}}})?$"
+    return rf"^[+-]?[0-9]+(\.[0-9]{{1,{scale}}})?\z"
 
 
 def exact_integer(text: Column, dtype: T.DataType = T.LongType()) -> Column:
@@ -44,7 +47,7 @@ def exact_decimal(text: Column, dtype: T.DecimalType) -> Column:
 
 def exact_date(text: Column) -> Column:
     """A ``yyyy-mm-dd`` calendar date; impossible dates such as 2023-02-30 are NULL."""
-    return F.when(text.rlike(DATE_LITERAL), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(DATE_LITERAL), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def is_exact_literal(text: Column, dtype: T.DataType) -> Column:

@@ -146,3 +146,93 @@ def parse_flight_lines_at(spark: SparkSession, root: str) -> DataFrame:
 
 def landing_line_rejects_at(spark: SparkSession, root: str) -> DataFrame:
     return landing_line_rejects(read_table(spark, root, "landing_lines"))
+
+
+# ---- reference SQL (DuckDB dialect), generated from the same declared layouts -------------
+
+_SQL_INTEGER = r"[+-]?[0-9]+"
+_SQL_DECIMAL_NUMBER = r"[+-]?([0-9]+\.[0-9]*|\.[0-9]+)"
+_SQL_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_SQL_TYPES = {T.IntegerType: "INTEGER", T.LongType: "BIGINT", T.DateType: "DATE"}
+
+
+def _sql_type(dtype: T.DataType) -> str:
+    if isinstance(dtype, T.DecimalType):
+        return f"DECIMAL({dtype.precision},{dtype.scale})"
+    return _SQL_TYPES[type(dtype)]
+
+
+def _sql_literal(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"
+
+
+def _sql_valid(raw: str, dtype: T.DataType) -> str:
+    """SQL test that ``raw`` is exactly a valid literal of ``dtype``."""
+    if isinstance(dtype, T.DecimalType):
+        pattern = _SQL_INTEGER + (rf"(\.[0-9]{{1,{dtype.scale}}})?" if dtype.scale else "")
+    elif isinstance(dtype, T.DateType):
+        pattern = _SQL_DATE
+    else:
+        pattern = _SQL_INTEGER
+    return f"(regexp_full_match({raw}, '{pattern}') AND TRY_CAST({raw} AS {_sql_type(dtype)}) IS NOT NULL)"
+
+
+def _sql_field(i: int, dtype: T.DataType, dialect: Dialect) -> str:
+    raw = f"f[{i + 1}]"
+    if isinstance(dtype, T.StringType):
+        markers = ", ".join(_sql_literal(m) for m in dialect.text_null_markers)
+        return f"CASE WHEN {raw} IN ({markers}) THEN NULL ELSE {raw} END"
+    typed = f"TRY_CAST({raw} AS {_sql_type(dtype)})"
+    if isinstance(dtype, (T.IntegerType, T.LongType)) and dialect.truncate_decimals:
+        truncated = f"TRY_CAST(trunc(TRY_CAST({raw} AS DECIMAL(38,9))) AS {_sql_type(dtype)})"
+        return (
+            f"CASE WHEN regexp_full_match({raw}, '{_SQL_INTEGER}') THEN {typed} "
+            f"WHEN regexp_full_match({raw}, '{_SQL_DECIMAL_NUMBER}') THEN {truncated} END"
+        )
+    return f"CASE WHEN {_sql_valid(raw, dtype)} THEN {typed} END"
+
+
+def _sql_lines(kind: FileKind) -> str:
+    where = f"starts_with(source, {_sql_literal(kind.prefix)})"
+    if kind.header:
+        where += (
+            " AND line_no <> (SELECT min(h.line_no) FROM landing_lines h WHERE h.source = landing_lines.source)"
+        )
+    return f"SELECT source, line_no, line, string_split(line, ',') AS f FROM landing_lines WHERE {where}"
+
+
+def _sql_parse(kind: FileKind) -> str:
+    fields = ",\n  ".join(
+        f"{_sql_field(i, field.dataType, kind.dialect)} AS {field.name}" for i, field in enumerate(kind.schema.fields)
+    )
+    return f"SELECT source, line_no,\n  {fields}\nFROM ({_sql_lines(kind)}) l"
+
+
+def _sql_bad(kind: FileKind) -> str:
+    markers = ", ".join(_sql_literal(m) for m in kind.dialect.null_markers)
+    checks = [
+        f"(f[{i + 1}] NOT IN ({markers}) AND NOT {_sql_valid(f'f[{i + 1}]', field.dataType)})"
+        for i, field in enumerate(kind.schema.fields)
+        if not isinstance(field.dataType, T.StringType)
+    ]
+    return " OR ".join(checks) if checks else "FALSE"
+
+
+def _sql_rejects() -> str:
+    parts = [
+        f"""SELECT source, line_no, line,
+  CASE WHEN line = '' THEN 'blank'
+       WHEN len(f) <> {len(kind.schema.fields)} THEN 'field_count'
+       WHEN {_sql_bad(kind)} THEN 'bad_value' END AS reason
+FROM ({_sql_lines(kind)}) l"""
+        for kind in FILE_KINDS
+    ]
+    return "SELECT * FROM (\n" + "\nUNION ALL\n".join(parts) + "\n) r WHERE reason IS NOT NULL"
+
+
+PARSE_RESERVATION_LINES_SQL = _sql_parse(RESERVATION_FILES)
+PARSE_CLIENT_LINES_SQL = _sql_parse(CLIENT_FILES)
+PARSE_HOTEL_LINES_SQL = _sql_parse(HOTEL_FILES)
+PARSE_EMPLOYEE_LINES_SQL = _sql_parse(EMPLOYEE_FILES)
+PARSE_FLIGHT_LINES_SQL = _sql_parse(FLIGHT_FILES)
+LANDING_LINE_REJECTS_SQL = _sql_rejects()

@@ -34,20 +34,22 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for job state: ``spark.checkpoint.dir``, set from the warehouse if unset."""
+    """The shared folder for job state.
+
+    ``spark.checkpoint.dir`` when the session names one; otherwise the folder already given
+    to ``SparkContext.setCheckpointDir``; otherwise ``<warehouse>/_checkpoints``. The
+    SparkContext's checkpoint directory is set to it when it has none, so
+    ``DataFrame.checkpoint()`` writes there too.
+    """
+    sc = spark.sparkContext
+    current = sc._jsc.sc().getCheckpointDir()
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        return root.rstrip("/")
-    jsc = spark.sparkContext._jsc
-    current = jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        root = current.get()
-    else:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_checkpoints"
-        spark.sparkContext.setCheckpointDir(root)
-        root = jsc.sc().getCheckpointDir().get()
-    spark.conf.set("spark.checkpoint.dir", root)
+    if not root:
+        if current.isDefined():
+            return current.get().rstrip("/")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    if not current.isDefined():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
