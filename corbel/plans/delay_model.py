@@ -6,6 +6,10 @@ depend on partitioning and a repeated row always falls on the same side (no leak
 copies into the held-out set). Training is Spark ML's distributed L-BFGS: each iteration
 is one aggregate of gradients over the partitions, so it scales with the cluster.
 
+The regularization strength is picked from a small grid on a validation part of the
+training rows, by log-loss, so the model does not fit noise when the features carry
+little signal.
+
 Every flight is scored, so the output grows with the table: ``split`` tells whether the
 row trained the model (``train``), was held out (``test``), or has no known arrival delay
 (``unlabeled``, the rows the model exists for).
@@ -15,8 +19,10 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,7 +56,10 @@ def _features(flights: DataFrame, late: int) -> DataFrame:
     )
 
 
-def delay_pipeline() -> Pipeline:
+REG_PARAMS = [0.001, 0.01, 0.1, 1.0]
+
+
+def delay_pipeline(model: LogisticRegression | None = None) -> Pipeline:
     """Index and one-hot encode the features, then fit a regularized logistic regression."""
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep", stringOrderType="alphabetAsc")
@@ -61,10 +70,23 @@ def delay_pipeline() -> Pipeline:
         inputCols=coded, outputCols=[f"{c}_vec" for c in coded], handleInvalid="keep", dropLast=False
     )
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in coded], outputCol="features")
-    model = LogisticRegression(maxIter=30, regParam=0.01, elasticNetParam=0.0, labelCol="label")
+    model = model or LogisticRegression(maxIter=30, regParam=0.01, elasticNetParam=0.0, labelCol="label")
     return Pipeline(stages=[*indexers, encoder, assembler, model])
 
 
+def tuned_delay_model(seed: int = 42) -> TrainValidationSplit:
+    """The pipeline with its regularization strength chosen on a validation split by log-loss.
+
+    Each candidate is one distributed fit; the best is refitted on all training rows.
+    """
+    model = LogisticRegression(maxIter=30, elasticNetParam=0.0, labelCol="label")
+    grid = ParamGridBuilder().addGrid(model.regParam, REG_PARAMS).build()
+    evaluator = MulticlassClassificationEvaluator(labelCol="label", metricName="logLoss")
+    return TrainValidationSplit(
+        estimator=delay_pipeline(model), estimatorParamMaps=grid, evaluator=evaluator, trainRatio=0.8, seed=seed
+    )
+
+
 def delay_risk_model(flights: DataFrame, late: int = LATE_MINUTES, holdout_percent: int = 20) -> DataFrame:
     """Fit on the training rows and score every flight with ``p_late``."""
     rows = _features(flights, late)
@@ -74,7 +96,7 @@ def delay_risk_model(flights: DataFrame, late: int = LATE_MINUTES, holdout_perce
         .otherwise("train")
     )
     rows = rows.withColumn("split", split)
-    fitted = delay_pipeline().fit(rows.where(F.col("split") == "train"))
+    fitted = tuned_delay_model().fit(rows.where(F.col("split") == "train")).bestModel
     scored = fitted.transform(rows)
     return scored.select(
         "year",

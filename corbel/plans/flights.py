@@ -268,15 +268,16 @@ def approx_delay_quantiles(flights: DataFrame, accuracy: int = 10000) -> DataFra
     )
 
 
-def fleet_size_estimate(flights: DataFrame, relative_error: float = 0.005) -> DataFrame:
+def fleet_size_estimate(flights: DataFrame, lg_config_k: int = 16) -> DataFrame:
     """Estimated distinct tail numbers per (carrier, year), with the exact flight count.
 
-    HyperLogLog++ sketches are merged across tasks; the default relative standard error
-    of 0.5% keeps the estimate well inside 2% of the exact count.
+    Each task builds a HyperLogLog sketch (Apache DataSketches) per group and the sketches
+    are merged after the shuffle. With ``2**16`` buckets the relative standard error is
+    about 0.4%, well inside 2% of the exact count; NULL tail numbers are not counted.
     """
     return flights.groupBy("carrier", "year").agg(
         F.count(F.lit(1)).alias("flights"),
-        F.approx_count_distinct("tailnum", relative_error).cast("double").alias("tails"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("tailnum", lg_config_k)).cast("double").alias("tails"),
     )
 
 

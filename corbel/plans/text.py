@@ -39,16 +39,17 @@ def top_words(lines: DataFrame, k: int = 20) -> DataFrame:
     return top_k(word_count(lines), k, F.desc("count"), F.asc("word"))
 
 
-def approx_distinct_words(lines: DataFrame, relative_error: float = 0.005) -> DataFrame:
+def approx_distinct_words(lines: DataFrame, lg_config_k: int = 16) -> DataFrame:
     """Exact line count and estimated number of distinct tokens, in one pass.
 
-    A HyperLogLog++ sketch per task is merged into one; with a 0.5% relative standard
-    error the estimate stays well inside 2% of the exact number.
+    Each task builds a HyperLogLog sketch (Apache DataSketches) and the sketches are
+    merged; with ``2**16`` buckets the relative standard error is about 0.4%, well inside
+    2% of the exact number. No token list is ever gathered in one place.
     """
     tokens = lines.select(F.posexplode_outer(whitespace_tokens("value")).alias("pos", "token"))
     return tokens.agg(
         F.count(F.when(F.col("pos").isNull() | (F.col("pos") == 0), 1)).alias("lines"),
-        F.approx_count_distinct("token", relative_error).cast("double").alias("distinct_words"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("token", lg_config_k)).cast("double").alias("distinct_words"),
     )
 
 
