@@ -84,9 +84,9 @@ def drop_first_line(lines: DataFrame, file_col: str = "source", line_no_col: str
     broadcasts back at run time; lines are never shuffled by file, so one huge file does
     not end up in one task. Rows with a NULL line number are kept.
     """
-    firsts = lines.groupBy(F.col(file_col).alias("__file")).agg(F.min(line_no_col).alias("__first"))
-    joined = lines.join(firsts, F.col(file_col).eqNullSafe(F.col("__file")), "left")
-    return joined.where(~F.col(line_no_col).eqNullSafe(F.col("__first"))).drop("__file", "__first")
+    firsts = lines.groupBy(F.col(file_col).alias("__first_of")).agg(F.min(line_no_col).alias("__first"))
+    joined = lines.join(firsts, F.col(file_col).eqNullSafe(F.col("__first_of")), "left")
+    return joined.where(~F.col(line_no_col).eqNullSafe(F.col("__first"))).drop("__first_of", "__first")
 
 
 def read_delimited(
