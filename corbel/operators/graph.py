@@ -54,6 +54,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
+def _same_edges(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two distinct edge sets are equal: one job that stops at the first difference."""
+    flagged = a.withColumn("__a", F.lit(True)).join(b.withColumn("__b", F.lit(True)), ["src", "dst"], "full")
+    return flagged.where(F.col("__a").isNull() | F.col("__b").isNull()).limit(1).count() == 0
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Label every node of ``edges`` (columns ``src``, ``dst``) with its component's smallest node.
 
@@ -71,12 +77,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     current = pairs.where(F.col("src") != F.col("dst"))
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint()
-        changed = nxt.join(current, ["src", "dst"], "left_anti").limit(1).count() + current.join(
-            nxt, ["src", "dst"], "left_anti"
-        ).limit(1).count()
-        current = nxt
-        if changed == 0:
+        if _same_edges(current, nxt):
+            current = nxt
             break
+        current = nxt
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     directed = _both_directions(current)

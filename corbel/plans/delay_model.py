@@ -23,23 +23,23 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corbel.sources.tables import read_table
 
 LATE_MINUTES = 15
-CATEGORICAL = ["carrier", "origin", "dest"]
-NUMERIC_CODES = ["month", "dayweek", "dep_hour", "arr_hour"]
+CATEGORICAL = ["carrier", "origin", "dest", "month", "dayweek", "dep_hour", "arr_hour"]
 
 
-def _code(column: str, offset: int = 0):
-    """A small non-negative category code; 0 stands for unknown."""
-    return F.coalesce(F.col(column) + offset, F.lit(0)).cast("int")
+def _hour(column: str):
+    """Scheduled hour of an hhmm time, as a category label."""
+    return F.floor(F.col(column) / 100).cast("int").cast("string")
 
 
 def _features(flights: DataFrame, late: int) -> DataFrame:
-    """Model inputs: codes for month, weekday and scheduled hours, the label and a split bucket."""
+    """Model inputs as category labels, the label and a split bucket."""
     return flights.select(
         "year",
         "daymonth",
@@ -47,10 +47,10 @@ def _features(flights: DataFrame, late: int) -> DataFrame:
         "origin",
         "dest",
         "crsdeptime",
-        _code("month").alias("month"),
-        _code("dayweek").alias("dayweek"),
-        F.coalesce(F.floor(F.col("crsdeptime") / 100) + 1, F.lit(0)).cast("int").alias("dep_hour"),
-        F.coalesce(F.floor(F.col("crsarrtime") / 100) + 1, F.lit(0)).cast("int").alias("arr_hour"),
+        F.col("month").cast("string").alias("month"),
+        F.col("dayweek").cast("string").alias("dayweek"),
+        _hour("crsdeptime").alias("dep_hour"),
+        _hour("crsarrtime").alias("arr_hour"),
         (F.col("arrdelay") > late).cast("double").alias("label"),
         F.pmod(F.xxhash64(*flights.columns), F.lit(100)).alias("bucket"),
     )
@@ -59,36 +59,49 @@ def _features(flights: DataFrame, late: int) -> DataFrame:
 REG_PARAMS = [0.001, 0.01, 0.1, 1.0]
 
 
-def delay_pipeline(model: LogisticRegression | None = None) -> Pipeline:
-    """Index and one-hot encode the features, then fit a regularized logistic regression."""
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep", stringOrderType="alphabetAsc")
-        for c in CATEGORICAL
-    ]
-    coded = [f"{c}_idx" for c in CATEGORICAL] + NUMERIC_CODES
+def feature_pipeline() -> Pipeline:
+    """Index and one-hot encode carrier, airports, month, weekday and scheduled hours.
+
+    One multi-column indexer learns every vocabulary in a single pass; unknown and NULL
+    labels get an extra index of their own. The encoder reads the vocabulary sizes from
+    the indexer's metadata, so it needs no pass of its own.
+    """
+    indexed = [f"{c}_idx" for c in CATEGORICAL]
+    indexer = StringIndexer(
+        inputCols=CATEGORICAL, outputCols=indexed, handleInvalid="keep", stringOrderType="alphabetAsc"
+    )
     encoder = OneHotEncoder(
-        inputCols=coded, outputCols=[f"{c}_vec" for c in coded], handleInvalid="keep", dropLast=False
+        inputCols=indexed, outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep", dropLast=False
     )
-    assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in coded], outputCol="features")
-    model = model or LogisticRegression(maxIter=30, regParam=0.01, elasticNetParam=0.0, labelCol="label")
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL], outputCol="features")
+    return Pipeline(stages=[indexer, encoder, assembler])
 
 
-def tuned_delay_model(seed: int = 42) -> TrainValidationSplit:
-    """The pipeline with its regularization strength chosen on a validation split by log-loss.
+def tuned_regression(seed: int = 42, parallelism: int = 4) -> TrainValidationSplit:
+    """Logistic regression with its regularization chosen on a validation split by log-loss.
 
-    Each candidate is one distributed fit; the best is refitted on all training rows.
+    Each candidate is one distributed L-BFGS fit (candidates run concurrently); the best
+    is refitted on all training rows.
     """
-    model = LogisticRegression(maxIter=30, elasticNetParam=0.0, labelCol="label")
+    model = LogisticRegression(maxIter=25, tol=1e-4, elasticNetParam=0.0, labelCol="label")
     grid = ParamGridBuilder().addGrid(model.regParam, REG_PARAMS).build()
     evaluator = MulticlassClassificationEvaluator(labelCol="label", metricName="logLoss")
     return TrainValidationSplit(
-        estimator=delay_pipeline(model), estimatorParamMaps=grid, evaluator=evaluator, trainRatio=0.8, seed=seed
+        estimator=model,
+        estimatorParamMaps=grid,
+        evaluator=evaluator,
+        trainRatio=0.8,
+        seed=seed,
+        parallelism=parallelism,
     )
 
 
 def delay_risk_model(flights: DataFrame, late: int = LATE_MINUTES, holdout_percent: int = 20) -> DataFrame:
-    """Fit on the training rows and score every flight with ``p_late``."""
+    """Fit on the training rows and score every flight with ``p_late``.
+
+    The feature stages are fitted once; the training vectors are persisted (memory, then
+    disk) while the candidate regressions iterate over them, and released afterwards.
+    """
     rows = _features(flights, late)
     split = (
         F.when(F.col("label").isNull(), "unlabeled")
@@ -96,8 +109,14 @@ def delay_risk_model(flights: DataFrame, late: int = LATE_MINUTES, holdout_perce
         .otherwise("train")
     )
     rows = rows.withColumn("split", split)
-    fitted = tuned_delay_model().fit(rows.where(F.col("split") == "train")).bestModel
-    scored = fitted.transform(rows)
+    training = rows.where(F.col("split") == "train")
+    features = feature_pipeline().fit(training)
+    vectors = features.transform(training).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        regression = tuned_regression().fit(vectors).bestModel
+    finally:
+        vectors.unpersist()
+    scored = regression.transform(features.transform(rows))
     return scored.select(
         "year",
         "month",

@@ -74,14 +74,33 @@ def parse_flight_lines(landing: DataFrame) -> DataFrame:
     return parse_kind(landing, FLIGHT_FILES)
 
 
-def _bad_value(fields: Column, kind: FileKind) -> Column:
-    checks = []
-    for i, field in enumerate(kind.schema.fields):
-        if isinstance(field.dataType, T.StringType):
-            continue
-        raw = F.get(fields, F.lit(i))
-        checks.append(~raw.isin(*kind.dialect.null_markers) & ~is_exact_literal(raw, field.dataType))
-    return reduce(lambda a, b: a | b, checks) if checks else F.lit(False)
+_TYPE_CODES = {T.IntegerType: "int", T.LongType: "bigint", T.DateType: "date", T.StringType: "text"}
+_CODE_TYPES = {"int": T.IntegerType(), "bigint": T.LongType(), "date": T.DateType(), "decimal": T.DecimalType(10, 2)}
+
+
+def _type_code(dtype: T.DataType) -> str:
+    if isinstance(dtype, T.DecimalType):
+        if (dtype.precision, dtype.scale) != (10, 2):
+            raise TypeError(f"no validity rule for {dtype}")
+        return "decimal"
+    return _TYPE_CODES[type(dtype)]
+
+
+def _per_kind(value_of) -> Column:
+    """A CASE over the file kinds, ``value_of(kind)`` for the matching prefix, else NULL."""
+    expr = None
+    for kind in FILE_KINDS:
+        branch = F.col("source").startswith(kind.prefix)
+        expr = (expr if expr is not None else F).when(branch, value_of(kind))
+    return expr
+
+
+def _is_bad(value: Column, type_code: Column, markers: Column) -> Column:
+    """A typed field that is neither a NULL marker nor exactly a valid literal of its type."""
+    valid = F.lit(True)
+    for code_name, dtype in _CODE_TYPES.items():
+        valid = F.when(type_code == code_name, is_exact_literal(value, dtype)).otherwise(valid)
+    return ~F.array_contains(markers, value) & ~valid
 
 
 def landing_line_rejects(landing: DataFrame) -> DataFrame:
@@ -91,7 +110,11 @@ def landing_line_rejects(landing: DataFrame) -> DataFrame:
     comma-separated fields), ``bad_value`` (a typed field that is neither the kind's NULL
     marker nor exactly a valid literal). Text fields are never bad; a trailing carriage
     return belongs to the last field. Sources of other kinds are ignored, as are header
-    lines. All kinds are checked in one pass over the lines.
+    lines.
+
+    All kinds are checked in one pass: each line carries its kind's field layout (an array
+    of type names) and NULL markers, and one small lambda checks every field against its
+    type. This keeps the generated code compact whatever the number of kinds and fields.
     """
     header_kinds = [kind for kind in FILE_KINDS if kind.header]
     lines = landing.select("source", "line_no", "line")
@@ -107,21 +130,25 @@ def landing_line_rejects(landing: DataFrame) -> DataFrame:
             .where(~F.col("line_no").eqNullSafe(F.col("__first")))
             .drop("__file", "__first")
         )
-    fields = split_fields(F.col("line"))
-    expected = None
-    bad = None
-    for kind in FILE_KINDS:
-        is_kind = F.col("source").startswith(kind.prefix)
-        expected = (expected if expected is not None else F).when(is_kind, F.lit(len(kind.schema.fields)))
-        bad = (bad if bad is not None else F).when(is_kind, _bad_value(fields, kind))
+    layout = _per_kind(lambda k: F.array(*[F.lit(_type_code(f.dataType)) for f in k.schema.fields]))
+    markers = _per_kind(lambda k: F.array(*[F.lit(m) for m in k.dialect.null_markers]))
+    checked = lines.select(
+        "source",
+        "line_no",
+        "line",
+        split_fields(F.col("line")).alias("__fields"),
+        layout.alias("__layout"),
+        markers.alias("__markers"),
+    )
+    pairs = F.zip_with("__fields", "__layout", lambda v, t: F.struct(v.alias("v"), t.alias("t")))
+    any_bad = F.exists(pairs, lambda p: _is_bad(p["v"], p["t"], F.col("__markers")))
     reason = (
-        F.when(expected.isNull(), F.lit(None))
+        F.when(F.col("__layout").isNull(), F.lit(None))
         .when(F.col("line") == "", F.lit("blank"))
-        .when(F.size(fields) != expected, F.lit("field_count"))
-        .when(bad, F.lit("bad_value"))
+        .when(F.size("__fields") != F.size("__layout"), F.lit("field_count"))
+        .when(any_bad, F.lit("bad_value"))
     )
-    out = lines.select("source", "line_no", "line", reason.alias("reason"))
-    return out.where(F.col("reason").isNotNull())
+    return checked.select("source", "line_no", "line", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def parse_reservation_lines_at(spark: SparkSession, root: str) -> DataFrame:
