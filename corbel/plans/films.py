@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from corbel import schemas
 from corbel.operators.relational import cogroup, nest
@@ -141,13 +142,29 @@ def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> N
     df.write.mode(mode).json(path)
 
 
+def _with_either_id(schema: T.StructType) -> T.StructType:
+    """``schema`` plus a top-level ``_id``, for files that name the record id either way."""
+    return T.StructType([*schema.fields, T.StructField("_id", T.StringType())])
+
+
+def _read_json(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool) -> DataFrame:
+    raw = spark.read.schema(_with_either_id(schema)).option("multiLine", multi_line).json(path)
+    return raw.select(
+        *[F.coalesce("id", "_id").alias("id") if f.name == "id" else F.col(f.name) for f in schema.fields]
+    )
+
+
 def read_films_json(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Read film records with the declared nested schema (never inferred)."""
-    return spark.read.schema(schemas.FILMS).option("multiLine", multi_line).json(path)
+    """Read film records with the declared nested schema (never inferred).
+
+    The record id is read from ``id``, or from ``_id`` when a file names it that way.
+    """
+    return _read_json(spark, path, schemas.FILMS, multi_line)
 
 
 def read_artists_json(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    return spark.read.schema(schemas.ARTISTS).option("multiLine", multi_line).json(path)
+    """Read artist records with the declared schema; ``id`` or ``_id`` gives the id."""
+    return _read_json(spark, path, schemas.ARTISTS, multi_line)
 
 
 def artist_filmography_job(spark: SparkSession, films_path: str, artists_path: str, output_path: str) -> DataFrame:

@@ -122,3 +122,29 @@ def write_delimited(df: DataFrame, path: str, mode: str = "errorifexists") -> No
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
+
+
+def _tuple_text(names: list[str]):
+    def render(t: Column) -> Column:
+        fields = [F.coalesce(t[n].cast("string"), F.lit("")) for n in names]
+        return F.concat(F.lit("("), F.concat_ws(",", *fields), F.lit(")"))
+
+    return render
+
+
+def write_bag_text(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Store rows as comma-separated text with array-of-struct columns written as bag text.
+
+    A bag renders as ``{(a,b),(c,d)}`` and NULL as an empty field. A bag's own commas make
+    such lines impossible to split back by position, so this is an export format; JSON
+    lines are the readable form of nested rows.
+    """
+    columns = []
+    for field in df.schema.fields:
+        dtype = field.dataType
+        if isinstance(dtype, T.ArrayType) and isinstance(dtype.elementType, T.StructType):
+            tuples = F.transform(F.col(field.name), _tuple_text([f.name for f in dtype.elementType.fields]))
+            columns.append(F.concat(F.lit("{"), F.array_join(tuples, ","), F.lit("}")).alias(field.name))
+        else:
+            columns.append(F.coalesce(F.col(field.name).cast("string"), F.lit("")).alias(field.name))
+    df.select(F.concat_ws(",", *columns).alias("value")).write.mode(mode).text(path)

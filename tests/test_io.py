@@ -120,3 +120,41 @@ def test_file_topic_round_trip(spark, folder):
     publish_records(as_records(departments, "depno", "dname"), topic)
     got = sorted((r.key or "", r.value) for r in read_records(spark, topic).collect())
     assert got == [("", "B"), ("1", "A"), ("1", "A")]
+
+
+def test_json_readers_take_id_or_underscore_id(spark, folder):
+    path = write_lines(
+        folder + "/films",
+        "f.json",
+        ['{"_id":"m1","title":"One","country":"USA","actors":[{"_id":"a1","role":"X"}]}\n', '{"id":"m2","title":"Two"}\n'],
+    )
+    got = sorted((r.id, r.title) for r in films.read_films_json(spark, path).collect())
+    assert got == [("m1", "One"), ("m2", "Two")]
+    people = write_lines(folder + "/people", "a.json", ['{"_id":"a1","last_name":"Lee"}\n'])
+    assert [r.id for r in films.read_artists_json(spark, people).collect()] == ["a1"]
+
+
+def test_load_file_appends_typed_rows(spark, folder):
+    import uuid
+
+    from corbel.sources import warehouse as layout
+
+    namespace = f"load_{uuid.uuid4().hex[:8]}"
+    layout.create_warehouse(spark, namespace)
+    path = write_lines(folder + "/hotels", "h.txt", ["10,Astoria,Paris,5\n", "11,Central,\\N,four\n"])
+    layout.load_file(spark, path, namespace, "hotels", schemas.HOTELS, HIVE)
+    layout.load_file(spark, path, namespace, "hotels", schemas.HOTELS, HIVE)
+    rows = sorted(tuple(r) for r in spark.table(f"{namespace}.hotels").collect())
+    assert rows == [(10, "Astoria", "Paris", 5)] * 2 + [(11, "Central", None, None)] * 2
+
+
+def test_bag_text_export(spark, folder):
+    from corbel.sources.delimited import write_bag_text
+
+    df = spark.createDataFrame(
+        [("a1", "Lee", [("m1", "X"), ("m2", None)]), ("a2", None, [])],
+        "idArtiste string, last_name string, filmsJoues array<struct<idFilm:string,role:string>>",
+    )
+    write_bag_text(df, folder + "/bags")
+    lines = sorted(line for f in glob.glob(folder + "/bags/part-*") for line in open(f, encoding="utf-8").read().splitlines())
+    assert lines == ["a1,Lee,{(m1,X),(m2,)}", "a2,,{}"]
