@@ -253,6 +253,18 @@ def route_network_components(flights: DataFrame) -> DataFrame:
     return labels.join(sizes, "component").select(F.col("node").alias("airport"), "component", "component_size")
 
 
+ROUTE_NETWORK_COMPONENTS_SQL = """
+WITH RECURSIVE links AS (
+  SELECT origin AS a, dest AS b FROM flights WHERE origin IS NOT NULL AND dest IS NOT NULL
+  UNION SELECT dest, origin FROM flights WHERE origin IS NOT NULL AND dest IS NOT NULL),
+reach(a, b) AS (
+  SELECT a, a FROM links
+  UNION SELECT r.a, l.b FROM reach r JOIN links l ON r.b = l.a),
+labels AS (SELECT a AS airport, min(b) AS component FROM reach GROUP BY a)
+SELECT airport, component, CAST(COUNT(*) OVER (PARTITION BY component) AS BIGINT) AS component_size FROM labels
+"""
+
+
 def approx_delay_quantiles(flights: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate p50, p90 and p99 arrival delay per carrier, plus the exact row count.
 
