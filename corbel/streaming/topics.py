@@ -118,8 +118,15 @@ def read_latest_totals(spark: SparkSession, output: str) -> DataFrame:
     return changes.groupBy("key").agg(F.max_by("value", "batch_id").alias("value"))
 
 
-def _run(query: StreamingQuery) -> None:
-    query.awaitTermination()
+RUN_TIMEOUT_SECONDS = 3600
+
+
+def run_to_end(query: StreamingQuery, timeout_seconds: float = RUN_TIMEOUT_SECONDS) -> None:
+    """Wait for a query started with ``availableNow`` to finish; stop it and fail after the timeout."""
+    finished = query.awaitTermination(timeout_seconds)
+    if not finished:
+        query.stop()
+        raise TimeoutError(f"streaming query {query.id} did not finish within {timeout_seconds} s")
     if query.exception() is not None:
         raise query.exception()
 
@@ -135,12 +142,12 @@ def topic_of(root: str) -> Topic:
 def consume_records_at(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the whole topic into a new table and read the table back."""
     target = fresh_path(spark, "consumed-records")
-    _run(consume_records(spark, topic_of(root), target, fresh_path(spark, "consume-checkpoint")))
+    run_to_end(consume_records(spark, topic_of(root), target, fresh_path(spark, "consume-checkpoint")))
     return spark.read.parquet(target)
 
 
 def stream_word_count_at(spark: SparkSession, root: str) -> DataFrame:
     """Run the word count over the whole topic and return the latest total per word."""
     output = fresh_path(spark, "word-totals")
-    _run(stream_word_count(spark, topic_of(root), output, fresh_path(spark, "word-count-checkpoint")))
+    run_to_end(stream_word_count(spark, topic_of(root), output, fresh_path(spark, "word-count-checkpoint")))
     return read_latest_totals(spark, output)
