@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corbel.session import fresh_path
-from corbel.sources.files import write_once
+from corbel import schemas
+from corbel.sources.files import table_files, write_once
 from corbel.sources.records import Topic, as_records, publish_records, read_records
 from corbel.sources.tables import read_table
 from corbel.functions.tokens import record_words as record_word_array
@@ -106,6 +107,11 @@ def publish_records_at(spark: SparkSession, root: str) -> DataFrame:
     return read_records(spark, topic).select("key", "value")
 
 
+def table_files_at(spark: SparkSession, root: str) -> DataFrame:
+    """Name and size of every data file of the input tables under ``root``."""
+    return table_files(spark, root, sorted(schemas.TABLES))
+
+
 def publish_once_at(spark: SparkSession, root: str) -> DataFrame:
     """Write the departments to a new path twice; the second write leaves it unchanged."""
     target = fresh_path(spark, "departments-once")

@@ -158,3 +158,13 @@ def test_bag_text_export(spark, folder):
     write_bag_text(df, folder + "/bags")
     lines = sorted(line for f in glob.glob(folder + "/bags/part-*") for line in open(f, encoding="utf-8").read().splitlines())
     assert lines == ["a1,Lee,{(m1,X),(m2,)}", "a2,,{}"]
+
+
+def test_table_files_lists_every_input_file(spark, sf001):
+    from corbel.plans import records
+
+    rows = records.table_files_at(spark, sf001).collect()
+    by_table = {r.table: r for r in rows}
+    assert set(by_table) == set(schemas.TABLES)
+    for name, row in by_table.items():
+        assert row.length == os.path.getsize(f"{sf001}/{name}.parquet")
