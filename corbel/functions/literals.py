@@ -1,4 +1,4 @@
-"""Exact-literal parsing of text fields into typed values.
+r"""Exact-literal parsing of text fields into typed values.
 
 Patterns end in ``\z`` rather than ``$``: Java's ``$`` also matches before a trailing line
 terminator, which would accept a field such as ``"12.50\r"``.
