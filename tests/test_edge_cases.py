@@ -18,6 +18,7 @@ def d(text: str) -> dt.date:
 
 @pytest.fixture(scope="module")
 def hotel_tables(spark):
+    # made-up guests, hotels and bookings for the test
     guests = spark.createDataFrame(
         [
             (1, "Martin", "m1@example.org", "0101"),
@@ -96,6 +97,7 @@ def test_unbooked_counts_matches_with_null_booking_id(spark):
 
 @pytest.fixture(scope="module")
 def staff(spark):
+    # made-up staff for the test
     employees = spark.createDataFrame(
         [
             (1, "A", "a", 10, "Paris", 70000, "F"),

@@ -29,12 +29,14 @@ def write_lines(path: str, name: str, lines: list[str]) -> str:
 
 
 def test_hive_text_keeps_empty_text_and_nulls_backslash_n(spark, folder):
+    # made-up client lines for the test, one of them deliberately short and with a bad id
     path = write_lines(folder + "/clients", "c.txt", ["1,Martin,m1@example.org,0101\n", "3,Petit,,\\N\n", "x,Roux\n"])
     rows = [tuple(r) for r in read_delimited(spark, path, schemas.GUESTS, HIVE).orderBy("nom").collect()]
     assert rows == [(1, "Martin", "m1@example.org", "0101"), (3, "Petit", "", None), (None, "Roux", None, None)]
 
 
 def test_pig_text_truncates_decimals_and_nulls_empty_fields(spark, folder):
+    # made-up staff lines for the test, with a bad department number and an extra field
     path = write_lines(folder + "/emp", "e.txt", ["1,A,,10,Paris,61500.50,F\n", "2,B,b,x,,60000,M,extra\n"])
     rows = [tuple(r) for r in read_delimited(spark, path, schemas.EMPLOYEES, PIG).orderBy("id").collect()]
     assert rows == [(1, "A", None, 10, "Paris", 61500, "F"), (2, "B", "b", None, None, 60000, "M")]
