@@ -33,6 +33,32 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
     return builder.getOrCreate()
 
 
+def scale_conf(input_bytes: int, total_cores: int, partition_bytes: int = 256 * 1024**2) -> dict[str, str]:
+    """Settings sized for a cluster reading ``input_bytes`` with ``total_cores`` task slots.
+
+    Shuffles start wide enough that each partition holds about ``partition_bytes`` of the
+    input (and at least two waves of tasks), scans split files at the same size, and AQE
+    coalesces small partitions back toward that size and splits any partition more than
+    five times the median (a hot key). For 100 TB on 8,000 cores this gives about 400,000
+    shuffle partitions of 256 MB.
+    """
+    shuffle = max(2 * total_cores, -(-input_bytes // partition_bytes))
+    size = str(partition_bytes)
+    return {
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for job state.
 
@@ -69,6 +95,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 __all__ = [
     "RECOMMENDED_CONF",
     "build_session",
+    "scale_conf",
     "checkpoint_root",
     "fresh_path",
     "path_exists",

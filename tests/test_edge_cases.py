@@ -256,3 +256,11 @@ def test_bounded_top_k_join_equals_the_full_join(spark, odd):
     assert [r.reservation_id for r in small_first.collect()] == [
         r.reservation_id for r in top_k(attach(bookings), 5, F.asc_nulls_last("reservation_id")).collect()
     ]
+
+
+def test_scale_conf_sizes_partitions_from_input():
+    from corbel.session import scale_conf
+
+    conf = scale_conf(100 * 1024**4, 8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    assert scale_conf(10 * 1024**2, 8)["spark.sql.shuffle.partitions"] == "16"
