@@ -24,12 +24,6 @@ def nest(df: DataFrame, key: Column, key_name: str, bag: str, columns: Sequence[
     return df.groupBy(key.alias(key_name)).agg(F.collect_list(F.struct(*columns)).alias(bag))
 
 
-def empty_array_of(df: DataFrame, column: str) -> Column:
-    """An empty array with the element type of ``df[column]``."""
-    dtype = df.schema[column].dataType
-    return F.array().cast(dtype)
-
-
 def cogroup(key: str, *grouped: DataFrame) -> DataFrame:
     """Full outer combination of per-key results, one row per key found in any input.
 
