@@ -22,9 +22,15 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
-    """Create (or reuse) a session with the recommended settings."""
-    builder = SparkSession.builder.master(master).appName("corbel")
+def build_session(master: str | None = None, shuffle_partitions: int = 8, **conf: str) -> SparkSession:
+    """Create (or reuse) a session with the recommended settings.
+
+    ``master`` is left to ``spark-submit`` when None; pass ``"local[*]"`` on one machine.
+    ``conf`` entries (for example from :func:`scale_conf`) override the defaults.
+    """
+    builder = SparkSession.builder.appName("corbel")
+    if master:
+        builder = builder.master(master)
     settings = dict(RECOMMENDED_CONF)
     settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf)
