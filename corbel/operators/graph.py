@@ -3,9 +3,10 @@
 Uses the alternating large-star / small-star rounds of Kiveris et al., "Connected
 Components in MapReduce and Beyond" (SoCC 2014): each round is two groupBy passes over
 the current edges, and the number of rounds grows as O(log^2 n) whatever the graph's
-diameter, so a long chain does not mean a long job. Each round's edges are checkpointed
-to the shared checkpoint folder, so lineage stays short and a lost executor costs one
-round at most. Nothing is collected: the only driver-side values are per-round counts.
+diameter, so a long chain does not mean a long job. Each round's edges are written as a
+Parquet table under the shared checkpoint folder and read back, so lineage stays short,
+each round is computed once, and a lost executor costs one round at most. Nothing is
+collected: the only driver-side values are per-round comparisons.
 
 At convergence every component is a star around its smallest node, so a node's label
 is the smaller of itself and its neighbours.
@@ -16,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corbel.session import checkpoint_root
+from corbel.session import fresh_path
 
 
 def _both_directions(edges: DataFrame) -> DataFrame:
@@ -54,6 +55,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
+def _materialize(edges: DataFrame) -> DataFrame:
+    """Write a round's edges to a new folder under the checkpoint root and read them back."""
+    spark = edges.sparkSession
+    path = fresh_path(spark, "components-round")
+    edges.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _same_edges(a: DataFrame, b: DataFrame) -> bool:
     """Whether two distinct edge sets are equal: one job that stops at the first difference."""
     flagged = a.withColumn("__a", F.lit(True)).join(b.withColumn("__b", F.lit(True)), ["src", "dst"], "full")
@@ -66,17 +75,15 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     Edges with a NULL endpoint are ignored; a node whose only edges are self-loops is its
     own component. Returns ``node, component``.
     """
-    checkpoint_root(edges.sparkSession)
-    pairs = (
+    pairs = _materialize(
         edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
         .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
         .distinct()
-        .checkpoint()
     )
     nodes = _both_directions(pairs).select(F.col("src").alias("node")).distinct()
     current = pairs.where(F.col("src") != F.col("dst"))
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
+        nxt = _materialize(_small_star(_large_star(current)))
         if _same_edges(current, nxt):
             current = nxt
             break
