@@ -17,20 +17,21 @@ row trained the model (``train``), was held out (``test``), or has no known arri
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corbel.sources.tables import read_table
 
 LATE_MINUTES = 15
-CATEGORICAL = ["carrier", "origin", "dest", "month", "dayweek", "dep_hour", "arr_hour"]
+# Model inputs, all treated as categories: carrier, airports, month, weekday, scheduled hours.
+CATEGORICAL = ["f_carrier", "f_origin", "f_dest", "f_month", "f_dayweek", "f_dep_hour", "f_arr_hour"]
 
 
 def _hour(column: str):
@@ -39,18 +40,22 @@ def _hour(column: str):
 
 
 def _features(flights: DataFrame, late: int) -> DataFrame:
-    """Model inputs as category labels, the label and a split bucket."""
+    """The flight's identifying columns, its category labels, the label and a split bucket."""
     return flights.select(
         "year",
+        "month",
         "daymonth",
         "carrier",
         "origin",
         "dest",
         "crsdeptime",
-        F.col("month").cast("string").alias("month"),
-        F.col("dayweek").cast("string").alias("dayweek"),
-        _hour("crsdeptime").alias("dep_hour"),
-        _hour("crsarrtime").alias("arr_hour"),
+        F.col("carrier").alias("f_carrier"),
+        F.col("origin").alias("f_origin"),
+        F.col("dest").alias("f_dest"),
+        F.col("month").cast("string").alias("f_month"),
+        F.col("dayweek").cast("string").alias("f_dayweek"),
+        _hour("crsdeptime").alias("f_dep_hour"),
+        _hour("crsarrtime").alias("f_arr_hour"),
         (F.col("arrdelay") > late).cast("double").alias("label"),
         F.pmod(F.xxhash64(*flights.columns), F.lit(100)).alias("bucket"),
     )
