@@ -14,14 +14,39 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def nest(df: DataFrame, key: Column, key_name: str, bag: str, columns: Sequence[str] | None = None) -> DataFrame:
+def nest(
+    df: DataFrame,
+    key: Column,
+    key_name: str,
+    bag: str,
+    columns: Sequence[str] | None = None,
+    max_elements: int | None = None,
+) -> DataFrame:
     """Group ``df`` by ``key`` and gather each group's rows into an array of structs.
 
     The arrays keep duplicates and have no defined order. ``columns`` picks the fields
     of each element (all columns by default). A NULL key forms one group.
+
+    By default a group's rows form one array, which must fit in one task's memory. With
+    ``max_elements`` the output gets a ``part`` column and a large group is spread over
+    several rows of about that many elements each: group sizes come from a partial
+    aggregate, each row is dealt to a part round-robin by its row id, and the parts of
+    a hot key are gathered by different tasks.
     """
     columns = list(columns) if columns is not None else df.columns
-    return df.groupBy(key.alias(key_name)).agg(F.collect_list(F.struct(*columns)).alias(bag))
+    if max_elements is None:
+        return df.groupBy(key.alias(key_name)).agg(F.collect_list(F.struct(*columns)).alias(bag))
+    if max_elements < 1:
+        raise ValueError("max_elements must be at least 1")
+    rows = df.select(
+        key.alias("__key"), F.struct(*columns).alias("__row"), F.monotonically_increasing_id().alias("__id")
+    )
+    sizes = rows.groupBy(F.col("__key").alias("__size_key")).agg(F.count(F.lit(1)).alias("__n"))
+    parts = F.greatest(F.lit(1), F.ceil(F.col("__n") / F.lit(max_elements)))
+    dealt = rows.join(sizes, F.col("__key").eqNullSafe(F.col("__size_key"))).select(
+        F.col("__key").alias(key_name), F.pmod(F.col("__id"), parts).cast("int").alias("part"), "__row"
+    )
+    return dealt.groupBy(key_name, "part").agg(F.collect_list("__row").alias(bag))
 
 
 def cogroup(key: str, *grouped: DataFrame) -> DataFrame:

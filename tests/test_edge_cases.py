@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from corbel import schemas
 from corbel.functions.tokens import record_words, whitespace_tokens
@@ -229,8 +230,6 @@ def test_tokenizers(spark):
 
 
 def test_bounded_top_k_join_equals_the_full_join(spark, odd):
-    from pyspark.sql import functions as F
-
     from corbel.operators.relational import top_k, top_k_after_join
 
     bookings = spark.read.parquet(f"{odd}/reservations.parquet")
@@ -264,3 +263,19 @@ def test_scale_conf_sizes_partitions_from_input():
     conf = scale_conf(100 * 1024**4, 8000)
     assert int(conf["spark.sql.shuffle.partitions"]) == 409600
     assert scale_conf(10 * 1024**2, 8)["spark.sql.shuffle.partitions"] == "16"
+
+
+def test_nest_in_bounded_parts_keeps_every_row(spark):
+    from collections import Counter
+
+    from corbel.operators.relational import nest
+
+    # a hot key (a third of the rows), small keys and a NULL key
+    rows = [("hot", i) for i in range(300)] + [(f"k{i % 50}", i) for i in range(550)] + [(None, i) for i in range(50)]
+    df = spark.createDataFrame(rows, "k string, v int").repartition(4)
+    parts = nest(df, F.col("k"), "k", "vs", ["v"], max_elements=40).collect()
+    got = Counter((r.k, e.v) for r in parts for e in r.vs)
+    assert got == Counter(rows)
+    hot = [len(r.vs) for r in parts if r.k == "hot"]
+    assert len(hot) == 8 and max(hot) <= 40 + 4
+    assert all(len(r.vs) <= 44 for r in parts)
