@@ -118,6 +118,16 @@ def read_latest_totals(spark: SparkSession, output: str) -> DataFrame:
     return changes.groupBy("key").agg(F.max_by("value", "batch_id").alias("value"))
 
 
+def read_state_totals(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The running totals as kept in the query's state store, read from its checkpoint.
+
+    This is the counting table itself (every word ever seen, as of the last committed
+    batch), queryable without the emitted changelog; it equals :func:`read_latest_totals`.
+    """
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select(F.col("key.word").alias("key"), F.col("value.count").cast("string").alias("value"))
+
+
 RUN_TIMEOUT_SECONDS = 3600
 
 

@@ -38,6 +38,7 @@ def test_word_count_resumes_after_restart(spark, scratch):
     assert changed == {"a": "3", "c": "1", "": "1"}
     final = dict(topics.read_latest_totals(spark, output).collect())
     assert final == {"a": "3", "b": "1", "c": "1", "": "1"}
+    assert dict(topics.read_state_totals(spark, checkpoint).collect()) == final
 
 
 def test_consume_records_stores_each_record_once(spark, scratch):
