@@ -80,6 +80,7 @@ SELECT * FROM ({AIRPORT_TRAFFIC_SQL}) t ORDER BY total DESC NULLS LAST, airport
 
 
 def traffic_by_year(flights: DataFrame) -> DataFrame:
+    """Flights per year (rows with a year)."""
     return flights.groupBy("year").agg(counted().alias("total"))
 
 
@@ -87,6 +88,7 @@ TRAFFIC_BY_YEAR_SQL = "SELECT year, CAST(COUNT(year) AS BIGINT) AS total FROM fl
 
 
 def traffic_by_month(flights: DataFrame) -> DataFrame:
+    """Flights per year and month."""
     return flights.groupBy("year", "month").agg(counted().alias("total"))
 
 
@@ -94,6 +96,7 @@ TRAFFIC_BY_MONTH_SQL = "SELECT year, month, CAST(COUNT(year) AS BIGINT) AS total
 
 
 def traffic_by_day(flights: DataFrame) -> DataFrame:
+    """Flights per calendar day."""
     return flights.groupBy(*DAY_KEYS).agg(counted().alias("total"))
 
 
@@ -122,18 +125,22 @@ def _delay_rate(flights: DataFrame, keys: list[str], late: int) -> DataFrame:
 
 
 def delay_rate_by_year(flights: DataFrame, late: int = LATE_MINUTES) -> DataFrame:
+    """Share of flights arriving more than ``late`` minutes late, per year."""
     return _delay_rate(flights, ["year"], late)
 
 
 def delay_rate_by_month(flights: DataFrame, late: int = LATE_MINUTES) -> DataFrame:
+    """Share of flights arriving more than ``late`` minutes late, per year and month."""
     return _delay_rate(flights, ["year", "month"], late)
 
 
 def delay_rate_by_day(flights: DataFrame, late: int = LATE_MINUTES) -> DataFrame:
+    """Share of flights arriving more than ``late`` minutes late, per calendar day."""
     return _delay_rate(flights, DAY_KEYS, late)
 
 
 def delay_rate_by_carrier(flights: DataFrame, late: int = LATE_MINUTES) -> DataFrame:
+    """Share of flights arriving more than ``late`` minutes late, per carrier and year."""
     return _delay_rate(flights, ["carrier", "year"], late)
 
 

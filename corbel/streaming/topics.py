@@ -150,7 +150,7 @@ def topic_of(root: str) -> Topic:
 
 
 def consume_records_at(spark: SparkSession, root: str) -> DataFrame:
-    """Ingest the whole topic into a new table and read the table back."""
+    """Ingest the whole record topic into a new table, exactly once, and read the table back."""
     target = fresh_path(spark, "consumed-records")
     run_to_end(consume_records(spark, topic_of(root), target, fresh_path(spark, "consume-checkpoint")))
     return spark.read.parquet(target)

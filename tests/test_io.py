@@ -170,3 +170,22 @@ def test_table_files_lists_every_input_file(spark, sf001):
     assert set(by_table) == set(schemas.TABLES)
     for name, row in by_table.items():
         assert row.length == os.path.getsize(f"{sf001}/{name}.parquet")
+
+
+def test_command_line_runs_an_analysis(spark, sf001, folder, capsys):
+    from corbel.__main__ import main
+    from corbel.catalog import runners
+
+    assert main(["list"]) == 0
+    listed = capsys.readouterr().out.splitlines()
+    assert len(listed) == len(runners()) and all(len(line.split()) > 1 for line in listed)
+    out = folder + "/traffic"
+    assert main(["run", "traffic_by_year", sf001, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == flights_years(sf001)
+    assert main(["run", "no_such_analysis", sf001]) == 2
+
+
+def flights_years(root: str) -> int:
+    import pyarrow.parquet as pq
+
+    return len(set(pq.read_table(f"{root}/flights.parquet", columns=["year"]).column("year").to_pylist()))
