@@ -24,8 +24,9 @@ FILM_COLUMNS = [f.name for f in schemas.FILMS.fields]
 
 
 def director_id():
-    """The director's id: ``director['_id']``, else ``director['id']``; NULL if neither."""
-    return F.coalesce(F.col("director").getItem("_id"), F.col("director").getItem("id"))
+    """The director's id: ``director['_id']``, or ``director['id']`` when ``_id`` is absent."""
+    director = F.col("director")
+    return F.when(F.map_contains_key(director, "_id"), director.getItem("_id")).otherwise(director.getItem("id"))
 
 
 def films_in_country(films: DataFrame, country: str = "USA") -> DataFrame:
@@ -109,7 +110,8 @@ def films_directed(films: DataFrame) -> DataFrame:
 
 
 FILMS_DIRECTED_SQL = """
-SELECT COALESCE(director['_id'], director['id']) AS idArtiste, id AS idFilm, title
+SELECT CASE WHEN map_contains(director, '_id') THEN director['_id'] ELSE director['id'] END AS idArtiste,
+       id AS idFilm, title
 FROM films WHERE country = 'USA'
 """
 

@@ -279,3 +279,17 @@ def test_nest_in_bounded_parts_keeps_every_row(spark):
     hot = [len(r.vs) for r in parts if r.k == "hot"]
     assert len(hot) == 8 and max(hot) <= 40 + 4
     assert all(len(r.vs) <= 44 for r in parts)
+
+
+def test_director_id_uses_id_only_when_underscore_id_is_absent(spark):
+    film_rows = spark.createDataFrame(
+        [
+            ("m1", "A", 2000, None, None, "USA", {"_id": None, "id": "x"}, None),
+            ("m2", "B", 2000, None, None, "USA", {"id": "y"}, None),
+            ("m3", "C", 2000, None, None, "USA", None, None),
+        ],
+        schemas.FILMS,
+    )
+    assert as_set(films.films_directed(film_rows).select("idFilm", "idArtiste")) == sorted(
+        [("m1", None), ("m2", "y"), ("m3", None)], key=lambda r: (r[0], r[1] or "")
+    )
