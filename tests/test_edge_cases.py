@@ -293,3 +293,14 @@ def test_director_id_uses_id_only_when_underscore_id_is_absent(spark):
     assert as_set(films.films_directed(film_rows).select("idFilm", "idArtiste")) == sorted(
         [("m1", None), ("m2", "y"), ("m3", None)], key=lambda r: (r[0], r[1] or "")
     )
+
+
+def test_estimates_are_zero_without_values(spark):
+    from corbel.plans import text
+
+    df = spark.createDataFrame(
+        [("AA", 2008, None), ("AA", 2008, None), ("BB", 2008, "N1")], "carrier string, year int, tailnum string"
+    )
+    assert as_set(flights.fleet_size_estimate(df)) == [("AA", 2008, 2, 0.0), ("BB", 2008, 1, 1.0)]
+    lines = spark.createDataFrame([("p", 1, ""), ("p", 2, "  ")], schemas.TEXT_LINES)
+    assert [tuple(r) for r in text.approx_distinct_words(lines).collect()] == [(2, 0.0)]
