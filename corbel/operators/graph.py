@@ -84,10 +84,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     current = pairs.where(F.col("src") != F.col("dst"))
     for _ in range(max_rounds):
         nxt = _materialize(_small_star(_large_star(current)))
-        if _same_edges(current, nxt):
-            current = nxt
-            break
+        converged = _same_edges(current, nxt)
         current = nxt
+        if converged:
+            break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     directed = _both_directions(current)
