@@ -13,32 +13,45 @@ from corbel.sources.records import Topic, as_records, publish_records, read_reco
 from corbel.sources.tables import read_table
 
 
-def latest_value_per_key(records: DataFrame) -> DataFrame:
-    """Current value per (topic, key) of a topic read as a changelog.
+def latest_per_partition(records: DataFrame) -> DataFrame:
+    """The record with the highest offset per (topic, key, partition); NULL keys ignored.
 
-    Within a partition the latest record of a key has the highest offset; across
-    partitions the latest is the one with the highest ``ts``, then the highest partition.
-    A NULL value deletes the key; NULL keys are ignored. Both steps are aggregates with a
-    partial phase (``max_by``), so a key carrying many records is reduced inside the scan
-    tasks rather than shuffled whole.
+    An aggregate with a partial phase (``max_by``), so a key carrying many records is
+    reduced inside the scan tasks rather than shuffled whole. It also runs as a streaming
+    aggregate, whose state then holds one record per (topic, key, partition).
     """
-    keyed = records.where(F.col("key").isNotNull())
-    per_partition = keyed.groupBy("topic", "key", "partition").agg(
-        F.max_by(F.struct("offset", "ts", "value"), "offset").alias("r")
+    return (
+        records.where(F.col("key").isNotNull())
+        .groupBy("topic", "key", "partition")
+        .agg(F.max_by(F.struct("offset", "ts", "value"), "offset").alias("r"))
+        .select("topic", "key", "partition", "r.offset", "r.ts", "r.value")
     )
+
+
+def latest_across_partitions(per_partition: DataFrame) -> DataFrame:
+    """Current value per (topic, key) from each partition's latest record.
+
+    Across partitions the latest is the one with the highest ``ts``, then the highest
+    partition. A NULL value deletes the key, which then gives no row.
+    """
     latest = per_partition.groupBy("topic", "key").agg(
-        F.max_by(F.struct("partition", "r"), F.struct(F.col("r.ts"), F.col("partition"))).alias("w")
+        F.max_by(F.struct("partition", "offset", "ts", "value"), F.struct("ts", "partition")).alias("w")
     )
-    return latest.where(F.col("w.r.value").isNotNull()).select(
-        "topic",
-        "key",
-        F.col("w.r.value").alias("value"),
-        F.col("w.partition").alias("partition"),
-        F.col("w.r.offset").alias("offset"),
-        F.col("w.r.ts").alias("ts"),
+    return latest.where(F.col("w.value").isNotNull()).select(
+        "topic", "key", F.col("w.value").alias("value"), "w.partition", "w.offset", "w.ts"
     )
 
 
+def latest_value_per_key(records: DataFrame) -> DataFrame:
+    """Current value per (topic, key) of a topic read as a changelog.
+
+    Within a partition the latest record of a key has the highest offset; across
+    partitions the latest is the one with the highest ``ts``, then the highest partition.
+    A NULL value deletes the key; NULL keys are ignored.
+    """
+    return latest_across_partitions(latest_per_partition(records))
+
+
 LATEST_VALUE_PER_KEY_SQL = """
 WITH keyed AS (SELECT * FROM topic_records WHERE key IS NOT NULL),
 per_partition AS (

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from corbel.functions.tokens import record_words
+from corbel.plans.records import latest_across_partitions, latest_per_partition
 from corbel.session import fresh_path, path_exists
 from corbel.sources.records import Topic, read_record_stream
 from corbel.sources.tables import table_path
@@ -65,6 +66,44 @@ def word_totals(records: DataFrame) -> DataFrame:
     )
 
 
+def latest_values_stream(
+    spark: SparkSession,
+    topic: Topic,
+    output: str,
+    checkpoint: str,
+    starting: str = "earliest",
+    available_now: bool = True,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Start keeping the changelog view of a topic: the latest record per key and partition.
+
+    The state holds one record per (topic, key, partition) and never expires; each batch
+    emits the records that changed to one sub-folder of ``output``. Read the current
+    values with :func:`read_latest_values`, which applies the cross-partition rule and
+    drops deleted keys.
+    """
+    latest = latest_per_partition(read_record_stream(spark, topic, starting))
+    writer = (
+        latest.writeStream.outputMode("update")
+        .foreachBatch(_emit_to_folder(output))
+        .option("checkpointLocation", checkpoint)
+    )
+    return _trigger(writer, available_now, interval).start()
+
+
+def read_latest_values(spark: SparkSession, output: str) -> DataFrame:
+    """Current value per (topic, key) from the per-batch folders of :func:`latest_values_stream`."""
+    if not path_exists(spark, output):
+        return spark.createDataFrame([], "topic string, key string, value string, partition int, offset bigint, ts timestamp")
+    changes = spark.read.parquet(output)
+    per_partition = (
+        changes.groupBy("topic", "key", "partition")
+        .agg(F.max_by(F.struct("offset", "ts", "value"), "batch_id").alias("r"))
+        .select("topic", "key", "partition", "r.offset", "r.ts", "r.value")
+    )
+    return latest_across_partitions(per_partition)
+
+
 def _emit_to_folder(output: str):
     def emit(batch: DataFrame, batch_id: int) -> None:
         # One folder per batch id, overwritten on a retry, so a replayed batch is idempotent.
@@ -156,6 +195,13 @@ def consume_records_at(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def stream_latest_value_per_key_at(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the changelog view of the whole topic as a stream and read the current values."""
+    output = fresh_path(spark, "latest-values")
+    run_to_end(latest_values_stream(spark, topic_of(root), output, fresh_path(spark, "latest-values-checkpoint")))
+    return read_latest_values(spark, output)
+
+
 def stream_word_count_at(spark: SparkSession, root: str) -> DataFrame:
     """Run the word count over the whole topic and return the latest total per word."""
     output = fresh_path(spark, "word-totals")

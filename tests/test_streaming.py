@@ -66,3 +66,25 @@ def test_stream_word_count_equals_batch_count_over_the_topic(spark, sf001):
         .collect()
     )
     assert streamed == batch
+
+
+def test_changelog_stream_tracks_updates_and_deletes(spark, scratch):
+    from corbel.plans import records
+
+    base = tempfile.mkdtemp(prefix="changelog-", dir=scratch)
+    source, output, checkpoint = base + "/topic", base + "/out", base + "/checkpoint"
+    topic = Topic(location=source)
+    first = [record(0, "v1", key="a"), record(1, "v1", key="b"), record(0, "p1", key="c", partition=1)]
+    add_file(spark, source, first)
+    run(topics.latest_values_stream(spark, topic, output, checkpoint))
+    got = {r.key: r.value for r in topics.read_latest_values(spark, output).collect()}
+    assert got == {"a": "v1", "b": "v1", "c": "p1"}
+    second = [record(2, "v2", key="a"), record(3, None, key="b"), record(1, "p2", key="c", partition=2)]
+    add_file(spark, source, second)
+    run(topics.latest_values_stream(spark, topic, output, checkpoint))
+    changed = sorted(r.key for r in spark.read.parquet(output).where("batch_id = 1").collect())
+    assert changed == ["a", "b", "c"]
+    final = topics.read_latest_values(spark, output)
+    assert {r.key: (r.value, r.partition) for r in final.collect()} == {"a": ("v2", 0), "c": ("p2", 2)}
+    every = spark.createDataFrame(first + second, SCHEMA)
+    assert sorted(map(tuple, final.collect())) == sorted(map(tuple, records.latest_value_per_key(every).collect()))
