@@ -7,12 +7,13 @@ small ``odd`` copy with NULLs, repeated rows and repeated keys).
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-from corbel.session import build_session
+sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
 def data_dir() -> str:
@@ -26,6 +27,8 @@ def scratch() -> str:
 
 @pytest.fixture(scope="session")
 def spark(scratch: str) -> SparkSession:
+    from corbel.session import build_session
+
     session = build_session(
         "local[*]",
         8,
