@@ -1,14 +1,17 @@
 """Streaming jobs over keyed record topics.
 
-Both jobs keep their read position in a checkpoint folder (under the shared checkpoint
+Every job keeps its read position in a checkpoint folder (under the shared checkpoint
 root by default): a stopped or failed query restarts where its last committed batch
 ended, and each record is counted or stored exactly once.
 
-* ``consume_records``   -- append every record to a table (Spark's file sink commits each
-  batch atomically through its metadata log, so a retried batch is not stored twice).
-* ``stream_word_count`` -- a running count of lower-cased words that never expires; each
-  batch emits the totals that changed, as string key/value records. The count's state is
-  partitioned by word across the shuffle partitions; a hot word costs one state row.
+* ``consume_records``      -- append every record to a table (Spark's file sink commits
+  each batch atomically through its metadata log, so a retried batch is not stored twice).
+* ``stream_word_count``    -- a running count of lower-cased words that never expires;
+  each batch emits the totals that changed, as string key/value records. The count's
+  state is partitioned by word across the shuffle partitions; a hot word costs one state
+  row, and each batch aggregates partially before it touches the state.
+* ``latest_values_stream`` -- the changelog view of a topic: the latest record per key and
+  partition is kept in state and changed records are emitted per batch.
 """
 
 from __future__ import annotations
