@@ -29,6 +29,19 @@ from corbel.sources.tables import table_path
 CONSUMED_COLUMNS = ["topic", "partition", "offset", "key", "value"]
 
 
+def state_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A child session whose shuffle width sets the width of a stream's state.
+
+    A session's shuffle width is usually tuned for batch work; a stateful stream instead
+    wants about one state partition per core, each doing work on every micro-batch. The
+    width is fixed by the checkpoint at the first run. The caller's session is untouched.
+    """
+    width = state_partitions or spark.sparkContext.defaultParallelism
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", str(width))
+    return session
+
+
 def _trigger(writer, available_now: bool, interval: str | None):
     if available_now:
         return writer.trigger(availableNow=True)
@@ -77,6 +90,7 @@ def latest_values_stream(
     starting: str = "earliest",
     available_now: bool = True,
     interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start keeping the changelog view of a topic: the latest record per key and partition.
 
@@ -85,7 +99,7 @@ def latest_values_stream(
     values with :func:`read_latest_values`, which applies the cross-partition rule and
     drops deleted keys.
     """
-    latest = latest_per_partition(read_record_stream(spark, topic, starting))
+    latest = latest_per_partition(read_record_stream(state_session(spark, state_partitions), topic, starting))
     writer = (
         latest.writeStream.outputMode("update")
         .foreachBatch(_emit_to_folder(output))
@@ -136,13 +150,15 @@ def stream_word_count(
     starting: str = "earliest",
     available_now: bool = True,
     interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the running word count; each batch emits its changed totals.
 
     ``output`` is a Kafka topic, or a folder that receives one sub-folder of records per
-    batch (read the current totals back with :func:`read_latest_totals`).
+    batch (read the current totals back with :func:`read_latest_totals`). The state has
+    ``state_partitions`` partitions (one per core by default; see :func:`state_session`).
     """
-    totals = word_totals(read_record_stream(spark, topic, starting))
+    totals = word_totals(read_record_stream(state_session(spark, state_partitions), topic, starting))
     emit = _emit_to_kafka(output) if isinstance(output, Topic) else _emit_to_folder(output)
     writer = (
         totals.writeStream.outputMode("update")

@@ -88,3 +88,15 @@ def test_changelog_stream_tracks_updates_and_deletes(spark, scratch):
     assert {r.key: (r.value, r.partition) for r in final.collect()} == {"a": ("v2", 0), "c": ("p2", 2)}
     every = spark.createDataFrame(first + second, SCHEMA)
     assert sorted(map(tuple, final.collect())) == sorted(map(tuple, records.latest_value_per_key(every).collect()))
+
+
+def test_state_width_is_chosen_per_stream(spark, scratch):
+    base = tempfile.mkdtemp(prefix="width-", dir=scratch)
+    source, output, checkpoint = base + "/topic", base + "/out", base + "/checkpoint"
+    add_file(spark, source, [record(i, f"w{i} x") for i in range(20)])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    run(topics.stream_word_count(spark, Topic(location=source), output, checkpoint, state_partitions=3))
+    state = spark.read.format("statestore").load(checkpoint)
+    assert {r.partition_id for r in state.select("partition_id").distinct().collect()} <= {0, 1, 2}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert dict(topics.read_state_totals(spark, checkpoint).collect())["x"] == "20"
