@@ -100,3 +100,9 @@ def test_state_width_is_chosen_per_stream(spark, scratch):
     assert {r.partition_id for r in state.select("partition_id").distinct().collect()} <= {0, 1, 2}
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert dict(topics.read_state_totals(spark, checkpoint).collect())["x"] == "20"
+
+
+def test_default_state_width_is_one_partition_per_core(spark):
+    child = topics.state_session(spark)
+    assert child.conf.get("spark.sql.shuffle.partitions") == str(spark.sparkContext.defaultParallelism)
+    assert topics.state_session(spark, 5).conf.get("spark.sql.shuffle.partitions") == "5"
