@@ -8,8 +8,8 @@ Parquet table under the shared checkpoint folder and read back, so lineage stays
 each round is computed once, and a lost executor costs one round at most. Nothing is
 collected: the only driver-side values are per-round comparisons.
 
-At convergence every component is a star around its smallest node, so a node's label
-is the smaller of itself and its neighbours.
+Edges lead from the larger node to the smaller. Once every component is a star, its centre
+is its smallest node and labels the others.
 """
 
 from __future__ import annotations
@@ -25,9 +25,13 @@ def _both_directions(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Connect every strictly larger neighbour of a node to the node's smallest neighbourhood member."""
+    """Connect every strictly larger neighbour of a node to the node's smallest neighbourhood member.
+
+    The minima are written out first: joined as a plain scan, they let Spark split the
+    partition of a node that many edges share.
+    """
     directed = _both_directions(edges)
-    smallest = directed.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
+    smallest = _materialize(directed.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m")))
     return (
         directed.where(F.col("dst") > F.col("src"))
         .join(smallest, "src")
@@ -43,7 +47,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
         F.greatest("src", "dst").alias("src"),
         F.least("src", "dst").alias("dst"),
     )
-    smallest = oriented.groupBy("src").agg(F.min("dst").alias("m"))
+    smallest = _materialize(oriented.groupBy("src").agg(F.min("dst").alias("m")))
     linked = oriented.join(smallest, "src")
     members = linked.select(F.col("dst").alias("node"), "m").unionByName(
         linked.select(F.col("src").alias("node"), "m")
@@ -63,33 +67,34 @@ def _materialize(edges: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _same_edges(a: DataFrame, b: DataFrame) -> bool:
-    """Whether two distinct edge sets are equal: one job that stops at the first difference."""
-    flagged = a.withColumn("__a", F.lit(True)).join(b.withColumn("__b", F.lit(True)), ["src", "dst"], "full")
-    return flagged.where(F.col("__a").isNull() | F.col("__b").isNull()).limit(1).count() == 0
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node leads to one other node at most, and no node is led to that leads on."""
+    ends = edges.select(F.col("src").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("in")).unionByName(
+        edges.select(F.col("dst").alias("node"), F.lit(0).alias("out"), F.lit(1).alias("in"))
+    )
+    degrees = ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("in").alias("in"))
+    return degrees.where("out > 1 OR (out = 1 AND in = 1)").isEmpty()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of ``edges`` (columns ``src``, ``dst``) with its component's smallest node.
 
     Edges with a NULL endpoint are ignored; a node whose only edges are self-loops is its
-    own component. Returns ``node, component``.
+    own component. Returns ``node, component``. Rounds go on until every component is a star.
     """
     pairs = _materialize(
         edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
         .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
         .distinct()
     )
-    nodes = _both_directions(pairs).select(F.col("src").alias("node")).distinct()
-    current = pairs.where(F.col("src") != F.col("dst"))
-    for _ in range(max_rounds):
-        nxt = _materialize(_small_star(_large_star(current)))
-        converged = _same_edges(current, nxt)
-        current = nxt
-        if converged:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    directed = _both_directions(current)
-    labels = directed.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.col("src")).alias("label"))
-    return nodes.join(labels, "node", "left").select("node", F.coalesce("label", "node").alias("component"))
+    current = pairs.where(F.col("src") != F.col("dst")).select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    while not _all_stars(current):
+        current = _materialize(_small_star(_large_star(current)))
+    # every remaining edge now leads from a node to the smallest node of its component
+    return (
+        _both_directions(pairs)
+        .select(F.col("src").alias("node"))
+        .distinct()
+        .join(current.select(F.col("src").alias("node"), F.col("dst").alias("label")), "node", "left")
+        .select("node", F.coalesce("label", "node").alias("component"))
+    )
