@@ -305,6 +305,8 @@ def similar_sets(documents: DataFrame, n: int = 5, similarity: float = 0.8) -> D
         "tokens",
         "block",
     )
+    # dealt anew, as rows still lie together by family
+    units = units.repartition("component", "lower", "upper")
     links = units.groupBy("component", "lower", "upper").applyInArrow(_unit_links(similarity), "src long, dst long")
     groups = connected_components(_stored(links, "similar-links"))
 
