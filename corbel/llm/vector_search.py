@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from corbel.session import fresh_path
 from corbel.sources.tables import read_table
 
 #: Vectors that the centres and the first bound of every query are taken from.
@@ -32,6 +33,8 @@ PROBED = 0.8
 #: Width of a block of columns, and how sure a test must be (standard deviations, roughly).
 COLUMNS, DOUBT = 16, 1.7
 MOST_LISTS = 1024
+#: Vectors of a list that are searched together.
+BLOCK_VECTORS = 2048
 #: A query's bound admits so many times the neighbours asked for, as some lie in lists it does not probe.
 SPARE = 3
 
@@ -139,6 +142,22 @@ def _listed(index: Index, k: int, queries: bool):
 _PACKED = "list int, keys binary, vectors binary, turned binary, bounds binary"
 
 
+def _joined(table: pa.Table) -> pa.Table:
+    """The packed vectors of several rows in one."""
+    columns = {name: [b"".join(table.column(name).to_pylist())] for name in table.schema.names if name != "list"}
+    return pa.table({"list": table.column("list").slice(0, 1)} | {name: pa.array(v, pa.binary()) for name, v in columns.items()})
+
+
+def _in_blocks(packed: DataFrame) -> DataFrame:
+    """Pack each list anew, in blocks of about ``BLOCK_VECTORS``, however many tasks found parts of it."""
+    path = fresh_path(packed.sparkSession, "vector-lists")
+    packed.write.parquet(path)
+    parts = packed.sparkSession.read.parquet(path)
+    blocks = parts.groupBy("list").agg(F.ceil(F.sum(F.octet_length("keys")) / (8 * BLOCK_VECTORS)).alias("blocks"))
+    dealt = parts.join(blocks, "list").withColumn("block", F.pmod(F.xxhash64("keys"), F.col("blocks")))
+    return dealt.drop("blocks").groupBy("list", "block").applyInArrow(lambda t: _joined(t.drop_columns(["block"])), _PACKED)
+
+
 def _scan_units(size: int, k: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -193,8 +212,9 @@ def nearest(rows: DataFrame, is_query, k: int = 20) -> DataFrame:
     index = build_index(np.array(sample), usual["longest"], lists)
 
     asked = keyed.where("is_query").select("key", "vec_id", "embedding")
-    stored = vectors.mapInArrow(_listed(index, k, queries=False), _PACKED).drop("bounds")
-    queries = asked.dropDuplicates(["key"]).select("key", "embedding").mapInArrow(_listed(index, k, queries=True), _PACKED)
+    stored = _in_blocks(vectors.mapInArrow(_listed(index, k, queries=False), _PACKED)).drop("bounds")
+    asked_once = asked.dropDuplicates(["key"]).select("key", "embedding")
+    queries = _in_blocks(asked_once.mapInArrow(_listed(index, k, queries=True), _PACKED))
     units = stored.join(queries.toDF("list", "query_keys", "query_vectors", "query_turned", "query_bounds"), "list").drop("list")
     found = units.mapInArrow(_scan_units(usual["size"], k), "query_key long, key long, score double")
 
