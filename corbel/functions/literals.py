@@ -36,7 +36,7 @@ def truncating_integer(text: Column, dtype: T.DataType = T.IntegerType()) -> Col
     """An integer literal, or a decimal number truncated toward zero; else NULL."""
     return (
         F.when(text.rlike(INTEGER_LITERAL), text.try_cast(dtype))
-        .when(text.rlike(DECIMAL_NUMBER), text.try_cast(T.DecimalType(38, 9)).try_cast(dtype))
+        .when(text.rlike(DECIMAL_NUMBER), F.regexp_replace(text, r"^([+-]?)([0-9]*)\..*$", "$10$2").try_cast(dtype))
     )
 
 

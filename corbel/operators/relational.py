@@ -94,43 +94,16 @@ def unmatched_rows(left: DataFrame, right: DataFrame, on: str, right_id: str) ->
     return no_match.select(*left.columns).unionByName(matched_null)
 
 
-def members(df: DataFrame, on: str, keys: DataFrame, keys_col: str | None = None) -> DataFrame:
-    """Rows of ``df`` whose ``on`` value occurs in ``keys``; never multiplies rows, NULL is never a member."""
-    keys_col = keys_col or on
-    distinct_keys = keys.select(F.col(keys_col).alias(on)).where(F.col(on).isNotNull()).distinct()
-    return df.join(distinct_keys, on, "left_semi")
+def members(df: DataFrame, on: str, keys: DataFrame, keys_col: str | None = None, reduce_keys: bool = True) -> DataFrame:
+    """Rows of ``df`` whose ``on`` value occurs in ``keys``; never multiplies rows, NULL is never a member.
+
+    ``reduce_keys`` makes the keys distinct first, which pays when ``keys`` is the large side.
+    Without it both sides are plain scans, so Spark can split a hot key of a large ``df``.
+    """
+    wanted = keys.select(F.col(keys_col or on).alias(on)).where(F.col(on).isNotNull())
+    return df.join(wanted.distinct() if reduce_keys else wanted, on, "left_semi")
 
 
 def top_k(df: DataFrame, k: int, *order: Column) -> DataFrame:
     """The first ``k`` rows in ``order``: a per-partition top-k, then one small merge."""
     return df.orderBy(*order).limit(k)
-
-
-def top_k_after_join(
-    fact: DataFrame,
-    key: str,
-    k: int,
-    attach: Callable[[DataFrame], DataFrame],
-    order: Sequence[Column],
-    first_bound: int | None = None,
-) -> DataFrame:
-    """The first ``k`` rows of ``attach(fact)`` in ``order`` (which starts with ``key``
-    ascending, NULLs last), without joining the whole fact table.
-
-    ``attach`` may only drop or repeat fact rows (inner joins, filters) and must keep
-    ``key``. The search takes the ``m`` smallest keys (a per-partition top-k, no shuffle),
-    attaches only the fact rows up to that bound, and stops as soon as they yield ``k``
-    rows: every row left out has a larger key, so the answer is exact. Otherwise the
-    bound grows eightfold; once it covers every key the whole join is used.
-    """
-    bound = max(first_bound or 4 * k, 1)
-    present = fact.where(F.col(key).isNotNull())
-    while True:
-        smallest = present.select(key).orderBy(F.col(key)).limit(bound)
-        stats = smallest.agg(F.max(key).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-        if stats["n"] < bound:
-            return top_k(attach(fact), k, *order)
-        candidates = attach(fact.where(F.col(key) <= stats["hi"]))
-        if candidates.limit(k).count() >= k:
-            return top_k(candidates, k, *order)
-        bound *= 8

@@ -293,10 +293,11 @@ def fleet_size_estimate(flights: DataFrame, lg_config_k: int = 16) -> DataFrame:
     Each task builds a HyperLogLog sketch (Apache DataSketches) per group and the sketches
     are merged after the shuffle. With ``2**16`` buckets the relative standard error is
     about 0.4%, well inside 2% of the exact count; NULL tail numbers are not counted.
+    The sketch skips empty strings, so every tail number goes in with a sign before it.
     """
     return flights.groupBy("carrier", "year").agg(
         F.count(F.lit(1)).alias("flights"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("tailnum", lg_config_k)).cast("double").alias("tails"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("#"), "tailnum"), lg_config_k)).cast("double").alias("tails"),
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from corbel import schemas
 from corbel.functions.literals import is_exact_literal
-from corbel.sources.delimited import HIVE, ONTIME, PIG, Dialect, drop_first_line, parse_lines, split_fields
+from corbel.sources.delimited import HIVE, ONTIME, PIG, Dialect, parse_lines, split_fields
 from corbel.sources.tables import read_table
 
 PROVENANCE = ("source", "line_no")
@@ -42,7 +42,7 @@ FILE_KINDS = (RESERVATION_FILES, CLIENT_FILES, HOTEL_FILES, EMPLOYEE_FILES, FLIG
 def lines_of(landing: DataFrame, kind: FileKind) -> DataFrame:
     """The landed lines of one file kind, without header lines."""
     lines = landing.where(F.col("source").startswith(kind.prefix))
-    return drop_first_line(lines) if kind.header else lines
+    return lines.where(~F.col("line_no").eqNullSafe(1)) if kind.header else lines
 
 
 def parse_kind(landing: DataFrame, kind: FileKind) -> DataFrame:
@@ -120,16 +120,7 @@ def landing_line_rejects(landing: DataFrame) -> DataFrame:
     lines = landing.select("source", "line_no", "line")
     if header_kinds:
         with_header = reduce(lambda a, b: a | b, [F.col("source").startswith(k.prefix) for k in header_kinds])
-        firsts = (
-            landing.where(with_header)
-            .groupBy(F.col("source").alias("__file"))
-            .agg(F.min("line_no").alias("__first"))
-        )
-        lines = (
-            lines.join(firsts, F.col("source") == F.col("__file"), "left")
-            .where(~F.col("line_no").eqNullSafe(F.col("__first")))
-            .drop("__file", "__first")
-        )
+        lines = lines.where(~(F.coalesce(with_header, F.lit(False)) & F.col("line_no").eqNullSafe(1)))
     layout = _per_kind(lambda k: F.array(*[F.lit(_type_code(f.dataType)) for f in k.schema.fields]))
     markers = _per_kind(lambda k: F.array(*[F.lit(m) for m in k.dialect.null_markers]))
     checked = lines.select(

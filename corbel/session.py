@@ -22,17 +22,18 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str | None = None, shuffle_partitions: int = 8, **conf: str) -> SparkSession:
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
     """Create (or reuse) a session with the recommended settings.
 
     ``master`` is left to ``spark-submit`` when None; pass ``"local[*]"`` on one machine.
-    ``conf`` entries (for example from :func:`scale_conf`) override the defaults.
+    The width of shuffles is left to the submitted configuration unless given. ``conf`` entries (for example from :func:`scale_conf`) override the defaults.
     """
     builder = SparkSession.builder.appName("corbel")
     if master:
         builder = builder.master(master)
     settings = dict(RECOMMENDED_CONF)
-    settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf)
     for key, value in settings.items():
         builder = builder.config(key, value)

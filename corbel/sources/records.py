@@ -8,12 +8,13 @@ the same record schema, with key and value as strings.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corbel import schemas
+from corbel.session import path_exists
 
 RECORD_COLUMNS = ["topic", "partition", "offset", "ts", "key", "value"]
 
@@ -108,10 +109,15 @@ def publish_records(records: DataFrame, topic: Topic) -> None:
             .save()
         )
         return
+    # offsets go on rising over repeated publishes
+    start = 0
+    if path_exists(records.sparkSession, topic.location):
+        last = read_records(records.sparkSession, replace(topic, name=None)).agg(F.max("offset")).first()[0]
+        start = 0 if last is None else last + 1
     stamped = records.select(
         F.lit(topic.name or "").alias("topic"),
         F.spark_partition_id().alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (F.monotonically_increasing_id() + F.lit(start)).alias("offset"),
         F.current_timestamp().alias("ts"),
         "key",
         "value",

@@ -186,15 +186,9 @@ def read_state_totals(spark: SparkSession, checkpoint: str) -> DataFrame:
     return state.select(F.col("key.word").alias("key"), F.col("value.count").cast("string").alias("value"))
 
 
-RUN_TIMEOUT_SECONDS = 3600
-
-
-def run_to_end(query: StreamingQuery, timeout_seconds: float = RUN_TIMEOUT_SECONDS) -> None:
-    """Wait for a query started with ``availableNow`` to finish; stop it and fail after the timeout."""
-    finished = query.awaitTermination(timeout_seconds)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"streaming query {query.id} did not finish within {timeout_seconds} s")
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait for a query started with ``availableNow`` to finish, however long it takes; raise what ended it early."""
+    query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
@@ -202,9 +196,9 @@ def run_to_end(query: StreamingQuery, timeout_seconds: float = RUN_TIMEOUT_SECON
 # ---- runs over Parquet tables under a root folder ---------------------------------------
 
 
-def topic_of(root: str) -> Topic:
-    """The record export under ``root``, read as a file topic."""
-    return Topic(location=table_path(root, "topic_records"))
+def topic_of(root: str, name: str = "text-in") -> Topic:
+    """The topic ``name`` in the record export under ``root``, read as a file topic."""
+    return Topic(location=table_path(root, "topic_records"), name=name)
 
 
 def consume_records_at(spark: SparkSession, root: str) -> DataFrame:

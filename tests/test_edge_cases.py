@@ -229,32 +229,15 @@ def test_tokenizers(spark):
         assert row.stream == stream, text
 
 
-def test_bounded_top_k_join_equals_the_full_join(spark, odd):
-    from corbel.operators.relational import top_k, top_k_after_join
-
-    bookings = spark.read.parquet(f"{odd}/reservations.parquet")
-    guests = spark.read.parquet(f"{odd}/guests.parquet")
-    # keep only a few guests, so most small booking ids find no guest and the bound must grow
-    few = guests.where(F.col("client_id") % 7 == 0)
-    hotel_rows = spark.read.parquet(f"{odd}/hotels.parquet")
-    for people in (guests, few):
-        full = hotels.booking_details(bookings, people, hotel_rows, 10)
-        columns = full.columns
-        everything = (
-            bookings.join(people.select("client_id", F.col("nom").alias("client_nom")), "client_id")
-            .join(hotel_rows.select("hotel_id", F.col("nom").alias("hotel_nom")), "hotel_id")
-            .select(*columns)
-        )
-        expected = top_k(everything, 10, *[F.asc_nulls_last(c) for c in columns]).collect()
-        assert full.collect() == expected
-
-    def attach(df):
-        return df.where(F.col("client_id") % 1000 == 3)
-
-    small_first = top_k_after_join(bookings, "reservation_id", 5, attach, [F.asc_nulls_last("reservation_id")], 1)
-    assert [r.reservation_id for r in small_first.collect()] == [
-        r.reservation_id for r in top_k(attach(bookings), 5, F.asc_nulls_last("reservation_id")).collect()
-    ]
+def test_a_submitted_shuffle_width_stays(spark):
+    from corbel.session import build_session
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "37")
+    try:
+        assert build_session().conf.get("spark.sql.shuffle.partitions") == "37"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def test_scale_conf_sizes_partitions_from_input():
