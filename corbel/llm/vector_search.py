@@ -29,14 +29,14 @@ from corbel.sources.tables import read_table
 #: Vectors that the centres and the first bound of every query are taken from.
 SAMPLE_VECTORS = 20_000
 #: Share of the lists that a query probes.
-PROBED = 0.8
+PROBED = 0.85
 #: Width of a block of columns, and how sure a test must be (standard deviations, roughly).
-COLUMNS, DOUBT = 16, 1.7
+COLUMNS, DOUBT = 16, 2.1
 MOST_LISTS = 1024
 #: Vectors of a list that are searched together.
 BLOCK_VECTORS = 2048
 #: A query's bound admits so many times the neighbours asked for, as some lie in lists it does not probe.
-SPARE = 3
+SPARE = 6
 
 
 @dataclass
