@@ -8,7 +8,8 @@ is one aggregate of gradients over the partitions, so it scales with the cluster
 
 The regularization strength is picked from a small grid on a validation part of the
 training rows, by log-loss, so the model does not fit noise when the features carry
-little signal.
+little signal. The regressions are fitted to ``FIT_ROWS`` training rows at most, drawn by
+hash; a few hundred coefficients gain nothing from more.
 
 Every flight is scored, so the output grows with the table: ``split`` tells whether the
 row trained the model (``train``), was held out (``test``), or has no known arrival delay
@@ -30,6 +31,10 @@ from pyspark.sql import functions as F
 from corbel.sources.tables import read_table
 
 LATE_MINUTES = 15
+# Training rows that the regressions are fitted to, at most (about).
+FIT_ROWS = 5_000_000
+# Columns that the model reads or returns; rows equal in all of them fall on the same side of the split.
+READ = ["year", "month", "daymonth", "dayweek", "carrier", "origin", "dest", "crsdeptime", "crsarrtime", "arrdelay"]
 # Model inputs, all treated as categories: carrier, airports, month, weekday, scheduled hours.
 CATEGORICAL = ["f_carrier", "f_origin", "f_dest", "f_month", "f_dayweek", "f_dep_hour", "f_arr_hour"]
 
@@ -57,7 +62,8 @@ def _features(flights: DataFrame, late: int) -> DataFrame:
         _hour("crsdeptime").alias("f_dep_hour"),
         _hour("crsarrtime").alias("f_arr_hour"),
         (F.col("arrdelay") > late).cast("double").alias("label"),
-        F.pmod(F.xxhash64(*flights.columns), F.lit(100)).alias("bucket"),
+        F.pmod(F.xxhash64(*READ), F.lit(100)).alias("bucket"),
+        F.xxhash64(F.lit("fit"), *READ).alias("draw"),
     )
 
 
@@ -101,10 +107,10 @@ def tuned_regression(seed: int = 42, parallelism: int = 4) -> TrainValidationSpl
     )
 
 
-def delay_risk_model(flights: DataFrame, late: int = LATE_MINUTES, holdout_percent: int = 20) -> DataFrame:
+def delay_risk_model(flights: DataFrame, late: int = LATE_MINUTES, holdout_percent: int = 20, fit_rows: int = FIT_ROWS) -> DataFrame:
     """Fit on the training rows and score every flight with ``p_late``.
 
-    The feature stages are fitted once; the training vectors are persisted (memory, then
+    The feature stages are fitted once, to all training rows; about ``fit_rows`` of their vectors are persisted (memory, then
     disk) while the candidate regressions iterate over them, and released afterwards.
     """
     rows = _features(flights, late)
@@ -116,7 +122,9 @@ def delay_risk_model(flights: DataFrame, late: int = LATE_MINUTES, holdout_perce
     rows = rows.withColumn("split", split)
     training = rows.where(F.col("split") == "train")
     features = feature_pipeline().fit(training)
-    vectors = features.transform(training).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    parts = -(-training.count() // fit_rows)
+    drawn = training.where(F.pmod("draw", F.lit(max(parts, 1))) == 0)
+    vectors = features.transform(drawn).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         regression = tuned_regression().fit(vectors).bestModel
     finally:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from corbel import schemas
 from corbel.operators.relational import top_k, unmatched_rows
-from corbel.sources.delimited import PIG, read_delimited, write_delimited
+from corbel.sources.delimited import PIG, read_delimited, read_quoted, write_delimited
 from corbel.sources.tables import read_table
 
 EMPLOYEE_COLUMNS = ["id", "nom", "prenom", "depno", "ville", "salaire", "sexe"]
@@ -127,15 +127,19 @@ FROM employees GROUP BY depno
 """
 
 
-def women_with_dept_job(spark: SparkSession, employees_path: str, departments_path: str, output_path: str) -> DataFrame:
+def women_with_dept_job(
+    spark: SparkSession, employees_path: str, departments_path: str, output_path: str, quoted: bool = False
+) -> DataFrame:
     """The workforce job: read both delimited inputs, store the women's staff list.
 
-    Inputs are Pig comma-separated text read with their declared schemas; the output is
+    Inputs are Pig comma-separated text read with their declared schemas, with fields in quotes
+    where they hold commas if ``quoted`` is set; the output is
     comma-separated text with no header and NULL as an empty field. The job refuses to
     write into an existing folder. Returns the stored rows as a DataFrame.
     """
-    employees = read_delimited(spark, employees_path, schemas.EMPLOYEES, PIG)
-    departments = read_delimited(spark, departments_path, schemas.DEPARTMENTS, PIG)
+    read = read_quoted if quoted else read_delimited
+    employees = read(spark, employees_path, schemas.EMPLOYEES, PIG)
+    departments = read(spark, departments_path, schemas.DEPARTMENTS, PIG)
     result = women_with_dept(employees, departments)
     write_delimited(result, output_path)
     return result

@@ -70,7 +70,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for job state.
 
     ``spark.checkpoint.dir`` when the session names one; otherwise the folder already given
-    to ``SparkContext.setCheckpointDir``; otherwise ``<warehouse>/_checkpoints``. The
+    to ``SparkContext.setCheckpointDir``; otherwise, in local mode, ``<warehouse>/_checkpoints``.
+    A cluster without a named folder is an error, as its machines may not share the warehouse. The
     SparkContext's checkpoint directory is set to it when it has none, so
     ``DataFrame.checkpoint()`` writes there too.
     """
@@ -80,6 +81,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         if current.isDefined():
             return current.get().rstrip("/")
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     if not current.isDefined():
         sc.setCheckpointDir(root)

@@ -1,6 +1,7 @@
 """Delimited text loads with a declared schema: Hive text, Pig text and on-time CSV.
 
-Lines are split at every comma -- there is no quoting and fields are not trimmed. Fields
+Lines are split at every comma -- there is no quoting, unless a reader is asked for it, and
+fields are not trimmed. Fields
 are taken by position: a missing field is NULL and fields past the last column are
 ignored. What counts as NULL and how numbers parse depends on the dialect:
 
@@ -107,6 +108,23 @@ def read_delimited(
     return parse_lines(drop_first_line(lines, "__file", "__pos"), schema, dialect)
 
 
+def read_quoted(spark: SparkSession, path: str, schema: T.StructType, dialect: Dialect) -> DataFrame:
+    """Read comma-separated text whose fields may be quoted, so that they can hold commas.
+
+    A quote inside a quoted field is doubled. A quoted empty text field is the empty string
+    and an unquoted one NULL, in every dialect; numbers parse as the dialect says.
+    """
+    raw = T.StructType([T.StructField(field.name, T.StringType()) for field in schema.fields])
+    # an own mark for what is missing keeps it apart from the quoted empty string
+    rows = spark.read.schema(raw).option("escape", '"').option("nullValue", "\0").csv(path)
+    return rows.select(
+        *[
+            (F.col(f.name) if isinstance(f.dataType, T.StringType) else typed_field(F.col(f.name), f.dataType, dialect)).alias(f.name)
+            for f in schema.fields
+        ]
+    )
+
+
 def write_delimited(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Store rows as comma-separated text: no header, no trimming, NULL as an empty field.
 

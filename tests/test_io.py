@@ -11,7 +11,7 @@ import pytest
 
 from corbel import schemas
 from corbel.plans import films, text, workforce
-from corbel.sources.delimited import HIVE, ONTIME, PIG, read_delimited
+from corbel.sources.delimited import HIVE, ONTIME, PIG, read_delimited, read_quoted
 from corbel.sources.files import file_inventory, write_once
 from corbel.sources.records import Topic, as_records, publish_records, read_records
 
@@ -42,6 +42,13 @@ def test_pig_text_truncates_decimals_and_nulls_empty_fields(spark, folder):
     assert rows == [(1, "A", None, 10, "Paris", 61500, "F"), (2, "B", "b", None, None, 60000, "M")]
 
 
+def test_quoted_text_keeps_commas_and_tells_empty_from_null(spark, folder):
+    # made-up department lines for the test
+    path = write_lines(folder + "/dep", "d.txt", ['10,"Sales, north"\n', '20,""\n', "30,\n", '40.9,"the ""big"" one"\n', "x, plain \n"])
+    rows = {tuple(r) for r in read_quoted(spark, path, schemas.DEPARTMENTS, PIG).collect()}
+    assert rows == {(10, "Sales, north"), (20, ""), (30, None), (40, 'the "big" one'), (None, " plain ")}
+
+
 def test_ontime_csv_skips_each_files_header(spark, folder):
     header = ",".join(c.capitalize() for c in schemas.FLIGHT_COLUMNS) + "\n"
     row = ["2008", "1", "3", "4", "NA", "1", "2", "3", "AA", "9", "NA", "1", "2", "3", "16", "4", "JFK", "LAX"]
