@@ -22,6 +22,8 @@ from corbel.sources.tables import read_table
 
 #: Labelled documents of each language that the network learns from, and characters of each.
 SAMPLE_DOCUMENTS = 400
+#: So many times that number are drawn at first, for the sample to be the lowest hashes among them.
+DRAWN = 4
 SAMPLE_CHARACTERS = 1000
 #: Bytes that the network reads in one go.
 STRETCH = 64
@@ -192,15 +194,19 @@ def held_out(doc_id: str = "doc_id"):
 def fit(documents: DataFrame, seed: int = 0) -> Network | None:
     """A network trained on a sample of the documents with a text and a ``lang`` that are not held out.
 
-    The sample has ``SAMPLE_DOCUMENTS`` of each language, by a hash of the text, and of each one
-    stretch of ``SAMPLE_CHARACTERS``. None if there is no such document.
+    The sample has ``SAMPLE_DOCUMENTS`` of each language, by a hash of the row, and of each one
+    stretch of ``SAMPLE_CHARACTERS``. None if there is no such document. Documents are counted by
+    language first, so that only a few times the sample is ranked, however many there are.
     """
-    order = F.xxhash64("text", F.lit(seed))
+    order = F.xxhash64("text", "doc_id", F.lit(seed))
     spare = F.greatest(F.length("text") - SAMPLE_CHARACTERS, F.lit(0)) + 1
+    labelled = documents.where(~held_out() & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
+        "lang", F.substring("text", F.pmod(order, spare).cast("int") + 1, F.lit(SAMPLE_CHARACTERS)).alias("text"), order.alias("at")
+    )
+    totals = labelled.groupBy("lang").agg(F.count("*").alias("total"))  # a row for each output of the network
     rows = (
-        documents.where(~held_out() & F.col("text").isNotNull() & F.col("lang").isNotNull())
-        .where(F.col("text").rlike(r"\p{L}"))
-        .select("lang", F.substring("text", F.pmod(order, spare).cast("int") + 1, F.lit(SAMPLE_CHARACTERS)).alias("text"), order.alias("at"))
+        labelled.join(F.broadcast(totals), "lang")
+        .where(F.pmod("at", F.col("total")) < DRAWN * SAMPLE_DOCUMENTS)
         .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("at", "text")))
         .where(F.col("rank") <= SAMPLE_DOCUMENTS)
         .select("lang", "text")
