@@ -1,115 +1,202 @@
-"""Text quality as perplexity under a character n-gram model of trusted text.
-
-The model is an interpolated modified Kneser-Ney model over a small alphabet: letters with
-their case apart, digits, space, line break and kinds of signs. Its n-grams are counted over all
-trusted text in Spark, summed by n-gram across the cluster and joined to the counts of their
-shorter contexts. The alphabet bounds the table of probabilities, whatever the corpus, so
-scoring tasks can hold it. A document is kept if its perplexity is within the range of the
-trusted documents of its language.
+"""Text quality as perplexity under an n-gram model of trusted text.
+
+The model is an interpolated modified Kneser-Ney model over the bytes of text, so it needs no
+word list and serves every language. An n-gram of ``ORDER`` bytes is one whole number: its
+context and its shorter form are a shift and a mask away. All counts stay in Spark tables that
+are spread by n-gram and grow with the corpus; nothing of the model is broadcast or collected
+but three discounts for each order.
+
+Scoring joins texts to those counts in blocks of ``BLOCK_BYTES``. Each block asks once for every
+distinct n-gram it holds, the answers are joined from the count tables, and block and answers meet
+in one task, which sums them for each text. A block bounds what such a task holds, and a frequent
+n-gram is asked for once per block rather than once per use.
+
+A document is kept if its perplexity is within the range of the trusted documents of its language.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import xxhash
+import zstandard
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corbel.llm.text_hashing import SLAB_BYTES, utf8
+from corbel.llm.text_hashing import SLAB_BYTES
+from corbel.session import fresh_path
 from corbel.sources.tables import read_table
 
-ORDER = 4
+ORDER = 5
+BLOCK_BYTES = 1 << 24
 #: Share of a language's trusted documents within the threshold, and the room beyond it.
 QUANTILE, MARGIN = 0.99, 1.2
 
+#: Stands before and after every text, so that its first bytes have a context too.
+GAP = b"\n" * (ORDER - 1)
 
-def _alphabet() -> np.ndarray:
-    """Symbol of every byte: 0 line break, 1 space, 2 digit, 3-5 signs, 6 capital, 7-32 letters, 33-36 beyond ASCII."""
-    symbols = np.full(256, 5, dtype=np.int64)
-    symbols[[10, 13]], symbols[[9, 11, 12, 32]] = 0, 1
-    symbols[48:58] = 2
-    symbols[[ord(c) for c in ".,;:"]], symbols[[ord(c) for c in "'\"()-?"]] = 3, 4
-    symbols[65:91], symbols[97:123] = 6, np.arange(7, 33)
-    symbols[128:] = 33 + np.arange(128) // 32
-    return symbols
-
-
-ALPHABET = _alphabet()
-SYMBOLS = int(ALPHABET.max()) + 1
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch, list[int], bytes]]:
+    """Number, rows, text lengths and joined texts of each block. The last column is the text (NULL: empty).
 
-def _slab(data: np.ndarray, start: int, end: int, at: int) -> np.ndarray:
-    """Number of the n-gram that ends at each byte of the next slab of a text; before the text there are line breaks."""
-    before = min(at - start, ORDER - 1)
-    own = ALPHABET[data[at - before : min(end, at + SLAB_BYTES)]]
-    symbols = np.r_[np.zeros(ORDER - 1 - before, np.int64), own]
-    size = len(symbols) - ORDER + 1
-    return sum(symbols[k : k + size] * SYMBOLS ** (ORDER - 1 - k) for k in range(ORDER))
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = np.zeros(SYMBOLS**ORDER, dtype=np.int64)
+    The number depends on the block's place and content: reading the same rows again gives the same one.
+    """
+    place = TaskContext.get().partitionId() << 32 if TaskContext.get() else 0
     for batch in batches:
-        data, bounds = utf8(batch.column(0))
-        for start, end in zip(bounds[:-1], bounds[1:]):
-            for at in range(start, end, SLAB_BYTES):
-                own, number = np.unique(_slab(data, start, end, at), return_counts=True)
-                totals[own] += number
-    used = np.flatnonzero(totals)
-    yield pa.record_batch({"ngram": used, "n": totals[used]})
+        texts = [t or b"" for t in batch.column(batch.num_columns - 1).cast(pa.binary()).to_pylist()]
+        start = size = 0
+        for end, text in enumerate(texts, 1):
+            size += len(text)
+            if end == len(texts) or size + len(texts[end]) > BLOCK_BYTES:
+                own = texts[start:end]
+                joined = GAP + b"".join(t + GAP for t in own)
+                number = xxhash.xxh64_intdigest(joined, seed=place) - (1 << 63)
+                yield number, batch.slice(start, end - start), [len(t) for t in own], joined
+                start, size, place = end, 0, place + 1
+
+
+def _slabs(joined: bytes) -> Iterator[np.ndarray]:
+    """The n-grams that end at each byte of ``joined`` from the ``ORDER``-th on, a slab at a time."""
+    data = np.frombuffer(joined, dtype=np.uint8)
+    for at in range(0, len(data) - ORDER + 1, SLAB_BYTES):
+        part = data[at : at + SLAB_BYTES + ORDER - 1].astype(np.int64)
+        size = len(part) - ORDER + 1
+        ngrams = part[:size].copy()
+        for k in range(1, ORDER):
+            ngrams <<= 8
+            ngrams |= part[k : k + size]
+        yield ngrams
+
+
+def _distinct(joined: bytes) -> tuple[np.ndarray, np.ndarray]:
+    found = [np.unique(s, return_counts=True) for s in _slabs(joined)] or [(np.zeros(0, np.int64),) * 2]
+    ngrams, where = np.unique(np.concatenate([f[0] for f in found]), return_inverse=True)
+    return ngrams, np.bincount(where, np.concatenate([f[1] for f in found]), len(ngrams)).astype(np.int64)
 
 
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Interpolated modified Kneser-Ney probability of the last symbol of every n-gram.
-
-    ``counts`` has one axis per symbol. Lower orders count in how many contexts an n-gram was
-    seen rather than how often, and each order has three discounts, for n-grams seen once,
-    twice and more often.
-    """
-    if counts.ndim == 0:
-        return np.array(1.0)
-    lower = kneser_ney((counts > 0).sum(axis=0)) if counts.ndim > 1 else np.full(len(counts), 1 / len(counts))
-    n1, n2, n3, n4 = (max(int((counts == k).sum()), 1) for k in (1, 2, 3, 4))
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, _, _, joined in _blocks(batches):
+        ngrams, n = _distinct(joined)
+        yield pa.record_batch({"ngram": ngrams, "n": n})
+
+
+def _ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block, _, _, joined in _blocks(batches):
+        ngrams, _ = _distinct(joined)
+        yield pa.record_batch({"block": np.full(len(ngrams), block), "ngram": ngrams})
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block, rows, lengths, joined in _blocks(batches):
+        kept = {
+            name: pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), pa.concat_arrays([rows.column(i)]))
+            for i, name in enumerate(rows.schema.names[:-1])
+        }
+        packed = zstandard.compress(joined, 3)
+        yield pa.record_batch({"block": pa.array([block]), "lengths": [lengths], "joined": pa.array([packed], pa.binary())} | kept)
+
+
+def _sum_up(blocks: pa.Table, answers: pa.Table) -> pa.Table:
+    """Perplexity of every text of a block, from the logarithms that its n-grams got as answers."""
+    if not blocks.num_rows or not answers.num_rows:
+        raise ValueError("a second read of the documents gave other rows; write them to a table before scoring them")
+    ngrams = answers.column("ngram").to_numpy()
+    order = np.argsort(ngrams)
+    ngrams, logs = ngrams[order], answers.column("log_p").to_numpy()[order].astype(np.float64)
+    names = [n for n in blocks.column_names if n not in ("block", "lengths", "joined")]
+    joined = zstandard.decompress(blocks.column("joined")[0].as_py())
+    lengths = np.array(blocks.column("lengths")[0].as_py(), dtype=np.int64)
+    ends = np.cumsum(lengths + len(GAP)) - len(GAP)  # counted from the first n-gram
+    sums, at = np.zeros(len(lengths)), 0
+    for slab in _slabs(joined):
+        running = np.r_[0.0, np.cumsum(logs[np.searchsorted(ngrams, slab)])]
+        own = slice(np.searchsorted(ends, at, side="right"), np.searchsorted(ends - lengths, at + len(slab)))
+        first, last = np.clip(ends[own] - lengths[own] - at, 0, None), np.clip(ends[own] - at, None, len(slab))
+        sums[own] += running[last] - running[np.minimum(first, last)]
+        at += len(slab)
+    values = pa.array(np.exp(-sums / np.maximum(lengths, 1)), mask=lengths == 0)
+    return pa.table({n: blocks.column(n).combine_chunks().flatten() for n in names} | {"perplexity": values})
+
+
+def _written(rows: DataFrame, label: str) -> DataFrame:
+    path = fresh_path(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def _shorter(ngram: Column, order: int) -> Column:
+    """The n-gram of ``order`` bytes without its first one."""
+    return ngram.bitwiseAND(F.lit((1 << 8 * (order - 1)) - 1))
+
+
+def _discounts(counts: DataFrame) -> list[float]:
+    """What is taken off counts of one, two, and three or more."""
+    n1, n2, n3, n4 = (max(n, 1) for n in counts.agg(*[F.count_if(F.col("n") == k) for k in (1, 2, 3, 4)]).first())
     share = n1 / (n1 + 2 * n2)
-    steps = np.clip([0, 1 - 2 * share * n2 / n1, 2 - 3 * share * n3 / n2, 3 - 4 * share * n4 / n3], [0, 0.1, 0.1, 0.1], [0, 0.9, 1.8, 2.7])
-    discounts = steps[np.minimum(counts, 3)]
-    total = counts.sum(axis=-1, keepdims=True)
-    known = np.maximum(total, 1)
-    return np.where(total > 0, (counts - discounts) / known + discounts.sum(axis=-1, keepdims=True) / known * lower, lower)
+    steps = (1 - 2 * share * n2 / n1, 2 - 3 * share * n3 / n2, 3 - 4 * share * n4 / n3)
+    return [min(max(step, 0.1), 0.9 * k) for k, step in enumerate(steps, 1)]
+
 
+def _discount(n: Column, discounts: list[float]) -> Column:
+    one, two, more = discounts
+    return F.when(n == 0, 0.0).when(n == 1, one).when(n == 2, two).otherwise(more)
 
-def fit(trusted: DataFrame) -> np.ndarray:
-    """Natural logarithm of the model's probabilities, by n-gram number, from all texts of ``trusted``."""
-    rows = trusted.select("text").mapInArrow(_count, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n"))
-    table = rows.toArrow()
-    counts = np.zeros(SYMBOLS**ORDER, dtype=np.int64)
-    counts[table.column("ngram").to_numpy()] = table.column("n").to_numpy()
-    return np.log(kneser_ney(counts.reshape((SYMBOLS,) * ORDER))).ravel().astype(np.float32)
 
+def fit(trusted: DataFrame) -> list[DataFrame]:
+    """The model from all texts of ``trusted``: for each order from 1 up, one row per context.
 
-def _score(model: np.ndarray):
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, bounds = utf8(batch.column(batch.num_columns - 1))
-            sums = np.zeros(len(bounds) - 1)
-            for text, (start, end) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
-                for at in range(start, end, SLAB_BYTES):
-                    sums[text] += model[_slab(data, start, end, at)].sum(dtype=np.float64)
-            lengths = np.diff(bounds)
-            values = np.exp(-sums / np.maximum(lengths, 1))
-            kept = {name: batch.column(i) for i, name in enumerate(batch.schema.names[:-1])}
-            yield pa.record_batch(kept | {"perplexity": pa.array(values, mask=lengths == 0)})
+    A row holds what follows the context (``follows``, at most 256 bytes with their discounted
+    share) and the share ``rest`` that is left to the shorter context. Orders below the highest count in how many
+    contexts an n-gram was seen rather than how often.
+    """
+    counts = trusted.select("text").mapInArrow(_count, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n"))
+    model = []
+    for order in range(ORDER, 0, -1):
+        counts = _written(counts, f"ngrams-{order}")
+        off = _discount(F.col("n"), _discounts(counts))
+        follows = F.map_from_entries(F.collect_list(F.struct(F.col("ngram").bitwiseAND(F.lit(255)), F.col("n") - off)))
+        model.append(
+            counts.groupBy(F.shiftright("ngram", 8).alias("context"))
+            .agg(F.sum("n").alias("total"), F.sum(off).alias("off"), follows.alias("follows"))
+            .select("context", "total", "follows", (F.col("off") / F.col("total")).alias("rest"))
+        )
+        counts = counts.groupBy(_shorter(F.col("ngram"), order).alias("ngram")).agg(F.count("*").alias("n"))
+    return model[::-1]
+
+
+def probabilities(wanted: DataFrame, model: list[DataFrame]) -> DataFrame:
+    """``ngram, p`` for each of the distinct ``ngram`` of ``wanted``, seen in training or not."""
+    order = len(model)
+    if order == 0:
+        return wanted.select("ngram", F.lit(1 / 256).alias("p"))
+    keyed = wanted.select("ngram", F.shiftright("ngram", 8).alias("context"), _shorter(F.col("ngram"), order).alias("shorter"))
+    lower = probabilities(keyed.select(F.col("shorter").alias("ngram")).distinct(), model[:-1])
+    seen = F.coalesce(F.try_element_at("follows", F.col("ngram").bitwiseAND(F.lit(255))) / F.col("total"), F.lit(0.0))
+    return (
+        keyed.join(model[-1], "context", "left")
+        .select("ngram", "shorter", seen.alias("seen"), F.coalesce("rest", F.lit(1.0)).alias("rest"))
+        .join(lower.select(F.col("ngram").alias("shorter"), "p"), "shorter")
+        .select("ngram", (F.col("seen") + F.col("rest") * F.col("p")).alias("p"))
+    )
 
-    return score
 
+def score(rows: DataFrame, text: str, model: list[DataFrame]) -> DataFrame:
+    """``rows`` without ``text``, with the ``perplexity`` per byte of every whole text (NULL for a NULL or empty one).
 
-def score(rows: DataFrame, text: str, model: np.ndarray) -> DataFrame:
-    """``rows`` with the ``perplexity`` of every whole ``text`` per byte (NULL for a NULL or empty one)."""
-    source = rows.select(*[c for c in rows.columns if c != "perplexity"], F.col(text).alias("_scored_text"))
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in source.drop("_scored_text").schema)
-    return source.mapInArrow(_score(model), f"{fields}, perplexity double")
+    ``rows`` is read twice and must give the same rows in the same order each time, as a table does.
+    """
+    kept = [f for f in rows.schema if f.name not in (text, "perplexity")]
+    source = rows.select(*[F.col(f"`{f.name}`") for f in kept], F.col(text).alias("_scored_text"))
+    fields: Callable[[str], str] = lambda form: "".join(f", `{f.name}` " + form.format(f.dataType.simpleString()) for f in kept)
+    asked = _written(source.mapInArrow(_ask, "block long, ngram long"), "asked-ngrams")
+    answers = asked.join(probabilities(asked.select("ngram").distinct(), model), "ngram").select(
+        "block", "ngram", F.log("p").cast("float").alias("log_p")
+    )
+    blocks = source.mapInArrow(_pack, "block long, lengths array<long>, joined binary" + fields("array<{}>"))
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_sum_up, (fields("{}") + ", perplexity double")[2:])
 
 
 def judge(documents: DataFrame, trusted_ids: DataFrame) -> DataFrame:
@@ -122,7 +209,7 @@ def judge(documents: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """
     ids = trusted_ids.select("doc_id").where("doc_id IS NOT NULL").distinct()
     model = fit(documents.join(ids, "doc_id", "left_semi"))
-    scored = score(documents.select("doc_id", "lang", "text"), "text", model).drop("text")
+    scored = _written(score(documents.select("doc_id", "lang", "text"), "text", model), "perplexity")
     limits = (
         scored.join(ids, "doc_id", "left_semi")
         .groupBy(F.col("lang").alias("_lang"))

@@ -1,10 +1,13 @@
-"""The n-gram model's probabilities, and its verdict on made-up prose and junk."""
+"""The n-gram model against a plain version of it, and its verdict on made-up prose and junk."""
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
-import numpy as np
+import pyarrow as pa
+import pytest
 
 from corbel.llm import perplexity as px
 
@@ -15,20 +18,69 @@ def prose(r, words):
     return " ".join("".join(r.choices(["th", "er", "on", "an", "re"], k=r.randint(1, 3))) for _ in range(words)) + "."
 
 
-def test_probabilities_sum_to_one_and_follow_counts():
-    counts = np.random.default_rng(0).poisson(0.7, (6, 6, 6))
-    model = px.kneser_ney(counts)
-    assert np.allclose(model.sum(axis=-1), 1) and (model > 0).all()
-    assert model[counts >= 3].min() > model[counts == 0].mean()
-
-
-def test_counts_cover_whole_texts(monkeypatch):
-    import pyarrow as pa
-
-    batch = pa.record_batch({"text": ["ab cd" * 40, None, "", "x"]})
-    whole = next(px._count(iter([batch])))
-    monkeypatch.setattr(px, "SLAB_BYTES", 7)
-    assert next(px._count(iter([batch]))).equals(whole) and sum(whole.column("n").to_pylist()) == 201
+def plain_model(texts):
+    """Probability of the last byte of any n-gram, by the textbook formula over dictionaries."""
+    joined = px.GAP + b"".join(t + px.GAP for t in texts)
+    counts = {px.ORDER: Counter(joined[i : i + px.ORDER] for i in range(len(joined) - px.ORDER + 1))}
+    for order in range(px.ORDER - 1, 0, -1):
+        counts[order] = Counter(g[1:] for g in counts[order + 1])
+    discounts = {}
+    for order, table in counts.items():
+        n = [max(sum(v == k for v in table.values()), 1) for k in (1, 2, 3, 4)]
+        y = n[0] / (n[0] + 2 * n[1])
+        discounts[order] = [0] + [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1), 0.9 * k) for k in (1, 2, 3)]
+
+    def p(ngram):
+        if not ngram:
+            return 1 / 256
+        order = len(ngram)
+        after = {b: counts[order][ngram[:-1] + bytes([b])] for b in range(256)}
+        total = sum(after.values())
+        if not total:
+            return p(ngram[1:])
+        off = {b: discounts[order][min(n, 3)] for b, n in after.items()}
+        return (after[ngram[-1]] - off[ngram[-1]] + sum(off.values()) * p(ngram[1:])) / total
+
+    return p
+
+
+def perplexity(p, text):
+    padded = px.GAP + text
+    return math.exp(-sum(math.log(p(padded[i : i + px.ORDER])) for i in range(len(text))) / len(text))
+
+
+@pytest.mark.parametrize("block_bytes", [px.BLOCK_BYTES, 50])
+def test_scores_equal_the_plain_model(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(px, "BLOCK_BYTES", block_bytes)
+    r = random.Random(2)
+    trusted = [prose(r, 12) for _ in range(12)]
+    texts = [*trusted[:3], "th", "Ünseen $$ é", "x", "on " * 60, trusted[0], "", None]
+    model = px.fit(spark.createDataFrame([(t,) for t in trusted], "text string").coalesce(1))
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    found = {row.id: row.perplexity for row in px.score(rows, "text", model).collect()}
+    p = plain_model([t.encode() for t in trusted])
+    assert sorted(found) == list(range(len(texts))) and found[8] is None and found[9] is None
+    for i, text in enumerate(texts[:8]):
+        assert found[i] == pytest.approx(perplexity(p, text.encode()), rel=1e-5)
+
+
+def test_probabilities_sum_to_one(spark):
+    model = px.fit(spark.createDataFrame([("the other one then",), ("another",)], "text string"))
+    for context in (b"\nthe", b"zzzz"):
+        start = int.from_bytes(context, "big") << 8
+        rows = px.probabilities(spark.range(start, start + 256).withColumnRenamed("id", "ngram"), model).collect()
+        assert len(rows) == 256 and sum(r.p for r in rows) == pytest.approx(1) and min(r.p for r in rows) > 0
+
+
+def test_sums_do_not_depend_on_slabs(monkeypatch):
+    r = random.Random(3)
+    batch = pa.record_batch({"id": list(range(9)), "text": [prose(r, 9), None, "", "x", prose(r, 30), "", "ab", prose(r, 3), ""]})
+    packed, asked = (pa.Table.from_batches(f(iter([batch]))) for f in (px._pack, px._ask))
+    answers = asked.append_column("log_p", pa.array([-(g % 97) / 9 for g in asked["ngram"].to_pylist()], pa.float32()))
+    whole = px._sum_up(packed, answers)["perplexity"].to_pylist()
+    for size in (1, 2, 3, 7, 50):
+        monkeypatch.setattr(px, "SLAB_BYTES", size)
+        assert px._sum_up(packed, answers)["perplexity"].to_pylist() == pytest.approx(whole)
 
 
 def test_junk_goes_and_prose_stays(spark):
