@@ -31,7 +31,7 @@ from corbel.session import fresh_path
 from corbel.sources.tables import read_table
 
 ORDER = 5
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 5 << 23
 #: Share of a language's trusted documents within the threshold, and the room beyond it.
 QUANTILE, MARGIN = 0.99, 1.2
 
@@ -47,10 +47,12 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordB
     place = TaskContext.get().partitionId() << 32 if TaskContext.get() else 0
     for batch in batches:
         texts = [t or b"" for t in batch.column(batch.num_columns - 1).cast(pa.binary()).to_pylist()]
+        total = sum(map(len, texts))
+        share = total / max(1, -(-total // BLOCK_BYTES))  # blocks of a batch are about equal
         start = size = 0
         for end, text in enumerate(texts, 1):
             size += len(text)
-            if end == len(texts) or size + len(texts[end]) > BLOCK_BYTES:
+            if end == len(texts) or size >= share:
                 own = texts[start:end]
                 joined = GAP + b"".join(t + GAP for t in own)
                 number = xxhash.xxh64_intdigest(joined, seed=place) - (1 << 63)
