@@ -55,6 +55,18 @@ def test_hotel_analyses(guests, hotel_rows, bookings):
     assert [r.reservation_id for r in hotels.booking_details(bookings, guests, hotel_rows, 2).collect()] == [100, 101]
 
 
+def test_peak_nights(spark):
+    day = lambda n: dt.date(2021, 1, n)
+    stays = [(1, 7, 1, 4), (1, 7, 1, 4), (2, 7, 3, 5), (3, 7, 4, 6), (4, 7, 6, 6), (5, 8, 9, 2), (6, None, 1, 2), (7, 9, 30, 31)]
+    made = spark.createDataFrame([(i, h, day(a), day(b)) for i, h, a, b in stays], "reservation_id int, hotel_id long, date_debut date, date_fin date")
+    assert rows(hotels.peak_nights(made)) == Counter([(7, 7, 2, day(3)), (9, 1, 1, day(30))])
+
+
+def test_bookings_per_month(bookings):
+    assert rows(hotels.bookings_per_month(bookings)) == Counter([(dt.date(2021, 5, 1), 5, Decimal("16.50"))])
+    assert hotels.bookings_per_month(bookings, "2021-05-02").count() == 0
+
+
 def test_layout_follows_its_input_and_keeps_empty_cities(spark, guests, hotel_rows, bookings, tmp_path):
     people = guests.select("client_id", "nom", F.lit("").alias("email"), F.lit("").alias("telephone"))
     for name, df in (("guests", people), ("hotels", hotel_rows), ("reservations", bookings)):
