@@ -47,11 +47,11 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordB
     place = TaskContext.get().partitionId() << 32 if TaskContext.get() else 0
     for batch in batches:
         texts = [t or b"" for t in batch.column(batch.num_columns - 1).cast(pa.binary()).to_pylist()]
-        total = sum(map(len, texts))
+        total = sum(len(t) + len(GAP) for t in texts)
         share = total / max(1, -(-total // BLOCK_BYTES))  # blocks of a batch are about equal
         start = size = 0
         for end, text in enumerate(texts, 1):
-            size += len(text)
+            size += len(text) + len(GAP)
             if end == len(texts) or size >= share:
                 own = texts[start:end]
                 joined = GAP + b"".join(t + GAP for t in own)
