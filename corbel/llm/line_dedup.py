@@ -26,7 +26,7 @@ from corbel.llm.text_hashing import NON_SPACE, deletion_hashes, hash_words, mix,
 from corbel.session import fresh_path
 from corbel.sources.tables import read_table
 
-#: Lines of fewer words stay in every document, such as headings and list marks.
+#: Lines of fewer words only go if an earlier one is equal: a single edit makes another line of them.
 LEAST_WORDS = 5
 #: Bits of the filter of lines that share a half, sent to all tasks whatever their number.
 FILTER_BITS = 22
@@ -34,15 +34,15 @@ FILTER_BITS = 22
 _WHOLE = -1
 
 
-def _lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, pa.Array]:
-    """Of all lines with enough words: text, line number, words one after another, their counts, and the lines."""
+def _lines(texts: pa.Array, least: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """Of all lines of at least ``least`` words: text, line number, words one after another, their counts, and the lines."""
     parts = pc.split_pattern(pc.fill_null(texts, ""), "\n")
     lines = parts.flatten()
     sizes = np.diff(np.asarray(parts.offsets))
     owner = np.repeat(np.arange(len(sizes)), sizes)
     number = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     words, counts = hash_words(lines, NON_SPACE)
-    long = counts >= LEAST_WORDS
+    long = counts >= least
     return owner[long], number[long], words[np.repeat(long, counts)], counts[long], lines.filter(pa.array(long))
 
 
@@ -69,14 +69,15 @@ def _half_keys(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         owner, number, words, counts, _ = _lines(batch.column(2))
-        halves = _half_keys(words, counts)
+        long = counts >= LEAST_WORDS
+        halves = _half_keys(words[np.repeat(long, counts)], counts[long])
         yield pa.record_batch(
             {
                 "doc_id": batch.column(0).take(pa.array(owner)),
                 "text_key": batch.column(1).take(pa.array(owner)),
                 "line": number.astype(np.int64),
                 "key": _line_keys(words, counts),
-                "halves": pa.ListArray.from_arrays(pa.array(np.arange(0, 4 * len(owner) + 1, 4, dtype=np.int32)), pa.array(halves.ravel())),
+                "halves": pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(4 * long)].astype(np.int32)), pa.array(halves.ravel())),
             }
         )
 
@@ -102,7 +103,7 @@ def _variants(shared: np.ndarray):
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, _, words, counts, _ = _lines(batch.column(0))
+            _, _, words, counts, _ = _lines(batch.column(0), LEAST_WORDS)
             keys = _line_keys(words, counts)
             chosen = np.zeros(len(keys), dtype=bool)
             chosen[np.unique(keys, return_index=True)[1]] = True
@@ -123,7 +124,7 @@ def _variants(shared: np.ndarray):
 def _texts_of(wanted: np.ndarray):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, _, words, counts, lines = _lines(batch.column(0))
+            _, _, words, counts, lines = _lines(batch.column(0), LEAST_WORDS)
             keys = _line_keys(words, counts)
             first = np.unique(keys, return_index=True)[1]
             first = first[wanted[_slots(keys[first])]]
@@ -224,8 +225,8 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     """``documents`` with repeated and nearly repeated lines taken out of ``text``, and their number in ``n_dropped``.
 
     Of lines that are equal, but for white space and the case of A-Z, the earliest stays. A
-    line also goes if an earlier one is a single word's edit away. Lines of fewer than
-    ``LEAST_WORDS`` words always stay, and so do NULL and empty texts. Other columns are kept; one
+    line also goes if an earlier one is a single word's edit away and both have ``LEAST_WORDS`` words
+    or more. Blank lines always stay, and so do NULL and empty texts. Other columns are kept; one
     already named ``n_dropped`` is replaced.
     """
     own = [c for c in documents.columns if c != "n_dropped"]

@@ -45,9 +45,10 @@ def test_dropped_lines_match_brute_force(spark):
     for doc, text, *_ in order:
         for line in text.split("\n"):
             words = tuple(line.lower().split())
-            if len(words) < 5 or not any(distance(words, old) <= 1 for old in seen):
+            near = len(words) >= 5 and any(len(old) >= 5 and distance(words, old) <= 1 for old in seen)
+            if not near and words not in seen:
                 want.setdefault(doc, []).append(line)
-            seen += [words] if len(words) >= 5 else []
+            seen.append(words)
     out = ld.drop_repeated_lines(spark.createDataFrame(rows, SCHEMA).repartition(4)).collect()
     assert {r.doc_id: r.text for r in out} == {doc: "\n".join(want.get(doc, [])) for doc, *_ in rows}
     assert sum(r.n_dropped for r in out) == sum(len(t.split("\n")) for _, t, *_ in rows) - sum(map(len, want.values()))
@@ -58,6 +59,12 @@ def test_odd_rows(spark):
     rows = [(2, line, "", ""), (1, f"{line}\nshort\n", "", ""), (1, f"{line}\nshort\n", "", ""), (3, None, "", ""), (4, "", "", ""), (None, line, "", ""), (5, "short\nshort", "", "")]
     df = spark.createDataFrame(rows, SCHEMA)
     out = sorted(((r.doc_id, r.text, r.n_dropped) for r in ld.drop_repeated_lines(df).collect()), key=repr)
-    assert out == sorted([(2, "", 1), (1, f"{line}\nshort\n", 0), (1, f"{line}\nshort\n", 0), (3, None, 0), (4, "", 0), (None, "", 1), (5, "short\nshort", 0)], key=repr)
-    assert sorted(r.doc_id for r in ld.with_fresh_lines(spark, df, "").collect()) == [1, 1, 3, 4, 5]
+    assert out == sorted([(2, "", 1), (1, f"{line}\nshort\n", 0), (1, f"{line}\nshort\n", 0), (3, None, 0), (4, "", 0), (None, "", 1), (5, "", 2)], key=repr)
+    assert sorted(r.doc_id for r in ld.with_fresh_lines(spark, df, "").collect()) == [1, 1, 3, 4]
     assert ld.drop_repeated_lines(df.limit(0)).count() == 0
+
+
+def test_short_lines_and_lines_without_spaces_go_if_repeated(spark):
+    rows = [(1, "All rights reserved.\n\n版权所有未经许可不得转载本站内容", "", ""), (2, "all rights  reserved.\n\n版权所有未经许可不得转载本站内容\nAll rights reversed.", "", "")]
+    out = {r.doc_id: (r.text, r.n_dropped) for r in ld.drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert out == {1: (rows[0][1], 0), 2: ("\nAll rights reversed.", 2)}
