@@ -39,12 +39,15 @@ BLOCKS = SPACED | frozenset(
     "html body div article section nav header footer aside main address li dt dd form figcaption details summary "
     "tr caption thead tbody tfoot option legend center".split()
 )
+#: What can stand in a page's head; anything else ends it.
+HEAD_CONTENT = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 CELLS = frozenset(["td", "th"])
 ROW_GROUPS = frozenset("thead tbody tfoot caption".split())
 #: Elements that a new element ends, and those beyond which it does not look for them.
 _PARAGRAPH_ENDERS = (BLOCKS - CELLS - ROW_GROUPS - {"tr", "option"}) | {"table"}
 IMPLIED_ENDS: dict[str, tuple[frozenset, frozenset]] = {
     **{name: (frozenset(["p"]), frozenset(["table", "td", "th", "button"])) for name in _PARAGRAPH_ENDERS},
+    "body": (frozenset(["p", "head"]), frozenset(["table", "td", "th", "button", "template"])),
     "li": (frozenset(["li"]), frozenset(["ul", "ol"])),
     **{name: (frozenset(["dt", "dd"]), frozenset(["dl"])) for name in ("dt", "dd")},
     **{name: (CELLS, frozenset(["table"])) for name in CELLS},
@@ -74,7 +77,10 @@ def parse(html: str) -> Element:
         match = MARKUP.search(html, at)
         text = html[at : match.start()] if match else html[at:]
         if text:
-            path[-1].children.append(unescape(text))
+            text = unescape(text)
+            if path[-1].name == "head" and SPACES.sub("", text):
+                path.pop()
+            path[-1].children.append(text)
         if not match:
             break
         at = match.end()
@@ -86,6 +92,8 @@ def parse(html: str) -> Element:
             if places and not (name not in ("table", "body", "html") and any(e.name == "table" for e in path[places[0] + 1 :])):
                 del path[places[0] :]
             continue
+        if path[-1].name == "head" and name not in HEAD_CONTENT:
+            path.pop()
         ended, limits = IMPLIED_ENDS.get(name, ((), ()))
         if ended:
             for i in range(len(path) - 1, 0, -1):

@@ -14,6 +14,10 @@ CASES = {
     "<ul><li>x<li>y<ol><li>1st<li>2nd</ol></ul>z": "- x\n- y\n  1. 1st\n  2. 2nd\n\nz",
     "<table><tr><th>Name<th>n<tr><td>long name<td>1</table>end": "Name       n\nlong name  1\n\nend",
     "<head><title>t</title></head><body>v<script>a<b</script><i hidden>h</i><i style='display: none'>n</i>w": "vw",
+    "<html><head>\n<title>t</title>\n<body><p>v": "v",
+    "<head><meta charset='utf-8'><noscript><img alt='n'></noscript><style>s</style><div>v</div>w": "v\nw",
+    "<head><link rel='icon'> v <title>t</title><b>w</b></head>": "v w",
+    "<head><noscript><link><body>v": "v",
     "a<!-- <p>no</p> -->b &amp; c &lt;p&gt;": "ab & c <p>",
     "<pre>  x\n   y</pre>": "  x\n   y",
     "<h1>T</h1><img alt='sea'> 3 < 4 <": "T\n\nsea 3 < 4 <",
