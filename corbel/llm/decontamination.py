@@ -7,8 +7,11 @@ the shared folder and then searched, so a lost executor costs one segment at mos
 A passage of consecutive benchmark words is looked up from its rarest term in the segment:
 that term's positions, less its offset in the passage, are the places where the passage
 could begin. The lists of the other terms, offset in the same way, are intersected with
-these places from rare to frequent. What is left are exact matches; a proximity match lets
-a share of the words be missing or stand a few places off.
+these places from rare to frequent. What is left are exact matches.
+
+A proximity match lets a share of the words be missing or stand a few places off. It is looked
+up from one rare term more than may be missing, as one of these must be there, and from every
+place where the passage could then begin. So matches do not depend on a segment's other documents.
 
 Benchmark items are read in blocks of bounded size, so any number of them can be searched.
 """
@@ -33,6 +36,8 @@ BLOCK_BYTES = 16 << 20
 FILTER_BITS = 22
 #: Documents in a segment.
 SEGMENT_DOCUMENTS = 4096
+#: Places examined at once for proximity matches; this bounds the memory they take.
+PLACES = 1 << 20
 
 INDEX_SCHEMA = (
     "segment string, doc_ids array<long>, text_keys array<long>, lengths array<long>, "
@@ -104,7 +109,7 @@ def windows_of(texts: list[str | None], size: int) -> tuple[np.ndarray, np.ndarr
 
 
 def search_segment(segment: dict, windows: tuple, slop: int, near_share: float) -> tuple[np.ndarray, ...]:
-    """Exact matches (start, window) and proximity matches (start, window) within one segment."""
+    """Exact matches (start, window) and proximity matches (place of one of the words, window) within one segment."""
     terms, width, _ = windows
     vocabulary, counts, positions = segment["terms"], segment["counts"], segment["positions"]
     none = np.zeros(0, np.int64)
@@ -117,8 +122,8 @@ def search_segment(segment: dict, windows: tuple, slop: int, near_share: float)
     frequency = np.where(present, counts[place], 0)
     rarity = np.argsort(np.where(used, np.where(present, frequency, -1), np.iinfo(np.int64).max), axis=1, kind="stable")
     edges = np.r_[0, np.cumsum(counts)]
-    term_at = np.full(int(positions.max()) + 2 * size + 2 * slop + 2, -1, dtype=np.int64)
-    shift = size + slop
+    shift = size + 2 * slop
+    term_at = np.full(int(positions.max()) + 2 * shift + 2, -1, dtype=np.int64)
     term_at[positions + shift] = np.repeat(np.arange(len(vocabulary)), counts)
 
     def candidates(window: np.ndarray, offset: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -137,18 +142,29 @@ def search_segment(segment: dict, windows: tuple, slop: int, near_share: float)
         start, window = start[kept], window[kept]
 
     enough = np.ceil(near_share * width).astype(np.int64)
-    partly = np.flatnonzero(present.sum(axis=1) >= enough)
-    first = (present[partly][np.arange(len(partly))[:, None], rarity[partly]]).argmax(axis=1)  # rarest term that occurs
-    near, near_window = candidates(partly, rarity[partly, first])
-    found = np.zeros(len(near), dtype=np.int64)
-    for offset in range(size):
-        hit = np.zeros(len(near), dtype=bool)
-        for off in range(-slop, slop + 1):
-            at = np.clip(near + offset + off + shift, 0, len(term_at) - 1)
-            hit |= term_at[at] == place[near_window, offset]
-        found += hit & present[near_window, offset]
-    close = found >= enough[near_window]
-    return start, window, near[close], near_window[close]
+    partly = present.sum(axis=1) >= enough
+    rare = np.arange(size) <= (width - enough)[:, None]
+    source, rank = np.nonzero(rare & partly[:, None] & np.take_along_axis(present, rarity, axis=1))
+    source_offset = rarity[source, rank]
+    many = counts[place[source, source_offset]]
+    near, near_window = [none], [none]
+    for part in np.split(np.arange(len(source)), np.flatnonzero(np.diff(np.cumsum(many) // PLACES)) + 1):
+        at, of = candidates(source[part], source_offset[part])
+        word = at + np.repeat(source_offset[part], many[part])
+        once = np.unique(at * len(terms) + of, return_index=True)[1]
+        at, of, word = at[once], of[once], word[once]
+        found = np.zeros((2 * slop + 1, len(at)), dtype=np.int64)  # for each start within slop of ``at``
+        for step in range(size):
+            offset = rarity[of, step]
+            term = np.where(present[of, offset], place[of, offset], -2)
+            hits = np.stack([term_at[at + offset + off + shift] == term for off in range(-2 * slop, 2 * slop + 1)])
+            for i in range(2 * slop + 1):
+                found[i] += hits[i : i + 2 * slop + 1].any(axis=0)
+            kept = found.max(axis=0) + np.maximum(width[of] - step - 1, 0) >= enough[of]
+            at, of, word, found = at[kept], of[kept], word[kept], found[:, kept]
+        near.append(word)
+        near_window.append(of)
+    return start, window, np.concatenate(near), np.concatenate(near_window)
 
 
 def _search(windows: tuple, item_ids: list[str], gap: int, slop: int, near_share: float):
@@ -166,7 +182,7 @@ def _search(windows: tuple, item_ids: list[str], gap: int, slop: int, near_share
                 }
                 begin, window, near, near_window = search_segment(segment, windows, slop, near_share)
                 document = np.searchsorted(starts, begin, side="right") - 1
-                near_document = np.maximum(np.searchsorted(starts, near + width[near_window] // 2, side="right") - 1, 0)
+                near_document = np.searchsorted(starts, near, side="right") - 1
                 order = np.lexsort((begin, document))
                 groups: dict[int, tuple[list, set, set]] = {}
                 for d, b, w in zip(document[order].tolist(), begin[order].tolist(), window[order].tolist()):

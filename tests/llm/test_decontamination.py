@@ -67,19 +67,47 @@ def test_matches_equal_a_plain_search(spark, monkeypatch, block_bytes, segment):
     assert result(found) == expected(documents, benchmark)
 
 
-def test_near_matches_allow_missing_and_moved_words(spark):
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_near_matches_allow_missing_and_moved_words(spark, partitions):
     item = "alpha beta gamma delta epsilon zeta eta theta iota kappa"
     documents = [
         (1, "alpha beta gamma new delta epsilon zeta eta theta iota kappa", ""),
         (2, "alpha beta gamma delta other zeta eta theta iota kappa", ""),
         (3, "alpha beta gamma delta", ""),
     ]
-    found = dc.find_passages(spark.createDataFrame(documents, DOCS), spark.createDataFrame([(7, item, "")], ITEMS))
+    found = dc.find_passages(
+        spark.createDataFrame(documents, DOCS).repartition(partitions), spark.createDataFrame([(7, item, "")], ITEMS)
+    )
     assert {r.doc_id: (r["items"], r.near_items) for r in found.collect()} == {
         1: ([], ["7"]), 2: ([], ["7"]), 3: ([], []),
     }
 
 
+def near_items(text, benchmark):
+    doc, found = words(text), set()
+    for item_id, passage, *_ in benchmark:
+        item = words(passage)
+        size = min(10, len(item))
+        for w in range(len(item) - size + 1 if item else 0):
+            for at in range(-12, len(doc) + 2):
+                near = [item[w + i] in doc[max(at + i - 2, 0) : max(at + i + 3, 0)] for i in range(size)]
+                if sum(near) >= 0.8 * size:
+                    found.add(str(item_id))
+    return sorted(found)
+
+
+@pytest.mark.parametrize("segment, places", [(4096, 1 << 20), (7, 50)])
+def test_near_matches_equal_a_plain_search(spark, monkeypatch, segment, places):
+    monkeypatch.setattr(dc, "SEGMENT_DOCUMENTS", segment)
+    monkeypatch.setattr(dc, "PLACES", places)
+    documents, benchmark = made_up(3)
+    found = dc.find_passages(
+        spark.createDataFrame(documents, DOCS).coalesce(1), spark.createDataFrame(benchmark, ITEMS)
+    )
+    want = [(doc_id, near_items(text, benchmark)) for doc_id, text, *_ in documents]
+    assert sorted(((r.doc_id, r.near_items) for r in found.collect()), key=repr) == sorted(want, key=repr)
+
+
 def test_empty_tables(spark):
     documents, benchmark = made_up()
     none, some = spark.createDataFrame([], DOCS), spark.createDataFrame(documents, DOCS)
