@@ -1,7 +1,8 @@
 """Repeated and nearly repeated lines removed from documents, the earliest kept.
 
 Two lines are near copies if one edit of a whole word (put in, left out or replaced) turns one
-into the other. They are found by a deletion-neighbourhood join: every line emits, as hashed
+into the other, or if it takes no more edits than one for every ``WORDS_PER_EDIT`` words of the
+shorter line. Those one edit apart are found by a deletion-neighbourhood join: every line emits, as hashed
 keys, its own words and its words with each one left out in turn. Lines with an equal key
 are at most one edit apart if one of them is the key itself, or if both left out the word at
 the same place. Each group of equal keys is only asked for its earliest line, so a line found
@@ -9,6 +10,12 @@ in many forms costs no pairs, and the edit distance to that line is then verifie
 
 Most lines have no near copy. One edit leaves the first or the second half of a line as it
 was, so only lines that share a half with another one emit their variants.
+
+Long lines that are left are compared by their runs of three words. An edit changes three runs at
+most, so if all runs are put in one order, near copies have one in common among the first
+``3 * edits + 1`` of each. The order begins with rare runs, which keeps a passage that many lines
+quote from bringing these together. Lines with a run in common are compared with the earliest of
+them, in rounds, until so few are left that all their pairs can be.
 """
 
 from __future__ import annotations
@@ -22,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from corbel.llm.text_hashing import NON_SPACE, deletion_hashes, hash_words, mix, stretch_hashes
+from corbel.llm.text_hashing import NON_SPACE, deletion_hashes, hash_words, mix, ngram_hashes, stretch_hashes
 from corbel.session import fresh_path
 from corbel.sources.tables import read_table
 
@@ -31,6 +38,15 @@ LEAST_WORDS = 5
 #: Bits of the filter of lines that share a half, sent to all tasks whatever their number.
 FILTER_BITS = 22
 
+#: Longer lines may differ by one more edit for every so many words.
+WORDS_PER_EDIT = 10
+#: Words in a run by which long lines are compared.
+RUN = 3
+#: One document in so many is read to tell common runs from rare ones.
+SAMPLE = 64
+#: Lines that share runs are compared pair by pair once there are at most so many pairs per line and run.
+PAIRS_PER_ROW = 4
+
 _WHOLE = -1
 
 
@@ -142,6 +158,65 @@ def one_edit_apart(a: str, b: str) -> bool:
     return a[same + (len(a) == len(b)) :] == b[same + 1 :]
 
 
+def near_copies(a: str, b: str) -> bool:
+    """Whether the lines are at most one word's edit apart for every ``WORDS_PER_EDIT`` words of the shorter (A-Z as a-z)."""
+    a, b = a.encode().lower().split(), b.encode().lower().split()
+    most, goal = min(len(a), len(b)) // WORDS_PER_EDIT, len(b) - len(a)
+    reach: dict[int, int] = {}  # for each lead of b over a: words of a matched at most
+    for edits in range(most + 1 if abs(goal) <= most else 0):
+        further = {}
+        for lead in range(-edits, edits + 1):
+            i = max(reach.get(lead, -1) + 1, reach.get(lead - 1, -1), reach.get(lead + 1, -1) + 1)
+            i = min(i, len(a), len(b) - lead)
+            while i < len(a) and i + lead < len(b) and a[i] == b[i + lead]:
+                i += 1
+            further[lead] = i
+        if further.get(goal) == len(a):
+            return True
+        reach = further
+    return False
+
+
+def _common_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, _, words, counts, _ = _lines(batch.column(0), 2 * WORDS_PER_EDIT)
+        slots, times = np.unique(_slots(ngram_hashes(words, counts, RUN)[0]), return_counts=True)
+        yield pa.record_batch({"slot": slots, "times": times.astype(np.int64)})
+
+
+def _first_runs(ranks: np.ndarray, shared: np.ndarray | None = None):
+    """The runs of each long line by which near copies are found, or those of them in the filter ``shared``."""
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, _, words, counts, _ = _lines(batch.column(0), 2 * WORDS_PER_EDIT)
+            keys = _line_keys(words, counts)
+            chosen = np.zeros(len(keys), dtype=bool)
+            chosen[np.unique(keys, return_index=True)[1]] = True
+            words, counts, keys = words[np.repeat(chosen, counts)], counts[chosen], keys[chosen]
+            runs, number = ngram_hashes(words, counts, RUN)
+            line = np.repeat(np.arange(len(keys)), number)
+            rank = ranks[_slots(runs)]
+            order = np.lexsort((runs, rank, line))
+            runs, line = runs[order], line[order]
+            fresh = np.ones(len(runs), dtype=bool)
+            fresh[1:] = (runs[1:] != runs[:-1]) | (line[1:] != line[:-1])
+            runs, line = runs[fresh], line[fresh]
+            place = np.arange(len(runs)) - np.searchsorted(line, line)
+            kept = place <= RUN * (counts[line] // WORDS_PER_EDIT)
+            if shared is not None:
+                kept &= shared[_slots(runs)]
+            yield pa.record_batch({"run": runs[kept].view(np.int64), "key": keys[line[kept]]})
+
+    return emit
+
+
+def _verified_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        kept = [near_copies(a, b) for a, b in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
+        yield pa.record_batch({"key": batch.column(0).filter(pa.array(kept, pa.bool_()))})
+
+
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kept = [one_edit_apart(a, b) for a, b in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
@@ -166,6 +241,62 @@ def _stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _long_near_copies(documents: DataFrame, firsts: DataFrame, gone: DataFrame) -> DataFrame:
+    """``key`` of long lines with an earlier near copy, sought among all lines but those in ``gone``.
+
+    Of the lines that are left no two are near copies.
+    """
+    texts = documents.select("text")
+    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(SAMPLE)) == 0).mapInArrow(_common_runs, "slot long, times long")
+    common = sample.groupBy("slot").agg(F.sum("times").alias("times")).where("times > 1").toArrow()
+    ranks = np.zeros(1 << FILTER_BITS, dtype=np.uint8)
+    ranks[common.column("slot").to_numpy()] = np.minimum(common.column("times").to_numpy(), 255)
+
+    runs = texts.mapInArrow(_first_runs(ranks), "run long, key long").join(gone, "key", "left_anti")
+    shared = runs.groupBy("run").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
+    likely = _stored(
+        texts.mapInArrow(_first_runs(ranks, _filter_of(shared.select(F.col("run").alias("key")))), "run long, key long")
+        .join(gone, "key", "left_anti")
+        .distinct(),
+        "line-runs",
+    )
+    left = _stored(
+        likely.join(likely.groupBy("run").count().where("count > 1").select("run"), "run", "left_semi")
+        .join(firsts, "key")
+        .select("run", "key", F.struct("first", "key").alias("line")),
+        "line-runs",
+    )
+    wanted = _filter_of(left.select("key"))
+    lines = _stored(
+        texts.mapInArrow(_texts_of(wanted), "key long, words string").groupBy("key").agg(F.min("words").alias("words")), "line-texts"
+    )
+    found = None
+    while True:
+        groups = left.groupBy("run").agg(F.min("line").alias("partner"), F.count("*").alias("size")).where("size > 1")
+        rows, pairs = groups.agg(F.sum("size"), F.sum(F.expr("size * (size - 1) / 2"))).first()
+        if not rows:
+            break
+        last = pairs <= PAIRS_PER_ROW * rows
+        partners = left.select("run", F.col("line").alias("partner")) if last else groups.select("run", "partner")
+        near = _stored(
+            left.join(partners, "run")
+            .where("partner < line")
+            .select("key", F.col("partner.key").alias("partner"))
+            .distinct()
+            .join(lines, "key")
+            .join(lines.toDF("partner", "partner_words"), "partner")
+            .select("key", "words", "partner_words")
+            .mapInArrow(_verified_copies, "key long")
+            .distinct(),
+            "line-copies",
+        )
+        found = near if found is None else found.unionByName(near)
+        if last:
+            break
+        left = _stored(left.join(partners, "run").where("partner < line").drop("partner").join(near, "key", "left_anti"), "line-runs")
+    return gone.limit(0) if found is None else found
+
+
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """``doc_id, text_key, lines``: the numbers of the lines to drop, for rows that have any.
 
@@ -209,8 +340,9 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         .join(texts.toDF("partner", "partner_words"), "partner")
         .select("key", "words", "partner_words")
         .mapInArrow(_verified, "key long")
-        .withColumn("near", F.lit(True))
     )
+    near = _stored(near, "line-near")
+    near = near.unionByName(_long_near_copies(documents, firsts, near)).withColumn("near", F.lit(True))
     verdicts = _stored(firsts.join(near, "key", "left"), "line-verdicts")
     return (
         lines.drop("halves")
@@ -226,7 +358,7 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
 
     Of lines that are equal, but for white space and the case of A-Z, the earliest stays. A
     line also goes if an earlier one is a single word's edit away and both have ``LEAST_WORDS`` words
-    or more. Blank lines always stay, and so do NULL and empty texts. Other columns are kept; one
+    or more, or if an earlier one differs by no more than a word in ``WORDS_PER_EDIT``. Blank lines always stay, and so do NULL and empty texts. Other columns are kept; one
     already named ``n_dropped`` is replaced.
     """
     own = [c for c in documents.columns if c != "n_dropped"]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -68,3 +69,35 @@ def test_short_lines_and_lines_without_spaces_go_if_repeated(spark):
     rows = [(1, "All rights reserved.\n\n版权所有未经许可不得转载本站内容", "", ""), (2, "all rights  reserved.\n\n版权所有未经许可不得转载本站内容\nAll rights reversed.", "", "")]
     out = {r.doc_id: (r.text, r.n_dropped) for r in ld.drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert out == {1: (rows[0][1], 0), 2: ("\nAll rights reversed.", 2)}
+
+
+@given(st.lists(st.sampled_from("ab"), min_size=15, max_size=40), st.lists(st.tuples(st.integers(0, 39), st.sampled_from(["", "a", "b", "a b"])), max_size=5))
+def test_near_copies(a, edits):
+    b = list(a)
+    for at, new in edits:
+        b[at : at + 1] = new.split()
+    assert ld.near_copies(" ".join(a), " ".join(b)) == (distance(a, b) <= min(len(a), len(b)) // 10)
+
+
+@pytest.mark.parametrize("pairs_per_row, sample", [(4, 64), (0, 1)])
+def test_long_lines_may_differ_by_more_words(spark, monkeypatch, pairs_per_row, sample):
+    monkeypatch.setattr(ld, "PAIRS_PER_ROW", pairs_per_row)
+    monkeypatch.setattr(ld, "SAMPLE", sample)
+    r = random.Random(5)
+    word = lambda: "".join(r.choices("abcdefgh", k=3))
+    quoted = [word() for _ in range(15)]
+    base = [[word() for _ in range(r.randint(10, 90))] + quoted for _ in range(12)]
+    rows = []
+    for i in range(60):
+        line = list(r.choice(base))
+        for _ in range(r.randint(0, len(line) // 9)):
+            at = r.randrange(len(line))
+            line[at : at + r.randint(0, 1)] = [word()] * r.randint(0, 1)
+        rows.append((i, " ".join(line), "", ""))
+    out = {x.doc_id: x.n_dropped for x in ld.drop_repeated_lines(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()}
+    lines = [text.split() for _, text, *_ in rows]
+    near = lambda i, j: distance(lines[i], lines[j]) <= max(1, min(len(lines[i]), len(lines[j])) // 10)
+    kept = [i for i in out if not out[i]]
+    assert not any(near(i, j) for i in kept for j in kept if i < j)
+    assert all(any(near(i, j) for j in range(i)) for i in out if out[i])
+    assert any(distance(lines[i], lines[j]) > 1 for i in out if out[i] for j in range(i) if near(i, j))
