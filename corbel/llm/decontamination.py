@@ -167,7 +167,7 @@ def search_segment(segment: dict, windows: tuple, slop: int, near_share: float)
     return start, window, np.concatenate(near), np.concatenate(near_window)
 
 
-def _search(windows: tuple, item_ids: list[str], gap: int, slop: int, near_share: float):
+def _search(windows: tuple, item_ids: list[str | None], gap: int, slop: int, near_share: float):
     width, item = windows[1], windows[2]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,8 +202,8 @@ def _search(windows: tuple, item_ids: list[str], gap: int, slop: int, near_share
                         "segment": [row["segment"]] * len(hits),
                         "ordinal": hits,
                         "spans": [[{"start": a, "end": b} for a, b in groups[d][0]] for d in hits],
-                        "items": [sorted(groups[d][1]) for d in hits],
-                        "near_items": [sorted(groups[d][2]) for d in hits],
+                        "items": [sorted(groups[d][1] - {None}) for d in hits],
+                        "near_items": [sorted(groups[d][2] - {None}) for d in hits],
                     },
                     schema=_MATCHES,
                 )
@@ -217,8 +217,7 @@ def _blocks(benchmark: DataFrame) -> Iterator[list]:
     volume = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
     parts = int(volume // BLOCK_BYTES) + 1
     for part in range(parts):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
-        yield [r for r in rows if r.item_id is not None]
+        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
 
 
 def find_passages(
@@ -232,8 +231,8 @@ def find_passages(
     window has ``near_share`` of its words within ``slop`` places of where they belong, exact
     matches included). Words are runs of ASCII letters and digits and of all other characters
     beyond ASCII, with A-Z as a-z. An item of fewer words is one window; an item or document
-    without words or text matches nothing, and so does an item without an id. Repeated rows
-    are judged each on its own; items that share an id count once.
+    without words or text matches nothing. An item without an id has its matches in ``spans``
+    only. Repeated rows are judged each on its own; items that share an id count once.
     """
     spark = documents.sparkSession
     gap = window + 2 * slop + 1

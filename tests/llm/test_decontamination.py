@@ -108,6 +108,13 @@ def test_near_matches_equal_a_plain_search(spark, monkeypatch, segment, places):
     assert sorted(((r.doc_id, r.near_items) for r in found.collect()), key=repr) == sorted(want, key=repr)
 
 
+def test_passages_of_items_without_an_id_are_found(spark):
+    text = "alpha beta gamma delta"
+    found = dc.find_passages(spark.createDataFrame([(1, f"so {text}", "")], DOCS), spark.createDataFrame([(None, text, "")], ITEMS))
+    assert result(found) == [(1, 5, 4, [])]
+    assert found.first().near_items == []
+
+
 def test_empty_tables(spark):
     documents, benchmark = made_up()
     none, some = spark.createDataFrame([], DOCS), spark.createDataFrame(documents, DOCS)
