@@ -7,10 +7,42 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corbel.plans import delay_model, films, flights, hotels, landing, records, text, warehouse, widecolumn, workforce
-from corbel.streaming import topics
+from corbel.plans import (
+    arrival_forecast,
+    booking_loads,
+    delay_model,
+    film_search,
+    films,
+    flights,
+    hotels,
+    journeys,
+    landing,
+    records,
+    text,
+    warehouse,
+    widecolumn,
+    workforce,
+)
+from corbel.streaming import sessions, topics
 
-MODULES = (hotels, warehouse, landing, workforce, films, flights, delay_model, text, records, topics, widecolumn)
+MODULES = (
+    hotels,
+    warehouse,
+    landing,
+    booking_loads,
+    workforce,
+    films,
+    film_search,
+    flights,
+    journeys,
+    delay_model,
+    arrival_forecast,
+    text,
+    records,
+    topics,
+    sessions,
+    widecolumn,
+)
 
 Runner = Callable[[SparkSession, str], DataFrame]
 

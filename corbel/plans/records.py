@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corbel import schemas
@@ -102,6 +102,50 @@ def publish_table(df: DataFrame, key: str, value: str, topic: Topic) -> None:
     publish_records(as_records(df, key, value), topic)
 
 
+def revenue_per_city_and_year(hotels: DataFrame, reservations: DataFrame) -> DataFrame:
+    """Exact revenue per ``ville`` and check-in ``year``; NULL if no booking of that year has a price.
+
+    Bookings are added up per hotel and year before they meet the hotels. Repeated rows of either table count.
+    """
+    yearly = (
+        reservations.select("hotel_id", F.year("date_debut").alias("year"), "prix_total")
+        .where(F.col("hotel_id").isNotNull() & F.col("year").isNotNull())
+        .groupBy("hotel_id", "year")
+        .agg(F.sum("prix_total").alias("revenue"))
+    )
+    cities = hotels.where(F.col("ville").isNotNull()).select("hotel_id", "ville")
+    return cities.join(yearly, "hotel_id").groupBy("ville", "year").agg(F.sum("revenue").cast("decimal(20,2)").alias("revenue"))
+
+
+def city_revenue_feed(hotels: DataFrame, reservations: DataFrame, topic: Topic) -> None:
+    """Publish each city's revenue to ``topic``, one publish a year from the earliest on: key city, value revenue.
+
+    A city's records share a partition and later years have higher offsets, so a reader gets each city's history
+    in order. A failed write fails the job before the next year is published.
+    """
+    spark = hotels.sparkSession
+    path = fresh_path(spark, "city-revenue")
+    revenue_per_city_and_year(hotels, reservations).write.parquet(path)
+    revenue = spark.read.parquet(path)
+    for (year,) in revenue.select("year").distinct().orderBy("year").collect():
+        publish_records(as_records(revenue.where(F.col("year") == year), "ville", "revenue"), topic)
+
+
+def key_histories(records: DataFrame) -> DataFrame:
+    """Every record with its ``position`` among those of its key in offset order, from 1: ``key, position, value``."""
+    order = Window.partitionBy("topic", "key").orderBy("offset")
+    return records.select("key", F.row_number().over(order).cast("long").alias("position"), "value")
+
+
+CITY_REVENUE_FEED_SQL = """
+WITH yearly AS (
+  SELECT h.ville AS key, year(r.date_debut) AS year, CAST(CAST(sum(r.prix_total) AS DECIMAL(20,2)) AS VARCHAR) AS value
+  FROM hotels h JOIN reservations r ON h.hotel_id = r.hotel_id
+  WHERE h.ville IS NOT NULL AND r.date_debut IS NOT NULL GROUP BY ALL)
+SELECT key, row_number() OVER (PARTITION BY key ORDER BY year) AS position, value FROM yearly
+"""
+
+
 # ---- runs over Parquet tables under a root folder ---------------------------------------
 
 
@@ -132,3 +176,10 @@ def publish_once_at(spark: SparkSession, root: str) -> DataFrame:
     write_once(departments, target)
     write_once(departments, target)
     return spark.read.parquet(target)
+
+
+def city_revenue_feed_at(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the yearly revenue of all cities to a new file topic and read every city's history back."""
+    topic = Topic(location=fresh_path(spark, "city-revenue-topic"), name="city-revenue")
+    city_revenue_feed(read_table(spark, root, "hotels"), read_table(spark, root, "reservations"), topic)
+    return key_histories(read_records(spark, topic))

@@ -21,12 +21,16 @@ RECORD_COLUMNS = ["topic", "partition", "offset", "ts", "key", "value"]
 
 @dataclass(frozen=True)
 class Topic:
-    """Where records live: a Kafka topic name, or a folder of record files."""
+    """Where records live: a Kafka topic name, or a folder of record files.
+
+    ``partitions`` is what a folder's records are dealt to by key; Kafka knows its own number.
+    """
 
     location: str
     format: str = "parquet"
     name: str | None = None
     options: dict[str, str] = field(default_factory=dict)
+    partitions: int = 8
 
     @property
     def is_kafka(self) -> bool:
@@ -98,6 +102,7 @@ def publish_records(records: DataFrame, topic: Topic) -> None:
 
     Kafka writes wait for acknowledgement from all in-sync replicas (``acks=all``). A file
     topic is appended through Spark's commit protocol, so a batch appears whole or not at all.
+    All records of one key go to one partition, those without a key to any.
     """
     if topic.is_kafka:
         (
@@ -114,9 +119,10 @@ def publish_records(records: DataFrame, topic: Topic) -> None:
     if path_exists(records.sparkSession, topic.location):
         last = read_records(records.sparkSession, replace(topic, name=None)).agg(F.max("offset")).first()[0]
         start = 0 if last is None else last + 1
+    place = F.coalesce(F.when(F.col("key").isNotNull(), F.xxhash64("key")), F.monotonically_increasing_id())
     stamped = records.select(
         F.lit(topic.name or "").alias("topic"),
-        F.spark_partition_id().alias("partition"),
+        F.pmod(place, F.lit(topic.partitions)).cast("int").alias("partition"),
         (F.monotonically_increasing_id() + F.lit(start)).alias("offset"),
         F.current_timestamp().alias("ts"),
         "key",

@@ -196,8 +196,8 @@ def run_to_end(query: StreamingQuery) -> None:
 # ---- runs over Parquet tables under a root folder ---------------------------------------
 
 
-def topic_of(root: str, name: str = "text-in") -> Topic:
-    """The topic ``name`` in the record export under ``root``, read as a file topic."""
+def topic_of(root: str, name: str | None = "text-in") -> Topic:
+    """The topic ``name`` (all topics if None) in the record export under ``root``, read as a file topic."""
     return Topic(location=table_path(root, "topic_records"), name=name)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from corbel import schemas
 from corbel.functions.literals import truncating_integer
 from corbel.plans import flights, hotels, warehouse
+from corbel.plans import records as records_plans
 from corbel.sources.records import Topic, publish_records, read_records
 
 DAY = dt.date(2021, 5, 1)
@@ -59,12 +60,12 @@ def test_peak_nights(spark):
     day = lambda n: dt.date(2021, 1, n)
     stays = [(1, 7, 1, 4), (1, 7, 1, 4), (2, 7, 3, 5), (3, 7, 4, 6), (4, 7, 6, 6), (5, 8, 9, 2), (6, None, 1, 2), (7, 9, 30, 31)]
     made = spark.createDataFrame([(i, h, day(a), day(b)) for i, h, a, b in stays], "reservation_id int, hotel_id long, date_debut date, date_fin date")
-    assert rows(hotels.peak_nights(made)) == Counter([(7, 7, 2, day(3)), (9, 1, 1, day(30))])
+    assert rows(hotels.hotel_peak_nights(made)) == Counter([(7, 7, 2, day(3)), (9, 1, 1, day(30))])
 
 
 def test_bookings_per_month(bookings):
-    assert rows(hotels.bookings_per_month(bookings)) == Counter([(dt.date(2021, 5, 1), 5, Decimal("16.50"))])
-    assert hotels.bookings_per_month(bookings, "2021-05-02").count() == 0
+    assert rows(hotels.hotel_partition_sizes(bookings)) == Counter([(dt.date(2021, 5, 1), 5, Decimal("16.50"))])
+    assert hotels.hotel_partition_sizes(bookings, "2021-05-02").count() == 0
 
 
 def test_layout_follows_its_input_and_keeps_empty_cities(spark, guests, hotel_rows, bookings, tmp_path):
@@ -114,3 +115,17 @@ def test_topics_are_told_apart_and_offsets_rise(spark, tmp_path):
     places = [(r.partition, r.offset) for r in read_records(spark, Topic(place)).collect()]
     assert len(places) == len(set(places)) == 6
     assert schemas.TOPIC_RECORDS.names == read_records(spark, Topic(place)).columns
+
+
+def test_city_histories_are_published_in_order(spark, tmp_path):
+    hotel_rows = spark.createDataFrame([(1, "Nice"), (1, "Nice"), (2, "Lyon"), (3, None), (None, "Nice")], "hotel_id long, ville string")
+    booked = [(1, 2021, "1.50"), (1, 2019, "2.00"), (1, 2019, None), (2, 2020, None), (3, 2019, "9.00"), (None, 2019, "9.00"), (2, None, "4.00"), (2, 2022, "-3.10")]
+    rows_ = [(h, y and dt.date(y, 1, 1), p and Decimal(p)) for h, y, p in booked]
+    topic = Topic(f"{tmp_path}/feed", name="feed")
+    records_plans.city_revenue_feed(hotel_rows, spark.createDataFrame(rows_, "hotel_id long, date_debut date, prix_total decimal(10,2)"), topic)
+    published = read_records(spark, topic)
+    expected = {("Nice", 1, "4.00"), ("Nice", 2, "3.00"), ("Lyon", 1, None), ("Lyon", 2, "-3.10")}
+    assert rows(records_plans.key_histories(published)) == Counter(expected)
+    places = [(r.key, r.partition, r.offset) for r in published.collect()]
+    assert len({(p, o) for _, p, o in places}) == len(places)
+    assert len({(k, p) for k, p, _ in places}) == 2  # one partition for each key
