@@ -12,10 +12,13 @@ Most lines have no near copy. One edit leaves the first or the second half of a
 was, so only lines that share a half with another one emit their variants.
 
 Long lines that are left are compared by their runs of three words. An edit changes three runs at
-most, so if all runs are put in one order, near copies have one in common among the first
-``3 * edits + 1`` of each. The order begins with rare runs, which keeps a passage that many lines
-quote from bringing these together. Lines with a run in common are compared with the earliest of
-them, in rounds, until so few are left that all their pairs can be.
+most, so if all runs are put in one order, near copies have ``k`` in common among the first
+``3 * edits + k`` of each. The order begins with rare runs, which keeps a passage that many lines
+quote from bringing these together. Only lines that share as many runs with others as a near copy
+would go on; they are compared with the earliest line of each run, in rounds, until so few are left
+that all their pairs can be.
+
+What lines share is found from packed hashes, nine bytes for each half or run, dealt out by hash.
 """
 
 from __future__ import annotations
@@ -27,21 +30,25 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
+from corbel.llm.text_columns import free_name
 from corbel.llm.text_hashing import NON_SPACE, deletion_hashes, hash_words, mix, ngram_hashes, stretch_hashes
 from corbel.session import fresh_path
 from corbel.sources.tables import read_table
 
 #: Lines of fewer words only go if an earlier one is equal: a single edit makes another line of them.
 LEAST_WORDS = 5
-#: Bits of the filter of lines that share a half, sent to all tasks whatever their number.
-FILTER_BITS = 22
+#: Bits of a filter of lines or runs, sent to all tasks whatever their number.
+FILTER_BITS = 26
 
 #: Longer lines may differ by one more edit for every so many words.
 WORDS_PER_EDIT = 10
 #: Words in a run by which long lines are compared.
 RUN = 3
+#: Bits by which common runs are told from rare ones.
+RANK_BITS = 22
 #: One document in so many is read to tell common runs from rare ones.
 SAMPLE = 64
 #: Lines that share runs are compared pair by pair once there are at most so many pairs per line and run.
@@ -85,15 +92,12 @@ def _half_keys(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         owner, number, words, counts, _ = _lines(batch.column(2))
-        long = counts >= LEAST_WORDS
-        halves = _half_keys(words[np.repeat(long, counts)], counts[long])
         yield pa.record_batch(
             {
                 "doc_id": batch.column(0).take(pa.array(owner)),
                 "text_key": batch.column(1).take(pa.array(owner)),
                 "line": number.astype(np.int64),
                 "key": _line_keys(words, counts),
-                "halves": pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(4 * long)].astype(np.int32)), pa.array(halves.ravel())),
             }
         )
 
@@ -105,13 +109,79 @@ def _slots(keys: np.ndarray) -> np.ndarray:
 def _filter_of(keys: DataFrame) -> np.ndarray:
     """A bit for every key of ``keys``; its size does not depend on their number."""
     slot = F.shiftrightunsigned("key", 64 - FILTER_BITS)
-    rows = keys.groupBy(F.shiftright(slot, 5).alias("word")).agg(
+    rows = keys.groupBy(F.shiftright(slot, 5).cast("int").alias("word")).agg(
         F.expr(f"bit_or(shiftleft(1L, CAST(shiftrightunsigned(key, {64 - FILTER_BITS}) & 31 AS INT)))").alias("bits")
     )
     table = rows.toArrow()
-    words = np.zeros(1 << (FILTER_BITS - 5), dtype=np.int64)
+    words = np.zeros(1 << (FILTER_BITS - 5), dtype=np.uint32)
     words[table.column("word").to_numpy()] = table.column("bits").to_numpy()
-    return ((words[:, None] >> np.arange(32)) & 1).astype(bool).ravel()
+    return words
+
+
+def _passes(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Which keys have their bit set in a filter."""
+    slots = _slots(keys)
+    return (words[slots >> 5] >> (slots & 31).astype(np.uint32)) & 1 > 0
+
+
+#: A half or run, the line it is from (the first half of its key), and how many of them a near copy shares.
+_PIECE = np.dtype([("piece", "<u4"), ("line", "<u4"), ("needed", "u1")])
+
+
+def _distinct_lines(texts: pa.Array, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words, word counts and keys of the lines of at least ``least`` words, equal ones once."""
+    _, _, words, counts, _ = _lines(texts, least)
+    keys = _line_keys(words, counts)
+    chosen = np.zeros(len(keys), dtype=bool)
+    chosen[np.unique(keys, return_index=True)[1]] = True
+    return words[np.repeat(chosen, counts)], counts[chosen], keys[chosen]
+
+
+def _packed(pieces_of, groups: int):
+    """Pieces of all lines, packed and dealt to ``groups`` (a power of two) by their hash."""
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pieces, lines, needed = pieces_of(batch.column(0))
+            group = ((pieces >> np.uint64(32)) & np.uint64(groups - 1)).astype(np.int32)
+            order = np.argsort(group, kind="stable")
+            rows = np.empty(len(order), dtype=_PIECE)
+            rows["piece"] = pieces[order] & np.uint64(0xFFFFFFFF)
+            rows["line"] = lines.view(np.uint64)[order] >> np.uint64(32)
+            rows["needed"] = np.minimum(needed[order], 255)
+            bounds = np.searchsorted(group[order], np.arange(groups + 1))
+            packed = [rows[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
+            yield pa.record_batch({"part": np.arange(groups, dtype=np.int32), "pieces": pa.array(packed, pa.binary())})
+
+    return emit
+
+
+def _shared_pieces(table: pa.Table) -> pa.Table:
+    """Of one group, how many pieces every line shares with other lines."""
+    rows = np.frombuffer(b"".join(table.column("pieces").to_pylist()), dtype=_PIECE)
+    both = np.unique((rows["piece"].astype(np.uint64) << np.uint64(32)) | rows["line"])
+    piece = both >> np.uint64(32)
+    again = piece[1:] == piece[:-1]
+    shared = (both & np.uint64(0xFFFFFFFF))[np.r_[again, False] | np.r_[False, again][: len(both)]]
+    lines, times = np.unique(shared, return_counts=True)
+    all_lines, first = np.unique(rows["line"], return_index=True)
+    needed = rows["needed"][first[np.searchsorted(all_lines, lines)]]
+    return pa.table({"line": lines.astype(np.int64), "needed": needed.astype(np.int32), "times": times.astype(np.int64)})
+
+
+def _likely_lines(texts: DataFrame, pieces_of) -> np.ndarray:
+    """A filter of the lines that share as many pieces with other lines as they need to be near copies."""
+    groups = 1 << (int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4 - 1).bit_length()
+    packed = texts.mapInArrow(_packed(pieces_of, groups), "part int, pieces binary").where("length(pieces) > 0")
+    shared = packed.groupBy("part").applyInArrow(_shared_pieces, "line long, needed int, times long")
+    likely = shared.groupBy("line").agg(F.sum("times").alias("times"), F.min("needed").alias("needed")).where("times >= needed")
+    return _filter_of(likely.select(F.shiftleft("line", 32).alias("key")))
+
+
+def _halves(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    words, counts, keys = _distinct_lines(texts, LEAST_WORDS)
+    halves = _half_keys(words, counts).view(np.uint64).ravel()
+    return halves, np.repeat(keys, 4), np.ones(len(halves), dtype=np.int64)
 
 
 def _variants(shared: np.ndarray):
@@ -119,11 +189,8 @@ def _variants(shared: np.ndarray):
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, _, words, counts, _ = _lines(batch.column(0), LEAST_WORDS)
-            keys = _line_keys(words, counts)
-            chosen = np.zeros(len(keys), dtype=bool)
-            chosen[np.unique(keys, return_index=True)[1]] = True
-            chosen &= shared[_slots(keys)]
+            words, counts, keys = _distinct_lines(batch.column(0), LEAST_WORDS)
+            chosen = _passes(keys, shared)
             words, counts, keys = words[np.repeat(chosen, counts)], counts[chosen], keys[chosen]
             place = np.arange(len(words)) - np.repeat(np.cumsum(counts) - counts, counts)
             yield pa.record_batch(
@@ -143,7 +210,7 @@ def _texts_of(wanted: np.ndarray):
             _, _, words, counts, lines = _lines(batch.column(0), LEAST_WORDS)
             keys = _line_keys(words, counts)
             first = np.unique(keys, return_index=True)[1]
-            first = first[wanted[_slots(keys[first])]]
+            first = first[_passes(keys[first], wanted)]
             yield pa.record_batch({"key": keys[first], "words": lines.take(pa.array(first))})
 
     return emit
@@ -151,7 +218,7 @@ def _texts_of(wanted: np.ndarray):
 
 def one_edit_apart(a: str, b: str) -> bool:
     """Whether one word put in, left out or replaced turns one line into the other (A-Z as a-z)."""
-    a, b = sorted((a.lower().split(), b.lower().split()), key=len)
+    a, b = sorted((a.encode().lower().split(), b.encode().lower().split()), key=len)  # at ASCII white space
     if len(b) - len(a) > 1:
         return False
     same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
@@ -180,33 +247,54 @@ def near_copies(a: str, b: str) -> bool:
 def _common_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         _, _, words, counts, _ = _lines(batch.column(0), 2 * WORDS_PER_EDIT)
-        slots, times = np.unique(_slots(ngram_hashes(words, counts, RUN)[0]), return_counts=True)
+        slots, times = np.unique(_rank_slots(ngram_hashes(words, counts, RUN)[0]), return_counts=True)
         yield pa.record_batch({"slot": slots, "times": times.astype(np.int64)})
 
 
-def _first_runs(ranks: np.ndarray, shared: np.ndarray | None = None):
-    """The runs of each long line by which near copies are found, or those of them in the filter ``shared``."""
+def _rank_slots(runs: np.ndarray) -> np.ndarray:
+    return (runs.view(np.uint64) >> np.uint64(64 - RANK_BITS)).astype(np.int64)
+
+
+def _first_runs(words: np.ndarray, counts: np.ndarray, ranks: np.ndarray, more: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of every line the first ``RUN * edits + 1 + more`` distinct runs, rare ones first, and their line."""
+    runs, number = ngram_hashes(words, counts, RUN)
+    line = np.repeat(np.arange(len(counts)), number)
+    order = np.lexsort((runs, ranks[_rank_slots(runs)], line))
+    runs, line = runs[order], line[order]
+    fresh = np.ones(len(runs), dtype=bool)
+    fresh[1:] = (runs[1:] != runs[:-1]) | (line[1:] != line[:-1])
+    runs, line = runs[fresh], line[fresh]
+    place = np.arange(len(runs)) - np.searchsorted(line, line)
+    kept = place <= (RUN * (counts // WORDS_PER_EDIT) + more)[line]
+    return runs[kept], line[kept]
+
+
+def _runs_to_share(ranks: np.ndarray):
+    """The first runs of long lines, and how many of them a line shares with each near copy at least."""
+
+    def pieces_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        words, counts, keys = _distinct_lines(texts, 2 * WORDS_PER_EDIT)
+        edits = counts // WORDS_PER_EDIT
+        runs, line = _first_runs(words, counts, ranks, edits)
+        # a near copy may be shorter by the edits, and then emits fewer runs itself
+        needed = 1 + (counts - edits) // WORDS_PER_EDIT
+        distinct = np.bincount(line, minlength=len(keys))
+        needed = np.maximum(1, np.minimum(needed, distinct - RUN * edits))
+        return runs, keys[line], needed[line]
+
+    return pieces_of
+
+
+def _likely_runs(ranks: np.ndarray, likely: np.ndarray):
+    """The runs by which near copies are found, for long lines in the filter ``likely``."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, _, words, counts, _ = _lines(batch.column(0), 2 * WORDS_PER_EDIT)
-            keys = _line_keys(words, counts)
-            chosen = np.zeros(len(keys), dtype=bool)
-            chosen[np.unique(keys, return_index=True)[1]] = True
+            words, counts, keys = _distinct_lines(batch.column(0), 2 * WORDS_PER_EDIT)
+            chosen = _passes(keys, likely)
             words, counts, keys = words[np.repeat(chosen, counts)], counts[chosen], keys[chosen]
-            runs, number = ngram_hashes(words, counts, RUN)
-            line = np.repeat(np.arange(len(keys)), number)
-            rank = ranks[_slots(runs)]
-            order = np.lexsort((runs, rank, line))
-            runs, line = runs[order], line[order]
-            fresh = np.ones(len(runs), dtype=bool)
-            fresh[1:] = (runs[1:] != runs[:-1]) | (line[1:] != line[:-1])
-            runs, line = runs[fresh], line[fresh]
-            place = np.arange(len(runs)) - np.searchsorted(line, line)
-            kept = place <= RUN * (counts[line] // WORDS_PER_EDIT)
-            if shared is not None:
-                kept &= shared[_slots(runs)]
-            yield pa.record_batch({"run": runs[kept].view(np.int64), "key": keys[line[kept]]})
+            runs, line = _first_runs(words, counts, ranks, np.zeros_like(counts))
+            yield pa.record_batch({"run": runs.view(np.int64), "key": keys[line]})
 
     return emit
 
@@ -223,16 +311,22 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"key": batch.column(0).filter(pa.array(kept, pa.bool_()))})
 
 
-def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = []
-        for text, dropped in zip(batch.column(batch.num_columns - 2).to_pylist(), batch.column(batch.num_columns - 1).to_pylist()):
-            if dropped:
-                gone = set(dropped)
-                text = "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
-            texts.append(text)
-        kept = {name: batch.column(i) for i, name in enumerate(batch.schema.names[:-2])}
-        yield pa.record_batch(kept | {"_text": pa.array(texts, pa.string())})
+def _without_lines(at: int):
+    """Take the lines that the last column lists out of column ``at``."""
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = []
+            for text, dropped in zip(batch.column(at).to_pylist(), batch.column(batch.num_columns - 1).to_pylist()):
+                if dropped:
+                    gone = set(dropped)
+                    text = "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
+                texts.append(text)
+            columns = batch.columns[:-1]
+            columns[at] = pa.array(texts, pa.string())
+            yield pa.record_batch(columns, names=batch.schema.names[:-1])
+
+    return emit
 
 
 def _stored(df: DataFrame, label: str) -> DataFrame:
@@ -249,17 +343,11 @@ def _long_near_copies(documents: DataFrame, firsts: DataFrame, gone: DataFrame)
     texts = documents.select("text")
     sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(SAMPLE)) == 0).mapInArrow(_common_runs, "slot long, times long")
     common = sample.groupBy("slot").agg(F.sum("times").alias("times")).where("times > 1").toArrow()
-    ranks = np.zeros(1 << FILTER_BITS, dtype=np.uint8)
+    ranks = np.zeros(1 << RANK_BITS, dtype=np.uint8)
     ranks[common.column("slot").to_numpy()] = np.minimum(common.column("times").to_numpy(), 255)
 
-    runs = texts.mapInArrow(_first_runs(ranks), "run long, key long").join(gone, "key", "left_anti")
-    shared = runs.groupBy("run").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
-    likely = _stored(
-        texts.mapInArrow(_first_runs(ranks, _filter_of(shared.select(F.col("run").alias("key")))), "run long, key long")
-        .join(gone, "key", "left_anti")
-        .distinct(),
-        "line-runs",
-    )
+    runs = texts.mapInArrow(_likely_runs(ranks, _likely_lines(texts, _runs_to_share(ranks))), "run long, key long")
+    likely = _stored(runs.join(gone, "key", "left_anti").distinct(), "line-runs")
     left = _stored(
         likely.join(likely.groupBy("run").count().where("count > 1").select("run"), "run", "left_semi")
         .join(firsts, "key")
@@ -305,15 +393,13 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     """
     keyed = documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.col("text").alias("text"))
     lines = _stored(
-        keyed.mapInArrow(_profile, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, text_key long, line long, key long, halves array<long>"),
+        keyed.mapInArrow(_profile, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, text_key long, line long, key long"),
         "line-profiles",
     )
     position = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "line")
     firsts = _stored(lines.groupBy("key").agg(F.min(position).alias("first")), "line-firsts")
 
-    halves = lines.select("key", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high").select("half")
-    candidates = _filter_of(halves.join(shared, "half", "left_semi").select("key"))
+    candidates = _likely_lines(documents.select("text"), _halves)
     variants = (
         documents.select("text")
         .mapInArrow(_variants(candidates), "variant long, place int, key long")
@@ -345,8 +431,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     near = near.unionByName(_long_near_copies(documents, firsts, near)).withColumn("near", F.lit(True))
     verdicts = _stored(firsts.join(near, "key", "left"), "line-verdicts")
     return (
-        lines.drop("halves")
-        .join(verdicts, "key")
+        lines.join(verdicts, "key")
         .where(F.col("near") | (position != F.col("first")))
         .groupBy("doc_id", "text_key")
         .agg(F.collect_set("line").alias("lines"))
@@ -362,14 +447,11 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     already named ``n_dropped`` is replaced.
     """
     own = [c for c in documents.columns if c != "n_dropped"]
-    dropped = repeated_lines(documents).toDF("_id", "_key", "_lines")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
-    source = documents.select(own).join(dropped, same, "left").select(
-        *own, F.coalesce(F.size("_lines"), F.lit(0)).alias("n_dropped"), F.col("text").alias("_text"), "_lines"
-    )
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in source.drop("_text", "_lines").schema)
-    cleaned = source.mapInArrow(_without_lines, f"{fields}, _text string")
-    return cleaned.withColumn("text", F.col("_text")).select(*own, "n_dropped")
+    dropped, rows = repeated_lines(documents).alias("dropped"), documents.select(own).alias("rows")
+    same = F.col("rows.doc_id").eqNullSafe(F.col("dropped.doc_id")) & (F.xxhash64("rows.text") == F.col("dropped.text_key"))
+    count = F.coalesce(F.size("dropped.lines"), F.lit(0)).alias("n_dropped")
+    source = rows.join(dropped, same, "left").select(*[F.col(f"rows.`{c}`") for c in own], count, F.col("dropped.lines").alias(free_name(own)))
+    return source.mapInArrow(_without_lines(own.index("text")), StructType(source.schema.fields[:-1]))
 
 
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:

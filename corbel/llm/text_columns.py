@@ -9,6 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+def free_name(taken: Sequence[str]) -> str:
+    """A column name that none of ``taken`` equals, in any case."""
+    names = {c.lower() for c in taken}
+    return next(name for i in range(len(names) + 1) if (name := f"_column{i}") not in names)
+
+
 NewColumns = Callable[[pa.Array], dict[str, pa.Array]]
 
 
@@ -20,11 +26,9 @@ def add_from_text(
     ``keep`` names the columns to carry along (all by default), so that a caller who needs only an
     id doesn't send texts back. Columns already named like a new one, in any case, are replaced.
     """
-    taken = {c.lower() for c in rows.columns}
-    own = next(name for i in range(len(taken) + 1) if (name := f"_text{i}") not in taken)
     new = {name.lower() for name in added.names}
     kept = [F.col(f"`{c}`") for c in (rows.columns if keep is None else keep) if c.lower() not in new]
-    source = rows.select(*kept, F.col(f"`{text}`").cast("string").alias(own))
+    source = rows.select(*kept, F.col(f"`{text}`").cast("string").alias(free_name(rows.columns)))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -101,3 +101,13 @@ def test_long_lines_may_differ_by_more_words(spark, monkeypatch, pairs_per_row,
     assert not any(near(i, j) for i in kept for j in kept if i < j)
     assert all(any(near(i, j) for j in range(i)) for i in out if out[i])
     assert any(distance(lines[i], lines[j]) > 1 for i in out if out[i] for j in range(i) if near(i, j))
+
+
+def test_words_are_split_as_they_are_hashed():
+    assert ld.one_edit_apart("ten parts of 10\u00a0kg", "ten parts of 12\u00a0lb")
+
+
+def test_columns_with_any_name(spark):
+    line = "five words are enough here"
+    df = spark.createDataFrame([(1, line, 1, 2, 3), (2, line, 4, 5, 6)], "doc_id long, text string, _id int, _column0 int, lines int")
+    assert sorted(map(tuple, ld.drop_repeated_lines(df).collect())) == [(1, line, 1, 2, 3, 0), (2, "", 4, 5, 6, 1)]
