@@ -15,8 +15,8 @@ Long lines that are left are compared by their runs of three words. An edit chan
 most, so if all runs are put in one order, near copies have ``k`` in common among the first
 ``3 * edits + k`` of each. The order begins with rare runs, which keeps a passage that many lines
 quote from bringing these together. Only lines that share as many runs with others as a near copy
-would go on; they are compared with the earliest line of each run, in rounds, until so few are left
-that all their pairs can be.
+would go on. They meet by runs of six words, of which near copies share one in the same way, and are compared
+with the earliest line of each, in rounds, until so few are left that all their pairs can be.
 
 What lines share is found from packed hashes, nine bytes for each half or run, dealt out by hash.
 """
@@ -45,8 +45,8 @@ FILTER_BITS = 26
 
 #: Longer lines may differ by one more edit for every so many words.
 WORDS_PER_EDIT = 10
-#: Words in a run by which long lines are compared.
-RUN = 3
+#: Words in a run, of which near copies share many, and in a long one, of which they share one and others hardly any.
+RUN, LONG_RUN = 3, 6
 #: Bits by which common runs are told from rare ones.
 RANK_BITS = 22
 #: One document in so many is read to tell common runs from rare ones.
@@ -247,25 +247,27 @@ def near_copies(a: str, b: str) -> bool:
 def _common_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         _, _, words, counts, _ = _lines(batch.column(0), 2 * WORDS_PER_EDIT)
-        slots, times = np.unique(_rank_slots(ngram_hashes(words, counts, RUN)[0]), return_counts=True)
+        both = [_rank_slots(ngram_hashes(words, counts, width)[0], width) for width in (RUN, LONG_RUN)]
+        slots, times = np.unique(np.concatenate(both), return_counts=True)
         yield pa.record_batch({"slot": slots, "times": times.astype(np.int64)})
 
 
-def _rank_slots(runs: np.ndarray) -> np.ndarray:
-    return (runs.view(np.uint64) >> np.uint64(64 - RANK_BITS)).astype(np.int64)
+def _rank_slots(runs: np.ndarray, width: int) -> np.ndarray:
+    return (runs.view(np.uint64) >> np.uint64(64 - RANK_BITS)).astype(np.int64) + ((width == LONG_RUN) << RANK_BITS)
 
 
-def _first_runs(words: np.ndarray, counts: np.ndarray, ranks: np.ndarray, more: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Of every line the first ``RUN * edits + 1 + more`` distinct runs, rare ones first, and their line."""
-    runs, number = ngram_hashes(words, counts, RUN)
+def _first_runs(words: np.ndarray, counts: np.ndarray, width: int, ranks: np.ndarray, more: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of every line the first ``width * edits + 1 + more`` distinct runs of ``width`` words, rare ones first, and their line."""
+    runs, number = ngram_hashes(words, counts, width)
     line = np.repeat(np.arange(len(counts)), number)
-    order = np.lexsort((runs, ranks[_rank_slots(runs)], line))
+    ranked = (ranks[_rank_slots(runs, width)].astype(np.uint64) << np.uint64(56)) | (runs >> np.uint64(8))
+    order = np.lexsort((ranked, line))
     runs, line = runs[order], line[order]
     fresh = np.ones(len(runs), dtype=bool)
     fresh[1:] = (runs[1:] != runs[:-1]) | (line[1:] != line[:-1])
     runs, line = runs[fresh], line[fresh]
     place = np.arange(len(runs)) - np.searchsorted(line, line)
-    kept = place <= (RUN * (counts // WORDS_PER_EDIT) + more)[line]
+    kept = place <= (width * (counts // WORDS_PER_EDIT) + more)[line]
     return runs[kept], line[kept]
 
 
@@ -275,7 +277,7 @@ def _runs_to_share(ranks: np.ndarray):
     def pieces_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         words, counts, keys = _distinct_lines(texts, 2 * WORDS_PER_EDIT)
         edits = counts // WORDS_PER_EDIT
-        runs, line = _first_runs(words, counts, ranks, edits)
+        runs, line = _first_runs(words, counts, RUN, ranks, edits)
         # a near copy may be shorter by the edits, and then emits fewer runs itself
         needed = 1 + (counts - edits) // WORDS_PER_EDIT
         distinct = np.bincount(line, minlength=len(keys))
@@ -286,14 +288,14 @@ def _runs_to_share(ranks: np.ndarray):
 
 
 def _likely_runs(ranks: np.ndarray, likely: np.ndarray):
-    """The runs by which near copies are found, for long lines in the filter ``likely``."""
+    """The long runs by which near copies are found, for long lines in the filter ``likely``."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, counts, keys = _distinct_lines(batch.column(0), 2 * WORDS_PER_EDIT)
             chosen = _passes(keys, likely)
             words, counts, keys = words[np.repeat(chosen, counts)], counts[chosen], keys[chosen]
-            runs, line = _first_runs(words, counts, ranks, np.zeros_like(counts))
+            runs, line = _first_runs(words, counts, LONG_RUN, ranks, np.zeros_like(counts))
             yield pa.record_batch({"run": runs.view(np.int64), "key": keys[line]})
 
     return emit
@@ -343,7 +345,7 @@ def _long_near_copies(documents: DataFrame, firsts: DataFrame, gone: DataFrame)
     texts = documents.select("text")
     sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(SAMPLE)) == 0).mapInArrow(_common_runs, "slot long, times long")
     common = sample.groupBy("slot").agg(F.sum("times").alias("times")).where("times > 1").toArrow()
-    ranks = np.zeros(1 << RANK_BITS, dtype=np.uint8)
+    ranks = np.zeros(2 << RANK_BITS, dtype=np.uint8)
     ranks[common.column("slot").to_numpy()] = np.minimum(common.column("times").to_numpy(), 255)
 
     runs = texts.mapInArrow(_likely_runs(ranks, _likely_lines(texts, _runs_to_share(ranks))), "run long, key long")
