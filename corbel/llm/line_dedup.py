@@ -45,6 +45,8 @@ FILTER_BITS = 26
 
 #: Longer lines may differ by one more edit for every so many words.
 WORDS_PER_EDIT = 10
+#: Bytes of text looked at together, exceeded by one text at most.
+SLAB_BYTES = 1 << 22
 #: Words in a run, of which near copies share many, and in a long one, of which they share one and others hardly any.
 RUN, LONG_RUN = 3, 6
 #: Bits by which common runs are told from rare ones.
@@ -57,6 +59,16 @@ PAIRS_PER_ROW = 4
 _WHOLE = -1
 
 
+def _slabs(batches: Iterator[pa.RecordBatch], column: int = 0) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches, in batches of about ``SLAB_BYTES`` of text."""
+    for batch in batches:
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
+        bounds = [0, *(np.flatnonzero(np.diff(sizes // SLAB_BYTES)) + 1).tolist(), len(sizes)]
+        for start, end in zip(bounds, bounds[1:]):
+            if end > start:
+                yield batch.slice(start, end - start)
+
+
 def _lines(texts: pa.Array, least: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, pa.Array]:
     """Of all lines of at least ``least`` words: text, line number, words one after another, their counts, and the lines."""
     parts = pc.split_pattern(pc.fill_null(texts, ""), "\n")
@@ -90,7 +102,7 @@ def _half_keys(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _slabs(batches, 2):
         owner, number, words, counts, _ = _lines(batch.column(2))
         yield pa.record_batch(
             {
@@ -124,7 +136,7 @@ def _passes(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
     return (words[slots >> 5] >> (slots & 31).astype(np.uint32)) & 1 > 0
 
 
-#: A half or run, the line it is from (the first half of its key), and how many of them a near copy shares.
+#: A half or run, the line it is from (the first half of its key), and how many runs a near copy shares (halves: 0).
 _PIECE = np.dtype([("piece", "<u4"), ("line", "<u4"), ("needed", "u1")])
 
 
@@ -141,7 +153,7 @@ def _packed(pieces_of, groups: int):
     """Pieces of all lines, packed and dealt to ``groups`` (a power of two) by their hash."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slabs(batches):
             pieces, lines, needed = pieces_of(batch.column(0))
             group = ((pieces >> np.uint64(32)) & np.uint64(groups - 1)).astype(np.int32)
             order = np.argsort(group, kind="stable")
@@ -157,38 +169,33 @@ def _packed(pieces_of, groups: int):
 
 
 def _shared_pieces(table: pa.Table) -> pa.Table:
-    """Of one group, how many pieces every line shares with other lines."""
+    """Of one group, how many halves and how many runs every line shares with other lines."""
     rows = np.frombuffer(b"".join(table.column("pieces").to_pylist()), dtype=_PIECE)
-    both = np.unique((rows["piece"].astype(np.uint64) << np.uint64(32)) | rows["line"])
-    piece = both >> np.uint64(32)
+    order = np.lexsort((rows["line"], rows["piece"]))
+    piece, line, needed = (rows[name][order] for name in _PIECE.names)
+    fresh = np.r_[True, (piece[1:] != piece[:-1]) | (line[1:] != line[:-1])]
+    piece, line, needed = piece[fresh], line[fresh], needed[fresh]
     again = piece[1:] == piece[:-1]
-    shared = (both & np.uint64(0xFFFFFFFF))[np.r_[again, False] | np.r_[False, again][: len(both)]]
-    lines, times = np.unique(shared, return_counts=True)
-    all_lines, first = np.unique(rows["line"], return_index=True)
-    needed = rows["needed"][first[np.searchsorted(all_lines, lines)]]
-    return pa.table({"line": lines.astype(np.int64), "needed": needed.astype(np.int32), "times": times.astype(np.int64)})
+    shared = np.r_[again, False] | np.r_[False, again]
+    kinds, times = np.unique((line[shared].astype(np.int64) << 8) | needed[shared], return_counts=True)
+    return pa.table({"line": kinds >> 8, "needed": (kinds & 255).astype(np.int32), "times": times.astype(np.int64)})
 
 
-def _likely_lines(texts: DataFrame, pieces_of) -> np.ndarray:
-    """A filter of the lines that share as many pieces with other lines as they need to be near copies."""
+def _likely_lines(texts: DataFrame, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Filters of the lines that share a half with another line, and of those that share as many runs as near copies do."""
     groups = 1 << (int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4 - 1).bit_length()
-    packed = texts.mapInArrow(_packed(pieces_of, groups), "part int, pieces binary").where("length(pieces) > 0")
+    packed = texts.mapInArrow(_packed(_halves_and_runs(ranks), groups), "part int, pieces binary").where("length(pieces) > 0")
     shared = packed.groupBy("part").applyInArrow(_shared_pieces, "line long, needed int, times long")
-    likely = shared.groupBy("line").agg(F.sum("times").alias("times"), F.min("needed").alias("needed")).where("times >= needed")
-    return _filter_of(likely.select(F.shiftleft("line", 32).alias("key")))
-
-
-def _halves(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    words, counts, keys = _distinct_lines(texts, LEAST_WORDS)
-    halves = _half_keys(words, counts).view(np.uint64).ravel()
-    return halves, np.repeat(keys, 4), np.ones(len(halves), dtype=np.int64)
+    likely = shared.groupBy("line", "needed").agg(F.sum("times").alias("times")).where("times >= needed")
+    likely = _stored(likely.select(F.shiftleft("line", 32).alias("key"), "needed"), "likely-lines")
+    return _filter_of(likely.where("needed = 0")), _filter_of(likely.where("needed > 0"))
 
 
 def _variants(shared: np.ndarray):
     """Every variant of each line in the filter: the line itself, and without each of its words."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slabs(batches):
             words, counts, keys = _distinct_lines(batch.column(0), LEAST_WORDS)
             chosen = _passes(keys, shared)
             words, counts, keys = words[np.repeat(chosen, counts)], counts[chosen], keys[chosen]
@@ -206,7 +213,7 @@ def _variants(shared: np.ndarray):
 
 def _texts_of(wanted: np.ndarray):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slabs(batches):
             _, _, words, counts, lines = _lines(batch.column(0), LEAST_WORDS)
             keys = _line_keys(words, counts)
             first = np.unique(keys, return_index=True)[1]
@@ -245,7 +252,7 @@ def near_copies(a: str, b: str) -> bool:
 
 
 def _common_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _slabs(batches):
         _, _, words, counts, _ = _lines(batch.column(0), 2 * WORDS_PER_EDIT)
         both = [_rank_slots(ngram_hashes(words, counts, width)[0], width) for width in (RUN, LONG_RUN)]
         slots, times = np.unique(np.concatenate(both), return_counts=True)
@@ -271,18 +278,22 @@ def _first_runs(words: np.ndarray, counts: np.ndarray, width: int, ranks: np.nda
     return runs[kept], line[kept]
 
 
-def _runs_to_share(ranks: np.ndarray):
-    """The first runs of long lines, and how many of them a line shares with each near copy at least."""
+def _halves_and_runs(ranks: np.ndarray):
+    """The halves of all lines, and the first runs of long ones with the number that near copies share at least."""
 
     def pieces_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        words, counts, keys = _distinct_lines(texts, 2 * WORDS_PER_EDIT)
+        words, counts, keys = _distinct_lines(texts, LEAST_WORDS)
+        halves = _half_keys(words, counts).view(np.uint64).ravel()
+        long = counts >= 2 * WORDS_PER_EDIT
+        of_halves = np.repeat(keys, 4)
+        words, counts, keys = words[np.repeat(long, counts)], counts[long], keys[long]
         edits = counts // WORDS_PER_EDIT
         runs, line = _first_runs(words, counts, RUN, ranks, edits)
         # a near copy may be shorter by the edits, and then emits fewer runs itself
         needed = 1 + (counts - edits) // WORDS_PER_EDIT
         distinct = np.bincount(line, minlength=len(keys))
         needed = np.maximum(1, np.minimum(needed, distinct - RUN * edits))
-        return runs, keys[line], needed[line]
+        return np.r_[halves, runs], np.r_[of_halves, keys[line]], np.r_[np.zeros(len(halves), np.int64), needed[line]]
 
     return pieces_of
 
@@ -291,7 +302,7 @@ def _likely_runs(ranks: np.ndarray, likely: np.ndarray):
     """The long runs by which near copies are found, for long lines in the filter ``likely``."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slabs(batches):
             words, counts, keys = _distinct_lines(batch.column(0), 2 * WORDS_PER_EDIT)
             chosen = _passes(keys, likely)
             words, counts, keys = words[np.repeat(chosen, counts)], counts[chosen], keys[chosen]
@@ -337,23 +348,25 @@ def _stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _long_near_copies(documents: DataFrame, firsts: DataFrame, gone: DataFrame) -> DataFrame:
-    """``key`` of long lines with an earlier near copy, sought among all lines but those in ``gone``.
-
-    Of the lines that are left no two are near copies.
-    """
-    texts = documents.select("text")
+def _run_ranks(texts: DataFrame) -> np.ndarray:
+    """How often runs occur in a sample, by hash: an order for them, in which common ones come last."""
     sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(SAMPLE)) == 0).mapInArrow(_common_runs, "slot long, times long")
     common = sample.groupBy("slot").agg(F.sum("times").alias("times")).where("times > 1").toArrow()
     ranks = np.zeros(2 << RANK_BITS, dtype=np.uint8)
     ranks[common.column("slot").to_numpy()] = np.minimum(common.column("times").to_numpy(), 255)
+    return ranks
+
 
-    runs = texts.mapInArrow(_likely_runs(ranks, _likely_lines(texts, _runs_to_share(ranks))), "run long, key long")
-    likely = _stored(runs.join(gone, "key", "left_anti").distinct(), "line-runs")
+def _long_near_copies(texts: DataFrame, firsts: DataFrame, gone: DataFrame, ranks: np.ndarray, likely: np.ndarray) -> DataFrame:
+    """``key`` of long lines with an earlier near copy, sought among the lines in the filter ``likely`` but not in ``gone``.
+
+    Of the lines that are left no two are near copies.
+    """
+    runs = texts.mapInArrow(_likely_runs(ranks, likely), "run long, key long")
+    likely = runs.join(gone, "key", "left_anti").distinct()
+    crowded = likely.groupBy("run").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high").select("run")
     left = _stored(
-        likely.join(likely.groupBy("run").count().where("count > 1").select("run"), "run", "left_semi")
-        .join(firsts, "key")
-        .select("run", "key", F.struct("first", "key").alias("line")),
+        likely.join(crowded, "run", "left_semi").join(firsts, "key").select("run", "key", "line"),
         "line-runs",
     )
     wanted = _filter_of(left.select("key"))
@@ -371,8 +384,9 @@ def _long_near_copies(documents: DataFrame, firsts: DataFrame, gone: DataFrame)
         near = _stored(
             left.join(partners, "run")
             .where("partner < line")
-            .select("key", F.col("partner.key").alias("partner"))
+            .select("key", F.col("partner").alias("line"))
             .distinct()
+            .join(firsts.select("line", F.col("key").alias("partner")), "line")
             .join(lines, "key")
             .join(lines.toDF("partner", "partner_words"), "partner")
             .select("key", "words", "partner_words")
@@ -399,39 +413,44 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         "line-profiles",
     )
     position = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "line")
-    firsts = _stored(lines.groupBy("key").agg(F.min(position).alias("first")), "line-firsts")
+    # ids that rise over a sorted table put lines in the order of their first place
+    ordered = lines.groupBy("key").agg(F.min(position).alias("first")).orderBy("first", "key")
+    firsts = _stored(ordered.withColumn("line", F.monotonically_increasing_id()), "line-firsts")
+    texts = documents.select("text")
+    ranks = _run_ranks(texts)
+    candidates, likely = _likely_lines(texts, ranks)
 
-    candidates = _likely_lines(documents.select("text"), _halves)
     variants = (
         documents.select("text")
         .mapInArrow(_variants(candidates), "variant long, place int, key long")
         .distinct()
         .join(firsts, "key")
-        .select("variant", "place", F.struct("first", "key").alias("line"))
+        .select("variant", "place", "line")
     )
     same_key, same_place = Window.partitionBy("variant"), Window.partitionBy("variant", "place")
     whole, other = F.when(F.col("place") == _WHOLE, F.col("line")), F.when(F.col("place") != _WHOLE, F.col("line"))
     earliest = (
-        variants.withColumn("replaced", F.min("line").over(same_place))
-        .withColumn("shorter", F.min(whole).over(same_key))
+        variants.withColumn("shorter", F.min(whole).over(same_key))
         .withColumn("longer", F.min(other).over(same_key))
+        .withColumn("replaced", F.min("line").over(same_place))
         .withColumn("partner", F.when(F.col("place") == _WHOLE, F.col("longer")).otherwise(F.least("replaced", "shorter")))
         .where("partner < line")
-        .groupBy(F.col("line.key").alias("key"))
-        .agg(F.min("partner.key").alias("partner"))
+        .groupBy("line")
+        .agg(F.min("partner").alias("partner"))
     )
-    pairs = _stored(earliest, "line-pairs")
+    numbers = firsts.select("line", "key")
+    pairs = _stored(earliest.join(numbers, "line").select("key", F.col("partner").alias("line")).join(numbers.withColumnRenamed("key", "partner"), "line").select("key", "partner"), "line-pairs")
     wanted = _filter_of(pairs.select("key").unionByName(pairs.select(F.col("partner").alias("key"))))
-    texts = documents.select("text").mapInArrow(_texts_of(wanted), "key long, words string").groupBy("key").agg(F.min("words").alias("words"))
+    words = _stored(texts.mapInArrow(_texts_of(wanted), "key long, words string").groupBy("key").agg(F.min("words").alias("words")), "line-texts")
     near = (
-        pairs.join(texts, "key")
-        .join(texts.toDF("partner", "partner_words"), "partner")
+        pairs.join(words, "key")
+        .join(words.toDF("partner", "partner_words"), "partner")
         .select("key", "words", "partner_words")
         .mapInArrow(_verified, "key long")
     )
     near = _stored(near, "line-near")
-    near = near.unionByName(_long_near_copies(documents, firsts, near)).withColumn("near", F.lit(True))
-    verdicts = _stored(firsts.join(near, "key", "left"), "line-verdicts")
+    near = near.unionByName(_long_near_copies(texts, firsts, near, ranks, likely)).withColumn("near", F.lit(True))
+    verdicts = _stored(firsts.drop("line").join(near, "key", "left"), "line-verdicts")
     return (
         lines.join(verdicts, "key")
         .where(F.col("near") | (position != F.col("first")))
