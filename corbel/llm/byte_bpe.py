@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
-from corbel.llm.text_hashing import stretch_hashes
+from corbel.llm.text_hashing import word_hashes
 from corbel.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -206,7 +206,7 @@ class PieceCoder:
         characters = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
         starts = split_pieces(characters, edges[:-1][lengths > 0], self.kinds) if joined else np.zeros(0, np.int64)
         ends = np.r_[starts[1:], len(characters)] if joined else starts
-        hashes = stretch_hashes(characters.astype(np.uint64) + np.uint64(1), starts, ends)
+        hashes = word_hashes(characters.astype(np.uint64) + np.uint64(1), starts, ends)
         distinct, where, inverse = np.unique(hashes, return_index=True, return_inverse=True)
         found = [self.slots.get(h, -1) for h in distinct.tolist()]
         new = [i for i, slot in enumerate(found) if slot < 0]

@@ -300,8 +300,8 @@ def without_benchmark_passages(spark: SparkSession, documents: DataFrame, root:
     hits = (
         find_passages(documents, read_table(spark, root, "benchmark"))
         .where("size(spans) > 0")
-        .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_text"))
+        .select("doc_id", "text_key")
         .distinct()
     )
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_text"))
-    return documents.join(hits, same, "left_anti")
+    same = F.col("rows.doc_id").eqNullSafe(F.col("hits.doc_id")) & (F.xxhash64("rows.text") == F.col("hits.text_key"))
+    return documents.alias("rows").join(hits.alias("hits"), same, "left_anti")

@@ -23,8 +23,9 @@ PADDED_WIDTH = 40
 #: Tables within tables beyond this depth are laid out as plain blocks.
 TABLE_DEPTH = 20
 
+# A tag without an end takes the rest of the page, as in a browser. Nothing here is tried in two ways.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<name>[A-Za-z][^\s/>]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*'|["'])*?)>|<[!?/][^>]*>""",
+    r"""<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<name>[A-Za-z][^\s/>]*+)(?P<attributes>(?>[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)""",
     re.DOTALL,
 )
 HIDDEN_STYLE = re.compile(r"(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.IGNORECASE)

@@ -88,12 +88,13 @@ def shard_rows(rows: DataFrame, key: str | Column, shards: int = 16) -> DataFram
     spark = rows.sparkSession
     points = _ring(spark, shards)
     hashes = F.array(*[F.lit(at) for at, _ in points])
-    own = [c for c in rows.columns if c not in ("shard", "slot")]
+    names = [c for c in rows.columns if c not in ("shard", "slot")]
+    own = [f"own{i}" for i in range(len(names))]  # apart from the names used here
     key = rows[key] if isinstance(key, str) else key
     # the first point at or after the row's hash; past the last one the ring starts again
     place = F.lit(len(points)) - F.size(F.filter(hashes, lambda at: at >= F.col("_hash")))
     placed = (
-        rows.withColumn("_hash", F.xxhash64(F.lit("row"), key))
+        rows.select(*[F.col(f"`{name}`").alias(new) for name, new in zip(names, own)], F.xxhash64(F.lit("row"), key).alias("_hash"))
         .groupBy(*own, "_hash")
         .agg(F.count("*").alias("_copies"))
         .withColumn("_stretch", F.pmod(place, F.lit(len(points))))
@@ -125,7 +126,7 @@ def shard_rows(rows: DataFrame, key: str | Column, shards: int = 16) -> DataFram
     parts = spans.withColumn("_part", F.explode(F.sequence("_a", F.col("_b") - 1, F.lit(RUN))))
     return parts.withColumn(
         "slot", F.explode(F.sequence("_part", F.least(F.col("_part") + RUN, F.col("_b")) - 1))
-    ).select(*own, "shard", "slot")
+    ).select(*[F.col(new).alias(name) for name, new in zip(names, own)], "shard", "slot")
 
 
 def _table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:

@@ -343,17 +343,15 @@ def one_per_group(spark: SparkSession, documents: DataFrame, root: str) -> DataF
     groups = members.groupBy("group_key").agg(F.min(row).alias("kept"), F.count("*").alias("size")).where("size > 1")
     verdicts = (
         members.join(groups, "group_key")
-        .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_text"))
+        .groupBy("doc_id", "text_key")
         .agg(
             F.bool_or(F.col("doc_id").eqNullSafe(F.col("kept.doc_id")) & (F.col("text_key") == F.col("kept.text_key")))
-            .alias("_stays"),
-            F.count("*").alias("_rows"),
+            .alias("stays"),
+            F.count("*").alias("rows"),
         )
     )
-    columns = documents.columns
-    judged = documents.join(
-        verdicts, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_text")), "left"
-    )
-    single = judged.where("_stays IS NULL OR (_stays AND _rows = 1)").select(columns)
-    repeated = judged.where("_stays AND _rows > 1").dropDuplicates(["_id", "_text"]).select(columns)
-    return single.unionByName(repeated)
+    same = F.col("rows.doc_id").eqNullSafe(F.col("verdicts.doc_id")) & (F.xxhash64("rows.text") == F.col("verdicts.text_key"))
+    judged = documents.alias("rows").join(verdicts.alias("verdicts"), same, "left").select(F.struct("rows.*").alias("row"), "verdicts.*")
+    single = judged.where("stays IS NULL OR (stays AND rows = 1)")
+    repeated = judged.where("stays AND rows > 1").dropDuplicates(["doc_id", "text_key"])
+    return single.unionByName(repeated).select("row.*")

@@ -8,6 +8,8 @@ memory does not depend on the length of a text.
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -55,6 +57,19 @@ def stretch_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
     return mix((sums[ends] - sums[starts]) * _tables["down"][starts])
 
 
+#: Two letters can be put in an order that fools the polynomial, but only over more letters than this.
+LONG_WORD = 256
+
+
+def word_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """As :func:`stretch_hashes`, for words: very long ones get a cryptographic hash instead."""
+    hashes = stretch_hashes(symbols, starts, ends)
+    for i in np.flatnonzero(ends - starts > LONG_WORD).tolist():
+        digest = blake2b(np.ascontiguousarray(symbols[starts[i] : ends[i]]).tobytes(), digest_size=8).digest()
+        hashes[i] = np.frombuffer(digest, np.uint64)[0]
+    return hashes
+
+
 def deletion_hashes(symbols: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """For every symbol the hash of its sequence without it.
 
@@ -135,7 +150,7 @@ def hash_words(texts: pa.Array | pa.ChunkedArray, word_bytes: np.ndarray) -> tup
         leads[:-1] = inside[1:]
         starts = np.flatnonzero(inside & (~follows | first[:-1]))
         ends = np.flatnonzero(inside & (~leads | first[1:])) + 1
-        hashes.append(stretch_hashes(_BYTE_VALUES[data[at:end]], starts, ends))
+        hashes.append(word_hashes(_BYTE_VALUES[data[at:end]], starts, ends))
         starts_at.append(starts + at)
         at, size = end, SLAB_BYTES
     edges = np.searchsorted(np.concatenate(starts_at), bounds)
@@ -173,4 +188,5 @@ __all__ = [
     "ngram_hashes",
     "stretch_hashes",
     "utf8",
+    "word_hashes",
 ]

@@ -42,6 +42,14 @@ def test_long_pieces(coder, reference):
     assert encoded(coder, texts) == [reference.encode_ordinary(t) for t in texts]
 
 
+def test_words_made_to_hash_alike(coder, reference):
+    word = "a"
+    while len(word) < 4096:  # the Thue-Morse word and its mirror image fool polynomial hashes
+        word += word.translate({97: "b", 98: "a"})
+    texts = [word, word.translate({97: "b", 98: "a"})]
+    assert encoded(coder, texts) == [reference.encode_ordinary(t) for t in texts]
+
+
 def test_digests_and_columns(spark, reference, monkeypatch):
     monkeypatch.setattr(byte_bpe, "SLAB_CHARACTERS", 10)
     texts = ["Hello, don't stop", "", None, "Zwölf Boxkämpfer  jagen\n", "<|endoftext|>", "Hello, don't stop"]

@@ -45,3 +45,12 @@ def test_deep_and_long_pages():
 def test_pages_table(spark):
     pages = spark.createDataFrame([(1, "<p>a", "old"), (2, None, "old"), (3, "", "old")], "page_id long, html string, text string")
     assert [tuple(r) for r in html_text.extract_text(pages).orderBy("page_id").collect()] == [(1, "a"), (2, None), (3, "")]
+
+
+def test_broken_markup_takes_no_longer():
+    import time
+
+    start = time.monotonic()
+    for page in ("<a " + "'x' " * 50_000, "<a " * 50_000, "<a title='x " + '"' * 50_001, "<!" * 50_000):
+        html_text.parse("before " + page)
+    assert time.monotonic() - start < 5

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import zlib
+
 from collections import Counter, defaultdict
 
 from corbel.llm import sharding
@@ -47,4 +49,9 @@ def test_document_digest(spark, tmp_path):
     rows = [(1, "é", "", ""), (2, None, "", ""), (3, "", "", "")]
     spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     out = {r.doc_id: (r.size, r.text_crc32, r.law) for r in sharding.document_shards(spark, str(tmp_path)).collect()}
-    assert out == {1: (3, 0x8EE8A30D ^ out[1][1] ^ 0x8EE8A30D, "rows"), 2: (1, 0, "rows"), 3: (1, 0, "rows")}
+    assert out == {1: (3, zlib.crc32("é".encode()), "rows"), 2: (1, 0, "rows"), 3: (1, 0, "rows")}
+
+
+def test_columns_with_any_name(spark):
+    df = spark.createDataFrame([(1, 5, 6), (2, 7, 8)], "doc_id long, _hash int, own0 int")
+    assert sorted(tuple(r)[:3] for r in sharding.shard_rows(df, "doc_id", 2).collect()) == [(1, 5, 6), (2, 7, 8)]
