@@ -16,7 +16,7 @@ most, so if all runs are put in one order, near copies have ``k`` in common amon
 ``3 * edits + k`` of each. The order begins with rare runs, which keeps a passage that many lines
 quote from bringing these together. Only lines that share as many runs with others as a near copy
 would go on. They meet by runs of six words, of which near copies share one in the same way, and are compared
-with the earliest line of each, in rounds, until so few are left that all their pairs can be.
+with the earliest lines of each, in rounds: the fewer are left, the more of them at once.
 
 What lines share is found from packed hashes, nine bytes for each half or run, dealt out by hash.
 """
@@ -53,7 +53,7 @@ RUN, LONG_RUN = 3, 6
 RANK_BITS = 22
 #: One document in so many is read to tell common runs from rare ones.
 SAMPLE = 64
-#: Lines that share runs are compared pair by pair once there are at most so many pairs per line and run.
+#: Pairs of lines that one round compares, for every line and run there was at first.
 PAIRS_PER_ROW = 4
 
 _WHOLE = -1
@@ -373,14 +373,13 @@ def _long_near_copies(texts: DataFrame, firsts: DataFrame, gone: DataFrame, rank
     lines = _stored(
         texts.mapInArrow(_texts_of(wanted), "key long, words string").groupBy("key").agg(F.min("words").alias("words")), "line-texts"
     )
-    found = None
-    while True:
-        groups = left.groupBy("run").agg(F.min("line").alias("partner"), F.count("*").alias("size")).where("size > 1")
-        rows, pairs = groups.agg(F.sum("size"), F.sum(F.expr("size * (size - 1) / 2"))).first()
-        if not rows:
-            break
-        last = pairs <= PAIRS_PER_ROW * rows
-        partners = left.select("run", F.col("line").alias("partner")) if last else groups.select("run", "partner")
+    found = gone.limit(0)
+    pairs = PAIRS_PER_ROW * left.count()
+    while rows := left.count():
+        # few rows are left once small groups are done, so large ones get more partners each time
+        most = max(1, pairs // rows)
+        place = F.row_number().over(Window.partitionBy("run").orderBy("line"))
+        partners = left.select("run", F.col("line").alias("partner"), place.alias("place")).where(F.col("place") <= most)
         near = _stored(
             left.join(partners, "run")
             .where("partner < line")
@@ -394,11 +393,11 @@ def _long_near_copies(texts: DataFrame, firsts: DataFrame, gone: DataFrame, rank
             .distinct(),
             "line-copies",
         )
-        found = near if found is None else found.unionByName(near)
-        if last:
-            break
-        left = _stored(left.join(partners, "run").where("partner < line").drop("partner").join(near, "key", "left_anti"), "line-runs")
-    return gone.limit(0) if found is None else found
+        found = found.unionByName(near)
+        last = partners.where(F.col("place") == most).select("run", F.col("partner").alias("last"))
+        later = left.join(last, "run").where("line > last").drop("last")
+        left = _stored(later.join(near, "key", "left_anti"), "line-runs")
+    return found
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
