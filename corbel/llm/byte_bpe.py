@@ -120,9 +120,13 @@ def split_pieces(characters: np.ndarray, text_starts: np.ndarray, kinds: np.ndar
 
 
 class PieceCoder:
-    """Encodes and decodes pieces by a rank file, and remembers those it has seen."""
+    """Encodes and decodes pieces by a rank file, and remembers those it has seen.
 
-    def __init__(self, rank_file: str):
+    ``decodes`` tells whether seen pieces are decoded again too, which takes time and memory.
+    """
+
+    def __init__(self, rank_file: str, decodes: bool = True):
+        self.decodes = decodes
         self.ranks = read_ranks(rank_file)
         self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         self.kinds = _character_kinds()
@@ -213,25 +217,27 @@ class PieceCoder:
         if new:
             pieces = [joined[starts[where[i]] : ends[where[i]]].encode() for i in new]
             ids = self.encode_pieces(pieces)
-            for i, piece_ids, decoded in zip(new, ids, self.decode(ids)):
+            for i, piece_ids in zip(new, ids):
                 found[i] = self.slots[int(distinct[i])] = len(self.ids)
                 self.ids.append(np.array(piece_ids, dtype="<u4").tobytes())
-                self.decoded.append(decoded)
+            if self.decodes:
+                self.decoded += self.decode(ids)
         slots = np.array(found, dtype=np.int64)[inverse].tolist() if found else []
         bounds = np.searchsorted(starts, edges).tolist()
         for a, b in zip(bounds, bounds[1:]):
             yield slots[a:b]
 
 
-_coders: dict[str, PieceCoder] = {}
+_coders: dict[tuple[str, bool], PieceCoder] = {}
 
 
-def _coder(rank_file: str) -> PieceCoder:
-    if rank_file not in _coders:
-        _coders[rank_file] = PieceCoder(rank_file)
-    if len(_coders[rank_file].ids) > KNOWN_PIECES:
-        _coders[rank_file].forget()
-    return _coders[rank_file]
+def _coder(rank_file: str, decodes: bool = True) -> PieceCoder:
+    place = rank_file, decodes
+    if place not in _coders:
+        _coders[place] = PieceCoder(rank_file, decodes)
+    if len(_coders[place].ids) > KNOWN_PIECES:
+        _coders[place].forget()
+    return _coders[place]
 
 
 def _slabs(texts: list[str]) -> Iterator[list[str]]:
@@ -252,7 +258,7 @@ def _encode_batches(rank_file: str, digests: bool):
         for batch in batches:
             ids, decoded, counts = [], [], []
             for slab in _slabs([t or "" for t in batch.column(batch.num_columns - 1).to_pylist()]):
-                coder = _coder(rank_file)
+                coder = _coder(rank_file, digests)
                 for slots in coder.look_up(slab):
                     tokens = b"".join(map(coder.ids.__getitem__, slots))
                     counts.append(len(tokens) // 4)
