@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +33,12 @@ PROBED = 0.85
 #: Width of a block of columns, and how sure a test must be (standard deviations, roughly).
 COLUMNS, DOUBT = 16, 2.1
 MOST_LISTS = 1024
-#: Vectors of a list that are searched together.
-BLOCK_VECTORS = 2048
+#: Vectors of a list that are searched together, and the parts that they are packed in before that.
+BLOCK_VECTORS, PART_VECTORS = 2048, 256
+#: What a task compares at a time: queries with candidates, and then pairs in double precision.
+QUERIES_AT_ONCE, VECTORS_AT_ONCE, PAIRS_AT_ONCE = 256, 512, 1 << 14
 #: A query's bound admits so many times the neighbours asked for, as some lie in lists it does not probe.
-SPARE = 6
+SPARE = 3
 
 
 @dataclass
@@ -50,6 +52,7 @@ class Index:
 
     def turned(self, vectors: np.ndarray, candidates: bool) -> np.ndarray:
         """Rotated vectors; candidates are first brought to the common length."""
+        vectors = vectors.astype(np.float64, copy=False)
         spare = np.maximum(self.longest - np.einsum("ij,ij->i", vectors, vectors), 0) if candidates else np.zeros(len(vectors))
         return (np.c_[vectors, np.sqrt(spare)] @ self.rotation).astype(np.float32)
 
@@ -76,10 +79,11 @@ def build_index(sample: np.ndarray, longest: float, lists: int, seed: int = 0) -
     return index
 
 
-def scan(queries: np.ndarray, bounds: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def scan(queries: np.ndarray, bounds: np.ndarray, vectors: np.ndarray, room: float = 1e-6) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (query, candidate) that no test has ruled out.
 
-    ``bounds`` are squared distances within which every query has enough neighbours anyway.
+    ``bounds`` are squared distances within which every query has enough neighbours anyway, and
+    ``room`` is what rounding may add to a distance.
     """
     size = queries.shape[1]
     query = candidate = so_far = None
@@ -93,58 +97,97 @@ def scan(queries: np.ndarray, bounds: np.ndarray, vectors: np.ndarray) -> tuple[
             part = so_far
         seen = min(start + COLUMNS, size)
         slack = (1 + DOUBT / math.sqrt(seen)) ** 2 if seen < size else 1 + 1e-5
-        limit = bounds * slack * seen / size
+        limit = bounds * slack * seen / size + room
         if query is None:
-            query, candidate = np.nonzero(part <= limit[:, None] + 1e-6)
+            query, candidate = np.nonzero(part <= limit[:, None])
             so_far = part[query, candidate]
         else:
-            kept = part <= limit[query] + 1e-6
+            kept = part <= limit[query]
             query, candidate, so_far = query[kept], candidate[kept], so_far[kept]
     return query, candidate
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    return np.asarray(column.flatten(), dtype=np.float64).reshape(len(column), -1)
+def _products(a: np.ndarray, b: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Inner products of the pairs of rows ``left`` and ``right``, in double precision."""
+    out = np.empty(len(left))
+    for at in range(0, len(left), PAIRS_AT_ONCE):
+        own = slice(at, at + PAIRS_AT_ONCE)
+        out[own] = np.einsum("ij,ij->i", a[left[own]].astype(np.float64), b[right[own]].astype(np.float64))
+    return out
 
 
-def _listed(index: Index, k: int, queries: bool):
+def closest(
+    index: Index, queries: np.ndarray, bounds: np.ndarray, vectors: np.ndarray, k: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """``query, candidate, score`` of the ``k`` best candidates of each query, and of all equal to the last.
+
+    Works through ``QUERIES_AT_ONCE`` queries and ``VECTORS_AT_ONCE`` candidates at a time, so memory does not grow
+    with the pairs that survive, and tightens a query's bound once it has ``k`` candidates.
+    """
+    turned = index.turned(vectors, candidates=True)
+    for start in range(0, len(queries), QUERIES_AT_ONCE):
+        asked = queries[start : start + QUERIES_AT_ONCE]
+        sought = index.turned(asked, candidates=False)
+        norms = np.einsum("ij,ij->i", asked, asked, dtype=np.float64)
+        limits = bounds[start : start + QUERIES_AT_ONCE].copy()
+        query = candidate = np.zeros(0, np.int64)
+        scores = np.zeros(0)
+        for at in range(0, len(vectors), VECTORS_AT_ONCE):
+            left, right = scan(sought, limits, turned[at : at + VECTORS_AT_ONCE], room=1e-5 * index.longest)
+            query, candidate = np.r_[query, left], np.r_[candidate, right + at]
+            scores = np.r_[scores, _products(asked, vectors, left, right + at)]
+            order = np.lexsort((-scores, query))
+            query, candidate, scores = query[order], candidate[order], scores[order]
+            first = np.searchsorted(query, np.arange(len(asked) + 1))
+            full = np.flatnonzero(np.diff(first) >= k)
+            last = np.full(len(asked), -np.inf)
+            last[full] = scores[first[full] + k - 1]
+            limits = np.minimum(limits, norms + index.longest - 2 * last)
+            kept = scores >= last[query]
+            query, candidate, scores = query[kept], candidate[kept], scores[kept]
+        yield query + start, candidate, scores
+
+
+def _listed(index: Index, k: int, queries: bool, kind: str):
     """Pack vectors by list: a candidate lies in one, a query goes to all that it probes."""
     probed = math.ceil(PROBED * len(index.centres)) if queries else 1
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            keys, vectors = batch.column(0).to_numpy(), _matrix(batch.column(1))
-            turned = index.turned(vectors, candidates=not queries)
-            lists = np.argsort(squared_distances(turned, index.centres), axis=1)[:, :probed]
-            bounds = np.full(len(keys), np.inf)
-            known = SPARE * k
-            if queries and len(index.sample) > known:
-                for at in range(0, len(keys), 512):
-                    near = squared_distances(turned[at : at + 512], index.sample)
-                    bounds[at : at + 512] = np.partition(near, known, axis=1)[:, known]
-            for number in np.unique(lists):
-                own = np.flatnonzero((lists == number).any(axis=1))
-                yield pa.record_batch(
-                    {
-                        "list": pa.array([int(number)], pa.int32()),
-                        "keys": pa.array([keys[own].astype(np.int64).tobytes()]),
-                        "vectors": pa.array([vectors[own].tobytes()]),
-                        "turned": pa.array([turned[own].tobytes()]),
-                        "bounds": pa.array([bounds[own].tobytes()]),
-                    }
-                )
+        for whole in batches:
+            for start in range(0, whole.num_rows, BLOCK_VECTORS):
+                batch = whole.slice(start, BLOCK_VECTORS)
+                keys = batch.column(0).to_numpy().astype(np.int64)
+                vectors = np.asarray(batch.column(1).flatten(), dtype=kind).reshape(len(keys), -1)
+                turned = index.turned(vectors, candidates=not queries)
+                lists = np.argsort(squared_distances(turned, index.centres), axis=1)[:, :probed]
+                bounds = np.full(len(keys), np.inf)
+                known = SPARE * k
+                if queries and len(index.sample) > known:
+                    for at in range(0, len(keys), QUERIES_AT_ONCE):
+                        near = squared_distances(turned[at : at + QUERIES_AT_ONCE], index.sample)
+                        bounds[at : at + QUERIES_AT_ONCE] = np.partition(near, known, axis=1)[:, known]
+                for number in np.unique(lists):
+                    own = np.flatnonzero((lists == number).any(axis=1))
+                    for at in range(0, len(own), PART_VECTORS):
+                        part = own[at : at + PART_VECTORS]
+                        yield pa.record_batch(
+                            {
+                                "list": pa.array([int(number)], pa.int32()),
+                                "keys": pa.array([keys[part].tobytes()]),
+                                "vectors": pa.array([vectors[part].tobytes()]),
+                                "bounds": pa.array([bounds[part].tobytes()]),
+                            }
+                        )
 
     return pack
 
 
-_PACKED = "list int, keys binary, vectors binary, turned binary, bounds binary"
+_PACKED = "list int, keys binary, vectors binary, bounds binary"
 
 
 def _joined(table: pa.Table) -> pa.Table:
     """The packed vectors of several rows in one."""
-    columns = {name: [b"".join(table.column(name).to_pylist())] for name in table.schema.names if name != "list"}
+    columns = {name: [b"".join(table.column(name).to_pylist())] for name in ("keys", "vectors", "bounds")}
     return pa.table({"list": table.column("list").slice(0, 1)} | {name: pa.array(v, pa.binary()) for name, v in columns.items()})
 
 
@@ -154,29 +197,22 @@ def _in_blocks(packed: DataFrame) -> DataFrame:
     packed.write.parquet(path)
     parts = packed.sparkSession.read.parquet(path)
     blocks = parts.groupBy("list").agg(F.ceil(F.sum(F.octet_length("keys")) / (8 * BLOCK_VECTORS)).alias("blocks"))
-    dealt = parts.join(blocks, "list").withColumn("block", F.pmod(F.xxhash64("keys"), F.col("blocks")))
-    return dealt.drop("blocks").groupBy("list", "block").applyInArrow(lambda t: _joined(t.drop_columns(["block"])), _PACKED)
+    dealt = parts.join(F.broadcast(blocks), "list").withColumn("block", F.pmod(F.xxhash64("keys"), F.col("blocks")))
+    return dealt.drop("blocks").groupBy("list", "block").applyInArrow(_joined, _PACKED)
+
 
+def _scan_units(index: Index, k: int, kind: str):
+    size = len(index.rotation) - 1
 
-def _scan_units(size: int, k: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for unit in batch.to_pylist():
-                array = lambda name, kind, width: np.frombuffer(unit[name], kind).reshape((-1, width) if width else -1)
-                keys, query_keys = array("keys", np.int64, 0), array("query_keys", np.int64, 0)
-                vectors, query_vectors = array("vectors", np.float64, size), array("query_vectors", np.float64, size)
-                bounds = array("query_bounds", np.float64, 0)
-                query, candidate = scan(array("query_turned", np.float32, size + 1), bounds, array("turned", np.float32, size + 1))
-                scores = np.einsum("ij,ij->i", query_vectors[query], vectors[candidate])
-                order = np.lexsort((-scores, query))
-                query, candidate, scores = query[order], candidate[order], scores[order]
-                within = np.arange(len(query)) - np.searchsorted(query, query)
-                # equal scores at the edge all stay, as ids decide between them later
-                last = scores[np.minimum(np.searchsorted(query, query) + k, len(query) - 1)] if len(query) else scores
-                kept = (within <= k) | (scores == last)
-                yield pa.record_batch(
-                    {"query_key": query_keys[query[kept]], "key": keys[candidate[kept]], "score": scores[kept]}
-                )
+            for row in range(batch.num_rows):
+                array = lambda name, of: np.frombuffer(batch.column(name)[row].as_buffer(), of)
+                keys, query_keys = array("keys", np.int64), array("query_keys", np.int64)
+                vectors, queries = array("vectors", kind).reshape(-1, size), array("query_vectors", kind).reshape(-1, size)
+                # one more than asked for, as a query may find itself
+                for query, candidate, scores in closest(index, queries, array("query_bounds", np.float64), vectors, k + 1):
+                    yield pa.record_batch({"query_key": query_keys[query], "key": keys[candidate], "score": scores})
 
     return search
 
@@ -192,31 +228,34 @@ def nearest(rows: DataFrame, is_query, k: int = 20) -> DataFrame:
     """
     spark = rows.sparkSession
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
+    single = rows.schema["embedding"].dataType.simpleString() == "array<float>"
+    number, kind = ("float", "<f4") if single else ("double", "<f8")
     valid = rows.select(
-        F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"), is_query.alias("is_query")
+        F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast(f"array<{number}>").alias("embedding"), is_query.alias("is_query")
     ).where(F.col("vec_id").isNotNull() & F.forall("embedding", finite) & F.exists("embedding", lambda x: x != 0))
     shapes = valid.groupBy(F.size("embedding").alias("size")).agg(
-        F.count("*").alias("n"), F.max(F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x * x)).alias("longest")
+        F.count("*").alias("n"), F.max(F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double"))).alias("longest")
     )
     usual = shapes.orderBy(F.desc("n"), "size").first()
     schema = "query_id long, rank int, vec_id long, score double"
     if usual is None:
         return spark.createDataFrame([], schema)
     keyed = valid.where(F.size("embedding") == usual["size"]).withColumn("key", F.xxhash64("embedding"))
-    lists = max(1, min(MOST_LISTS, round(math.sqrt(usual["n"]) / 4)))
+    lists = max(1, min(MOST_LISTS, round(math.sqrt(usual["n"]) / 8)))
     # of equal vectors, only the k + 1 smallest ids can be among the k nearest of another row
     by_id = Window.partitionBy("key").orderBy("vec_id")
     holders = keyed.withColumn("place", F.row_number().over(by_id)).where(F.col("place") <= k + 1)
     vectors = holders.where("place = 1").select("key", "embedding")
     sample = [r.embedding for r in vectors.orderBy(F.xxhash64("key"), "key").limit(SAMPLE_VECTORS).select("embedding").collect()]
-    index = build_index(np.array(sample), usual["longest"], lists)
+    index = build_index(np.array(sample, dtype=np.float64), usual["longest"], lists)
 
     asked = keyed.where("is_query").select("key", "vec_id", "embedding")
-    stored = _in_blocks(vectors.mapInArrow(_listed(index, k, queries=False), _PACKED)).drop("bounds")
+    stored = _in_blocks(vectors.mapInArrow(_listed(index, k, False, kind), _PACKED)).drop("bounds")
     asked_once = asked.dropDuplicates(["key"]).select("key", "embedding")
-    queries = _in_blocks(asked_once.mapInArrow(_listed(index, k, queries=True), _PACKED))
-    units = stored.join(queries.toDF("list", "query_keys", "query_vectors", "query_turned", "query_bounds"), "list").drop("list")
-    found = units.mapInArrow(_scan_units(usual["size"], k), "query_key long, key long, score double")
+    queries = _in_blocks(asked_once.mapInArrow(_listed(index, k, True, kind), _PACKED))
+    units = stored.join(queries.toDF("list", "query_keys", "query_vectors", "query_bounds"), "list").drop("list")
+    lean = replace(index, sample=index.sample[:0])
+    found = units.mapInArrow(_scan_units(lean, k, kind), "query_key long, key long, score double")
 
     ids = holders.groupBy("key").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
     best = Window.partitionBy("query_key").orderBy(F.desc("score"), F.col("ids")[0])
