@@ -11,7 +11,8 @@ distinct n-gram it holds, the answers are joined from the count tables, and bloc
 in one task, which sums them for each text. A block bounds what such a task holds, and a frequent
 n-gram is asked for once per block rather than once per use.
 
-A document is kept if its perplexity is within the range of the trusted documents of its language.
+A document is kept if its perplexity is within the range of trusted documents of its language that the
+model has not seen.
 """
 
 from __future__ import annotations
@@ -32,8 +33,12 @@ from corbel.sources.tables import read_table
 
 ORDER = 5
 BLOCK_BYTES = 5 << 23
+#: One in so many trusted texts is kept from the model, to set the thresholds with.
+HELD_OUT = 5
 #: Share of a language's trusted documents within the threshold, and the room beyond it.
-QUANTILE, MARGIN = 0.99, 1.2
+QUANTILE, MARGIN = 0.99, 1.05
+#: Words of 64 bits in the filter that picks out rows with trusted ids before they are joined.
+FILTER_WORDS = 1 << 19
 
 #: Stands before and after every text, so that its first bytes have a context too.
 GAP = b"\n" * (ORDER - 1)
@@ -201,21 +206,50 @@ def score(rows: DataFrame, text: str, model: list[DataFrame]) -> DataFrame:
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_sum_up, (fields("{}") + ", perplexity double")[2:])
 
 
+def _in_filter(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` with ``_hit``: false only if ``doc_id`` isn't in ``ids``. At most ``FILTER_WORDS`` rows are broadcast."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(64 * FILTER_WORDS))
+    bit = F.expr("shiftleft(1L, CAST(_place % 64 AS INT))")
+    word = F.floor(F.col("_place") / 64)
+    words = ids.select(place.alias("_place")).groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    hit = F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))
+    placed = rows.withColumn("_place", place).withColumn("_word", word).join(F.broadcast(words), "_word", "left")
+    return placed.select(*[F.col(f"`{c}`") for c in rows.columns], hit.alias("_hit"))
+
+
+def with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``rows`` whose ``doc_id`` is in ``ids``, without sending most of them through a shuffle.
+
+    A first filter holds ``ids``; a second one holds the other ids that the first lets through, which ids alone
+    tell. A row in the first and not in the second is in ``ids`` for certain, and only rows in both are joined.
+    Filters have a fixed size: the more ids there are, the more rows are joined.
+    """
+    through = _in_filter(rows.select("doc_id"), ids).where("_hit").select("doc_id")
+    wrong = through.join(ids, "doc_id", "left_anti").distinct()
+    likely = _in_filter(_in_filter(rows, ids).where("_hit").drop("_hit"), wrong)
+    certain, doubtful = likely.where("NOT _hit").drop("_hit"), likely.where("_hit").drop("_hit")
+    return certain.unionByName(doubtful.join(ids, "doc_id", "left_semi").select(*certain.columns))
+
+
 def judge(documents: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """``doc_id, lang, perplexity, threshold, keep`` for every row of ``documents``.
 
-    ``trusted_ids`` holds the ``doc_id`` of trusted documents. The threshold of a language is
-    ``MARGIN`` times the ``QUANTILE`` of its trusted documents' perplexity. Documents without
+    ``trusted_ids`` holds the ``doc_id`` of trusted documents. The model learns from all of their texts but
+    one in ``HELD_OUT``. The threshold of a language is ``MARGIN`` times the ``QUANTILE`` of the perplexity of its
+    trusted documents that the model has not seen, or of all trusted ones if it has seen them all. Documents without
     text are not kept; those of a language without trusted documents have no threshold
     and stay. Documents without a language form one group. Repeated rows are judged alike.
     """
-    ids = trusted_ids.select("doc_id").where("doc_id IS NOT NULL").distinct()
-    model = fit(documents.join(ids, "doc_id", "left_semi"))
-    scored = _written(score(documents.select("doc_id", "lang", "text"), "text", model), "perplexity")
+    ids = trusted_ids.select(F.col("doc_id").cast(documents.schema["doc_id"].dataType)).where("doc_id IS NOT NULL").distinct()
+    unseen = F.pmod(F.xxhash64("text"), F.lit(HELD_OUT)) == 0  # equal texts fall on the same side
+    model = fit(with_ids(documents.select("doc_id", "text").where(~unseen), ids))
+    rows = documents.select("doc_id", "lang", unseen.alias("unseen"), "text")
+    scored = _written(score(rows, "text", model), "perplexity")
+    quantile = lambda values: F.percentile_approx(values, QUANTILE, 10_000)
     limits = (
         scored.join(ids, "doc_id", "left_semi")
         .groupBy(F.col("lang").alias("_lang"))
-        .agg((F.percentile_approx("perplexity", QUANTILE, 10_000) * MARGIN).alias("threshold"))
+        .agg((F.coalesce(quantile(F.when(F.col("unseen"), F.col("perplexity"))), quantile(F.col("perplexity"))) * MARGIN).alias("threshold"))
     )
     return scored.join(limits, F.col("lang").eqNullSafe(F.col("_lang")), "left").select(
         "doc_id",

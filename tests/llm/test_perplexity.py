@@ -100,3 +100,20 @@ def test_empty_tables(spark):
     nobody = spark.createDataFrame([], "doc_id long")
     assert [r.keep for r in px.judge(documents, nobody).collect()] == [True]
     assert px.judge(documents.limit(0), nobody).count() == 0
+
+
+@pytest.mark.parametrize("words", [1, px.FILTER_WORDS])
+def test_rows_with_given_ids(spark, monkeypatch, words):
+    monkeypatch.setattr(px, "FILTER_WORDS", words)  # one word lets many other rows through to the exact join
+    rows = spark.createDataFrame([(i, str(i)) for i in [*range(-50, 200), 7, None]], "doc_id long, text string")
+    ids = spark.createDataFrame([(i,) for i in [-50, 7, 63, 64, 199, 1000]], "doc_id long")
+    assert sorted(r.doc_id for r in px.with_ids(rows, ids).collect()) == [-50, 7, 7, 63, 64, 199]
+    assert px.with_ids(rows, ids.limit(0)).count() == 0
+
+
+def test_good_texts_the_model_has_not_seen_stay(spark):
+    r = random.Random(4)
+    good = [(i, "aa", prose(r, 60), "x") for i in range(400)]
+    trusted = spark.createDataFrame([(i,) for i in range(0, 400, 2)], "doc_id long")
+    kept = {row.doc_id for row in px.judge(spark.createDataFrame(good, SCHEMA), trusted).collect() if row.keep}
+    assert len(kept & set(range(1, 400, 2))) >= 190 and len(kept & set(range(0, 400, 2))) >= 190
