@@ -9,9 +9,10 @@ join finds every link, whatever the size of a group:
    shared n-grams are fewer than the overlap it needs has no partner and stops here.
    n-grams that repeat within a batch of documents are settled on the spot and only
    announced to the others, so a passage found everywhere does not pile up in one task.
-2. *Families.* In hash order, two linked sets must have an n-gram in common among the
+2. *Families.* In any common order, two linked sets must have an n-gram in common among the
    first few of each. Connecting sets through those n-grams yields families that no link
-   leaves. A large family is cut into blocks, and each pair of blocks is one unit of work.
+   leaves. Frequent n-grams come last, so a passage that many documents quote doesn't join
+   their families. A large family is cut into blocks, and each pair of blocks is one unit of work.
 3. *Prefix-tree join.* A unit stores its sets, in one global order of n-grams, in a trie
    and walks it once for all probing sets together. Sets with a common beginning share the
    overlaps counted so far, and a subtree is left as soon as no probe can still reach the
@@ -39,6 +40,8 @@ BYTES_PER_BUCKET = 16 << 20
 #: Sets and n-grams in one block of a large family; a unit of work holds two blocks.
 BLOCK_SETS = 1000
 BLOCK_NGRAMS = 1_000_000
+#: n-grams in two to this power of sets or more are frequent.
+FREQUENT_LEVEL = 3
 
 _MANY = np.uint16(65535)
 
@@ -241,6 +244,17 @@ def _stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _frequent_last(sets: DataFrame) -> DataFrame:
+    """``sets`` with ``tokens`` in one order for all: those in few sets by value, then the others by how many hold them."""
+    held = sets.select("set_key", F.explode("tokens").alias("token"))
+    level = F.floor(F.log2(F.count("*"))).cast("int")
+    frequent = held.groupBy("token").agg(level.alias("level")).where(F.col("level") >= FREQUENT_LEVEL)
+    last = held.join(frequent, "token").groupBy("set_key").agg(F.sort_array(F.collect_list(F.struct("level", "token"))).alias("last"))
+    late = F.transform("last", lambda t: t["token"])
+    ordered = F.when(F.col("last").isNull(), F.col("tokens")).otherwise(F.concat(F.array_except("tokens", late), late))
+    return sets.join(last, "set_key", "left").withColumn("tokens", ordered).drop("last")
+
+
 def similar_sets(documents: DataFrame, n: int = 5, similarity: float = 0.8) -> DataFrame:
     """``doc_id, text_key, n_shingles, component_id, group_key`` for every row of ``documents``.
 
@@ -278,7 +292,7 @@ def similar_sets(documents: DataFrame, n: int = 5, similarity: float = 0.8) -> D
     )
 
     needed = F.expr(f"CAST((n_shingles * {percent} + 99) DIV 100 AS INT)")
-    openings = candidates.select(
+    openings = _frequent_last(candidates).select(
         "set_key", F.explode(F.slice("tokens", F.lit(1), F.size("tokens") - needed + 1)).alias("token")
     )
     leaders = openings.groupBy("token").agg(F.min("set_key").alias("dst"), F.max("set_key").alias("last"))
