@@ -102,6 +102,19 @@ def test_tree_walk_finds_all_components(probing):
     assert true and components(list(enumerate(found.tolist()))) == components(true)
 
 
+def test_a_passage_in_many_documents(spark):
+    r = random.Random(5)
+    words = lambda n: ["".join(r.choices("abcdefgh", k=6)) for _ in range(n)]
+    passage, texts = words(40), []
+    for _ in range(30):
+        base = words(60) + passage
+        texts += [" ".join(base), " ".join(base[1:]), " ".join(base + words(1))]
+    base = words(50) + passage
+    texts += [" ".join(base + words(1)) for _ in range(20)]  # a group whose own n-grams are frequent too
+    rows = [(i, t, "x", "y") for i, t in enumerate(texts)]
+    assert result(sd.similar_sets(spark.createDataFrame(rows, SCHEMA))) == expected(rows)
+
+
 def test_empty_table(spark):
     assert sd.similar_sets(spark.createDataFrame([], SCHEMA)).count() == 0
 
