@@ -38,7 +38,7 @@ BLOCK_VECTORS, PART_VECTORS = 2048, 256
 #: What a task compares at a time: queries with candidates, and then pairs in double precision.
 QUERIES_AT_ONCE, VECTORS_AT_ONCE, PAIRS_AT_ONCE = 256, 512, 1 << 14
 #: A query's bound admits so many times the neighbours asked for, as some lie in lists it does not probe.
-SPARE = 3
+SPARE = 8
 
 
 @dataclass
