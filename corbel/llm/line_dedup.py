@@ -18,7 +18,11 @@ quote from bringing these together. Only lines that share as many runs with othe
 would go on. They meet by runs of six words, of which near copies share one in the same way, and are compared
 with the earliest lines of each, in rounds: the fewer are left, the more of them at once.
 
-What lines share is found from packed hashes, nine bytes for each half or run, dealt out by hash.
+Most lines that meet only quote the same passage. An edit changes the number of times that words occur by
+two at most, so a tally of the words of each line tells these apart before any text is compared.
+
+What lines share is found from packed hashes, nine bytes for each half or run, dealt out by hash. The
+texts of lines that share enough are then taken out of the documents once, and all later steps read only those.
 """
 
 from __future__ import annotations
@@ -33,7 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
-from corbel.llm.text_columns import free_name
+from corbel.llm.text_columns import free_name, slabs
 from corbel.llm.text_hashing import NON_SPACE, deletion_hashes, hash_words, mix, ngram_hashes, stretch_hashes
 from corbel.session import fresh_path
 from corbel.sources.tables import read_table
@@ -45,8 +49,6 @@ FILTER_BITS = 26
 
 #: Longer lines may differ by one more edit for every so many words.
 WORDS_PER_EDIT = 10
-#: Bytes of text looked at together, exceeded by one text at most.
-SLAB_BYTES = 1 << 22
 #: Words in a run, of which near copies share many, and in a long one, of which they share one and others hardly any.
 RUN, LONG_RUN = 3, 6
 #: Bits by which common runs are told from rare ones.
@@ -54,21 +56,13 @@ RANK_BITS = 22
 #: One document in so many is read to tell common runs from rare ones.
 SAMPLE = 64
 #: Pairs of lines that one round compares, for every line and run there was at first.
-PAIRS_PER_ROW = 4
+PAIRS_PER_ROW = 1
+#: Counters in the tally of a line's words.
+TALLY = 64
 
 _WHOLE = -1
 
 
-def _slabs(batches: Iterator[pa.RecordBatch], column: int = 0) -> Iterator[pa.RecordBatch]:
-    """The rows of all batches, in batches of about ``SLAB_BYTES`` of text."""
-    for batch in batches:
-        sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
-        bounds = [0, *(np.flatnonzero(np.diff(sizes // SLAB_BYTES)) + 1).tolist(), len(sizes)]
-        for start, end in zip(bounds, bounds[1:]):
-            if end > start:
-                yield batch.slice(start, end - start)
-
-
 def _lines(texts: pa.Array, least: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, pa.Array]:
     """Of all lines of at least ``least`` words: text, line number, words one after another, their counts, and the lines."""
     parts = pc.split_pattern(pc.fill_null(texts, ""), "\n")
@@ -102,7 +96,7 @@ def _half_keys(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _slabs(batches, 2):
+    for batch in slabs(batches, 2):
         owner, number, words, counts, _ = _lines(batch.column(2))
         yield pa.record_batch(
             {
@@ -153,7 +147,7 @@ def _packed(pieces_of, groups: int):
     """Pieces of all lines, packed and dealt to ``groups`` (a power of two) by their hash."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slabs(batches):
+        for batch in slabs(batches):
             pieces, lines, needed = pieces_of(batch.column(0))
             group = ((pieces >> np.uint64(32)) & np.uint64(groups - 1)).astype(np.int32)
             order = np.argsort(group, kind="stable")
@@ -191,38 +185,46 @@ def _likely_lines(texts: DataFrame, ranks: np.ndarray) -> tuple[np.ndarray, np.n
     return _filter_of(likely.where("needed = 0")), _filter_of(likely.where("needed > 0"))
 
 
+def _texts_of(wanted: np.ndarray):
+    """Key and text of the lines in the filter ``wanted``."""
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slabs(batches):
+            _, _, words, counts, lines = _lines(batch.column(0), LEAST_WORDS)
+            keys = _line_keys(words, counts)
+            first = np.unique(keys, return_index=True)[1]
+            first = first[_passes(keys[first], wanted)]
+            yield pa.record_batch({"key": keys[first], "words": lines.take(pa.array(first))})
+
+    return emit
+
+
+def _chosen_words(batch: pa.RecordBatch, wanted: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words, word counts, keys and numbers of the lines ``line, words`` in a filter that have at least ``least`` words."""
+    words, counts = hash_words(batch.column(1), NON_SPACE)
+    keys = _line_keys(words, counts)
+    chosen = _passes(keys, wanted) & (counts >= least)
+    return words[np.repeat(chosen, counts)], counts[chosen], keys[chosen], batch.column(0).to_numpy()[chosen]
+
+
 def _variants(shared: np.ndarray):
     """Every variant of each line in the filter: the line itself, and without each of its words."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slabs(batches):
-            words, counts, keys = _distinct_lines(batch.column(0), LEAST_WORDS)
-            chosen = _passes(keys, shared)
-            words, counts, keys = words[np.repeat(chosen, counts)], counts[chosen], keys[chosen]
+        for batch in slabs(batches, 1):
+            words, counts, keys, lines = _chosen_words(batch, shared, LEAST_WORDS)
             place = np.arange(len(words)) - np.repeat(np.cumsum(counts) - counts, counts)
             yield pa.record_batch(
                 {
                     "variant": np.r_[keys, deletion_hashes(words, counts).view(np.int64)],
                     "place": np.r_[np.full(len(keys), _WHOLE), place].astype(np.int32),
-                    "key": np.r_[keys, np.repeat(keys, counts)],
+                    "line": np.r_[lines, np.repeat(lines, counts)],
                 }
             )
 
     return emit
 
 
-def _texts_of(wanted: np.ndarray):
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slabs(batches):
-            _, _, words, counts, lines = _lines(batch.column(0), LEAST_WORDS)
-            keys = _line_keys(words, counts)
-            first = np.unique(keys, return_index=True)[1]
-            first = first[_passes(keys[first], wanted)]
-            yield pa.record_batch({"key": keys[first], "words": lines.take(pa.array(first))})
-
-    return emit
-
-
 def one_edit_apart(a: str, b: str) -> bool:
     """Whether one word put in, left out or replaced turns one line into the other (A-Z as a-z)."""
     a, b = sorted((a.encode().lower().split(), b.encode().lower().split()), key=len)  # at ASCII white space
@@ -252,7 +254,7 @@ def near_copies(a: str, b: str) -> bool:
 
 
 def _common_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _slabs(batches):
+    for batch in slabs(batches):
         _, _, words, counts, _ = _lines(batch.column(0), 2 * WORDS_PER_EDIT)
         both = [_rank_slots(ngram_hashes(words, counts, width)[0], width) for width in (RUN, LONG_RUN)]
         slots, times = np.unique(np.concatenate(both), return_counts=True)
@@ -302,26 +304,54 @@ def _likely_runs(ranks: np.ndarray, likely: np.ndarray):
     """The long runs by which near copies are found, for long lines in the filter ``likely``."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slabs(batches):
-            words, counts, keys = _distinct_lines(batch.column(0), 2 * WORDS_PER_EDIT)
-            chosen = _passes(keys, likely)
-            words, counts, keys = words[np.repeat(chosen, counts)], counts[chosen], keys[chosen]
+        for batch in slabs(batches, 1):
+            words, counts, _, lines = _chosen_words(batch, likely, 2 * WORDS_PER_EDIT)
             runs, line = _first_runs(words, counts, LONG_RUN, ranks, np.zeros_like(counts))
-            yield pa.record_batch({"run": runs.view(np.int64), "key": keys[line]})
+            yield pa.record_batch({"run": runs.view(np.int64), "line": lines[line]})
 
     return emit
 
 
+def word_tallies(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For every line, how many of its words fall to each of ``TALLY`` counters (255: or more)."""
+    slots = np.repeat(np.arange(len(counts)), counts) * TALLY + (words >> np.uint64(32)).astype(np.int64) % TALLY
+    return np.minimum(np.bincount(slots, minlength=len(counts) * TALLY), 255).astype(np.uint8).reshape(-1, TALLY)
+
+
+def may_be_near(tallies: np.ndarray, others: np.ndarray, counts: np.ndarray, other_counts: np.ndarray) -> np.ndarray:
+    """Which pairs of lines have tallies that near copies can have."""
+    apart = np.abs(tallies.astype(np.int16) - others).sum(axis=1)
+    return apart <= 2 * (np.minimum(counts, other_counts) // WORDS_PER_EDIT)
+
+
+def _tallied(likely: np.ndarray):
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slabs(batches, 1):
+            words, counts, _, lines = _chosen_words(batch, likely, 2 * WORDS_PER_EDIT)
+            tallies = [row.tobytes() for row in word_tallies(words, counts)]
+            yield pa.record_batch({"line": lines, "size": counts.astype(np.int64), "tally": pa.array(tallies, pa.binary())})
+
+    return emit
+
+
+def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        line, partner, size, partner_size = (batch.column(i).to_numpy() for i in range(4))
+        tallies = [np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, TALLY) for i in (4, 5)]
+        kept = may_be_near(*tallies, size, partner_size)
+        yield pa.record_batch({"line": line[kept], "partner": partner[kept]})
+
+
 def _verified_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kept = [near_copies(a, b) for a, b in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
-        yield pa.record_batch({"key": batch.column(0).filter(pa.array(kept, pa.bool_()))})
+        yield pa.record_batch({"line": batch.column(0).filter(pa.array(kept, pa.bool_()))})
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kept = [one_edit_apart(a, b) for a, b in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
-        yield pa.record_batch({"key": batch.column(0).filter(pa.array(kept, pa.bool_()))})
+        yield pa.record_batch({"line": batch.column(0).filter(pa.array(kept, pa.bool_()))})
 
 
 def _without_lines(at: int):
@@ -357,46 +387,43 @@ def _run_ranks(texts: DataFrame) -> np.ndarray:
     return ranks
 
 
-def _long_near_copies(texts: DataFrame, firsts: DataFrame, gone: DataFrame, ranks: np.ndarray, likely: np.ndarray) -> DataFrame:
-    """``key`` of long lines with an earlier near copy, sought among the lines in the filter ``likely`` but not in ``gone``.
+def _with_texts(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """``line, words, partner_words`` of pairs ``line, partner``."""
+    partners = lines.select(F.col("line").alias("partner"), F.col("words").alias("partner_words"))
+    return pairs.join(lines, "line").join(partners, "partner").select("line", "words", "partner_words")
+
+
+def _long_near_copies(lines: DataFrame, gone: DataFrame, ranks: np.ndarray, likely: np.ndarray) -> DataFrame:
+    """``line`` of long lines with an earlier near copy, sought among the lines in the filter ``likely`` but not in ``gone``.
 
     Of the lines that are left no two are near copies.
     """
-    runs = texts.mapInArrow(_likely_runs(ranks, likely), "run long, key long")
-    likely = runs.join(gone, "key", "left_anti").distinct()
-    crowded = likely.groupBy("run").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high").select("run")
-    left = _stored(
-        likely.join(crowded, "run", "left_semi").join(firsts, "key").select("run", "key", "line"),
-        "line-runs",
-    )
-    wanted = _filter_of(left.select("key"))
-    lines = _stored(
-        texts.mapInArrow(_texts_of(wanted), "key long, words string").groupBy("key").agg(F.min("words").alias("words")), "line-texts"
-    )
+    lines = lines.join(gone, "line", "left_anti")
+    runs = _stored(lines.mapInArrow(_likely_runs(ranks, likely), "run long, line long"), "line-runs")
+    crowded = runs.groupBy("run").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high").select("run")
+    left = _stored(runs.join(crowded, "run", "left_semi"), "line-runs")
+    tallies = _stored(lines.mapInArrow(_tallied(likely), "line long, size long, tally binary"), "line-tallies")
     found = gone.limit(0)
-    pairs = PAIRS_PER_ROW * left.count()
-    while rows := left.count():
-        # few rows are left once small groups are done, so large ones get more partners each time
-        most = max(1, pairs // rows)
+    rows = left.count()
+    pairs, most = PAIRS_PER_ROW * rows, 0
+    while rows:
+        # few rows are left once small groups are done; four times as many each round end large ones soon
+        most = max(1, pairs // rows, 4 * most)
         place = F.row_number().over(Window.partitionBy("run").orderBy("line"))
         partners = left.select("run", F.col("line").alias("partner"), place.alias("place")).where(F.col("place") <= most)
-        near = _stored(
-            left.join(partners, "run")
-            .where("partner < line")
-            .select("key", F.col("partner").alias("line"))
-            .distinct()
-            .join(firsts.select("line", F.col("key").alias("partner")), "line")
-            .join(lines, "key")
-            .join(lines.toDF("partner", "partner_words"), "partner")
-            .select("key", "words", "partner_words")
-            .mapInArrow(_verified_copies, "key long")
-            .distinct(),
-            "line-copies",
+        met = left.join(partners, "run").where("partner < line").select("line", "partner").distinct()
+        alike = (
+            met.join(tallies, "line")
+            .join(tallies.toDF("partner", "partner_size", "partner_tally"), "partner")
+            .select("line", "partner", "size", "partner_size", "tally", "partner_tally")
+            .mapInArrow(_alike, "line long, partner long")
         )
+        near = _stored(_with_texts(_stored(alike, "line-pairs"), lines).mapInArrow(_verified_copies, "line long").distinct(), "line-copies")
         found = found.unionByName(near)
         last = partners.where(F.col("place") == most).select("run", F.col("partner").alias("last"))
         later = left.join(last, "run").where("line > last").drop("last")
-        left = _stored(later.join(near, "key", "left_anti"), "line-runs")
+        left = _stored(later.join(near, "line", "left_anti"), "line-runs")
+        rows = left.count()
     return found
 
 
@@ -419,13 +446,11 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     ranks = _run_ranks(texts)
     candidates, likely = _likely_lines(texts, ranks)
 
-    variants = (
-        documents.select("text")
-        .mapInArrow(_variants(candidates), "variant long, place int, key long")
-        .distinct()
-        .join(firsts, "key")
-        .select("variant", "place", "line")
-    )
+    # lines that share enough with another one to be compared
+    shared = texts.mapInArrow(_texts_of(candidates | likely), "key long, words string").groupBy("key").agg(F.min("words").alias("words"))
+    shared = _stored(shared.join(firsts, "key").select("line", "words"), "line-texts")
+
+    variants = shared.mapInArrow(_variants(candidates), "variant long, place int, line long")
     same_key, same_place = Window.partitionBy("variant"), Window.partitionBy("variant", "place")
     whole, other = F.when(F.col("place") == _WHOLE, F.col("line")), F.when(F.col("place") != _WHOLE, F.col("line"))
     earliest = (
@@ -437,19 +462,9 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         .groupBy("line")
         .agg(F.min("partner").alias("partner"))
     )
-    numbers = firsts.select("line", "key")
-    pairs = _stored(earliest.join(numbers, "line").select("key", F.col("partner").alias("line")).join(numbers.withColumnRenamed("key", "partner"), "line").select("key", "partner"), "line-pairs")
-    wanted = _filter_of(pairs.select("key").unionByName(pairs.select(F.col("partner").alias("key"))))
-    words = _stored(texts.mapInArrow(_texts_of(wanted), "key long, words string").groupBy("key").agg(F.min("words").alias("words")), "line-texts")
-    near = (
-        pairs.join(words, "key")
-        .join(words.toDF("partner", "partner_words"), "partner")
-        .select("key", "words", "partner_words")
-        .mapInArrow(_verified, "key long")
-    )
-    near = _stored(near, "line-near")
-    near = near.unionByName(_long_near_copies(texts, firsts, near, ranks, likely)).withColumn("near", F.lit(True))
-    verdicts = _stored(firsts.drop("line").join(near, "key", "left"), "line-verdicts")
+    near = _stored(_with_texts(earliest, shared).mapInArrow(_verified, "line long"), "line-near")
+    near = near.unionByName(_long_near_copies(shared, near, ranks, likely)).withColumn("near", F.lit(True))
+    verdicts = _stored(firsts.join(near, "line", "left").drop("line"), "line-verdicts")
     return (
         lines.join(verdicts, "key")
         .where(F.col("near") | (position != F.col("first")))

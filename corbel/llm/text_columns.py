@@ -4,11 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+
+#: Bytes of text looked at together, exceeded by one text at most.
+SLAB_BYTES = 1 << 22
+
+
+def slabs(batches: Iterator[pa.RecordBatch], column: int = 0) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches, in batches of about ``SLAB_BYTES`` of text."""
+    for batch in batches:
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
+        bounds = [0, *(np.flatnonzero(np.diff(sizes // SLAB_BYTES)) + 1).tolist(), len(sizes)]
+        for start, end in zip(bounds, bounds[1:]):
+            if end > start:
+                yield batch.slice(start, end - start)
+
+
 def free_name(taken: Sequence[str]) -> str:
     """A column name that none of ``taken`` equals, in any case."""
     names = {c.lower() for c in taken}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -103,6 +104,29 @@ def test_long_lines_may_differ_by_more_words(spark, monkeypatch, pairs_per_row,
     assert any(distance(lines[i], lines[j]) > 1 for i in out if out[i] for j in range(i) if near(i, j))
 
 
+@given(st.lists(st.sampled_from("abcdef"), min_size=20, max_size=60), st.lists(st.tuples(st.integers(0, 59), st.sampled_from(["", "a", "x", "a b"])), max_size=4))
+def test_tallies_keep_all_near_copies(a, edits):
+    b = list(a)
+    for at, new in edits:
+        b[at : at + 1] = new.split()
+    words, counts = ld.hash_words(pa.array([" ".join(a), " ".join(b)]), ld.NON_SPACE)
+    tallies = ld.word_tallies(words, counts)
+    assert ld.may_be_near(tallies[:1], tallies[1:], counts[:1], counts[1:])[0] or not ld.near_copies(" ".join(a), " ".join(b))
+
+
+def test_a_passage_in_many_unlike_lines_takes_few_rounds(spark, monkeypatch):
+    rounds, stored = [], ld._stored
+    monkeypatch.setattr(ld, "_stored", lambda df, label: (rounds.append(label), stored(df, label))[1])
+    r = random.Random(3)
+    words = lambda n: ["".join(r.choices("abcdefgh", k=5)) for _ in range(n)]
+    quoted = words(22)
+    rows = [(i, " ".join(words(9) + quoted + words(9)), "", "") for i in range(120)]
+    rows.append((120, rows[7][1].replace(quoted[3], "x").replace(quoted[9], "y"), "", ""))
+    out = {x.doc_id: x.n_dropped for x in ld.drop_repeated_lines(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()}
+    assert out == {i: int(i == 120) for i in range(121)}
+    assert rounds.count("line-copies") < 10
+
+
 def test_words_are_split_as_they_are_hashed():
     assert ld.one_edit_apart("ten parts of 10\u00a0kg", "ten parts of 12\u00a0lb")
 
