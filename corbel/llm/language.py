@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from corbel.llm.text_columns import slabs
 from corbel.llm.text_hashing import utf8
 from corbel.sources.tables import read_table
 
@@ -215,17 +216,19 @@ def fit(documents: DataFrame, seed: int = 0) -> Network | None:
     return train(sorted((r.lang, r.text) for r in rows), seed=seed) if rows else None
 
 
-def _predict(network: Network | None):
+def _predict(network: Network | None, at: int):
+    """Read column ``at``, a few megabytes at a time, and put the result in place of the last column."""
+
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lettered = batch.column(batch.num_columns - 2).to_numpy(zero_copy_only=False).astype(bool)
+        for batch in slabs(batches, at):
+            lettered = batch.column(batch.num_columns - 1).to_numpy(zero_copy_only=False).astype(bool)
             names = np.full(len(lettered), UNDETERMINED, dtype=object)
             scores = np.zeros(len(lettered))
             if network is not None and lettered.any():
-                chances = text_probabilities(network, batch.column(batch.num_columns - 1).filter(pa.array(lettered)))
+                chances = text_probabilities(network, batch.column(at).filter(pa.array(lettered)))
                 names[lettered] = np.array(network.languages, dtype=object)[chances.argmax(axis=1)]
                 scores[lettered] = np.clip(chances.max(axis=1), 0, 1)
-            kept = {name: batch.column(i) for i, name in enumerate(batch.schema.names[:-2])}
+            kept = {name: batch.column(i) for i, name in enumerate(batch.schema.names[:-1])}
             yield pa.record_batch(kept | {"lang_pred": pa.array(names, pa.string()), "score": pa.array(scores)})
 
     return predict
@@ -238,11 +241,9 @@ def identify(documents: DataFrame, network: Network | None) -> DataFrame:
     ``und`` with score 0. Columns already named so are replaced.
     """
     kept = [c for c in documents.columns if c not in ("lang_pred", "score")]
-    source = documents.select(
-        *kept, F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("_lettered"), F.col("text").alias("_read")
-    )
-    schema = source.drop("_lettered", "_read").schema.add("lang_pred", "string").add("score", "double")
-    return source.mapInArrow(_predict(network), schema)
+    source = documents.select(*kept, F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("_lettered"))
+    schema = source.drop("_lettered").schema.add("lang_pred", "string").add("score", "double")
+    return source.mapInArrow(_predict(network, kept.index("text")), schema)
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

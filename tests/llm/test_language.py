@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from corbel.llm import language
@@ -47,6 +48,15 @@ def test_held_out_accuracy_and_odd_rows(spark, monkeypatch):
     assert all(0 <= r.score <= 1 for r in out) and len(out) == len(rows) + len(odd)
 
 
+def test_large_batches_are_read_in_parts():
+    rows = 12
+    text = "the wh sh on " * 80_000  # about a megabyte
+    batch = pa.record_batch({"text": pa.array([text] * rows), "_lettered": pa.array([True] * rows)})
+    parts = list(language._predict(None, 0)(iter([batch])))
+    assert sum(part.num_rows for part in parts) == rows and max(part.num_rows for part in parts) <= 5
+    assert parts[0].schema.names == ["text", "lang_pred", "score"]
+
+
 def test_no_labels(spark):
     df = spark.createDataFrame([(1, "some text", None, "x")], SCHEMA)
     assert language.fit(df) is None and language.fit(df.limit(0)) is None
