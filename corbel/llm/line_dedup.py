@@ -15,8 +15,9 @@ Long lines that are left are compared by their runs of three words. An edit chan
 most, so if all runs are put in one order, near copies have ``k`` in common among the first
 ``3 * edits + k`` of each. The order begins with rare runs, which keeps a passage that many lines
 quote from bringing these together. Only lines that share as many runs with others as a near copy
-would go on. They meet by runs of six words, of which near copies share one in the same way, and are compared
-with the earliest lines of each, in rounds: the fewer are left, the more of them at once.
+would go on. They meet by runs of six words, of which near copies share one in the same way. Every line is first
+compared with the earliest one of each run, which leaves hardly more than one line of each family of near copies.
+Those that are left are then compared with each other, run by run, in blocks of bounded size.
 
 Most lines that meet only quote the same passage. An edit changes the number of times that words occur by
 two at most, so a tally of the words of each line tells these apart before any text is compared.
@@ -55,8 +56,10 @@ RUN, LONG_RUN = 3, 6
 RANK_BITS = 22
 #: One document in so many is read to tell common runs from rare ones.
 SAMPLE = 64
-#: Pairs of lines that one round compares, for every line and run there was at first.
+#: Pairs that are compared together for every line of a run, in thousands (0: one); longer groups are dealt out in blocks.
 PAIRS_PER_ROW = 1
+#: Lines and runs that are compared together on average at most.
+BUCKET_ROWS = 20_000
 #: Counters in the tally of a line's words.
 TALLY = 64
 
@@ -342,6 +345,53 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"line": line[kept], "partner": partner[kept]})
 
 
+def _alike_in_units(bucket: pa.Table) -> pa.Table:
+    """Pairs of lines of the same unit that have tallies of near copies."""
+    bucket = bucket.sort_by([("unit", "ascending"), ("line", "ascending")])
+    unit, line, size = (bucket.column(name).to_numpy() for name in ("unit", "line", "size"))
+    tallies = np.frombuffer(b"".join(bucket.column("tally").to_pylist()), np.uint8).reshape(-1, TALLY)
+    lines, partners = [line[:0]], [line[:0]]
+    rows = np.arange(len(unit))
+    for ahead in range(1, len(unit)):  # every row with the one so far ahead of it
+        rows = rows[rows + ahead < len(unit)]
+        rows = rows[unit[rows + ahead] == unit[rows]]
+        if not len(rows):
+            break
+        a, b = size[rows + ahead], size[rows]
+        early = rows[np.abs(a - b) <= np.minimum(a, b) // WORDS_PER_EDIT]
+        early = early[may_be_near(tallies[early + ahead], tallies[early], size[early + ahead], size[early])]
+        lines.append(line[early + ahead])
+        partners.append(line[early])
+    return pa.table({"line": np.concatenate(lines), "partner": np.concatenate(partners)})
+
+
+def _alike_by_run(runs: DataFrame, tallies: DataFrame) -> DataFrame:
+    """``line, partner`` of all lines that share a run in ``runs`` and have tallies of near copies.
+
+    A run's lines are dealt out in blocks, and each unit of work holds the lines of one or two of them.
+    """
+    block = F.lit(max(1, 1000 * PAIRS_PER_ROW))
+    same_run = Window.partitionBy("run")
+    placed = runs.select(
+        "run",
+        "line",
+        F.floor((F.row_number().over(same_run.orderBy("line")) - 1) / block).alias("own"),
+        F.count("*").over(same_run).alias("lines"),
+    ).where("lines > 1")
+    dealt = placed.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("lines") - 1) / block))).alias("other"))
+    tasks = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(tasks, runs.count() // BUCKET_ROWS)
+    return (
+        dealt.select("line", F.xxhash64("run", F.least("own", "other"), F.greatest("own", "other")).alias("unit"))
+        .join(tallies, "line")
+        .withColumn("bucket", F.pmod("unit", F.lit(buckets)))
+        .repartition(tasks, "bucket")
+        .groupBy("bucket")
+        .applyInArrow(_alike_in_units, "line long, partner long")
+        .distinct()
+    )
+
+
 def _verified_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kept = [near_copies(a, b) for a, b in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
@@ -399,32 +449,28 @@ def _long_near_copies(lines: DataFrame, gone: DataFrame, ranks: np.ndarray, like
     Of the lines that are left no two are near copies.
     """
     lines = lines.join(gone, "line", "left_anti")
-    runs = _stored(lines.mapInArrow(_likely_runs(ranks, likely), "run long, line long"), "line-runs")
-    crowded = runs.groupBy("run").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high").select("run")
-    left = _stored(runs.join(crowded, "run", "left_semi"), "line-runs")
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def verified(alike: DataFrame) -> DataFrame:
+        pairs = _with_texts(_stored(alike, "line-pairs"), lines)
+        # few rows, but each takes long: they are spread over all tasks
+        return _stored(pairs.repartition(tasks).mapInArrow(_verified_copies, "line long").distinct(), "line-copies")
+
     tallies = _stored(lines.mapInArrow(_tallied(likely), "line long, size long, tally binary"), "line-tallies")
-    found = gone.limit(0)
-    rows = left.count()
-    pairs, most = PAIRS_PER_ROW * rows, 0
-    while rows:
-        # few rows are left once small groups are done; four times as many each round end large ones soon
-        most = max(1, pairs // rows, 4 * most)
-        place = F.row_number().over(Window.partitionBy("run").orderBy("line"))
-        partners = left.select("run", F.col("line").alias("partner"), place.alias("place")).where(F.col("place") <= most)
-        met = left.join(partners, "run").where("partner < line").select("line", "partner").distinct()
-        alike = (
-            met.join(tallies, "line")
-            .join(tallies.toDF("partner", "partner_size", "partner_tally"), "partner")
-            .select("line", "partner", "size", "partner_size", "tally", "partner_tally")
-            .mapInArrow(_alike, "line long, partner long")
-        )
-        near = _stored(_with_texts(_stored(alike, "line-pairs"), lines).mapInArrow(_verified_copies, "line long").distinct(), "line-copies")
-        found = found.unionByName(near)
-        last = partners.where(F.col("place") == most).select("run", F.col("partner").alias("last"))
-        later = left.join(last, "run").where("line > last").drop("last")
-        left = _stored(later.join(near, "line", "left_anti"), "line-runs")
-        rows = left.count()
-    return found
+    runs = lines.mapInArrow(_likely_runs(ranks, likely), "run long, line long")
+    earliest = F.min("line").over(Window.partitionBy("run"))
+    met = _stored(runs.withColumn("partner", earliest).where("partner < line"), "line-runs")
+    alike = (
+        met.select("line", "partner")
+        .distinct()
+        .join(tallies, "line")
+        .join(tallies.toDF("partner", "partner_size", "partner_tally"), "partner")
+        .select("line", "partner", "size", "partner_size", "tally", "partner_tally")
+        .mapInArrow(_alike, "line long, partner long")
+    )
+    near = verified(alike)
+    left = _stored(met.select("run", "line").join(near, "line", "left_anti"), "line-runs")
+    return near.unionByName(verified(_alike_by_run(left, tallies)))
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:

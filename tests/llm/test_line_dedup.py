@@ -135,3 +135,28 @@ def test_columns_with_any_name(spark):
     line = "five words are enough here"
     df = spark.createDataFrame([(1, line, 1, 2, 3), (2, line, 4, 5, 6)], "doc_id long, text string, _id int, _column0 int, lines int")
     assert sorted(map(tuple, ld.drop_repeated_lines(df).collect())) == [(1, line, 1, 2, 3, 0), (2, "", 4, 5, 6, 1)]
+
+
+def test_rows_do_not_grow_with_the_square_of_a_family(spark, monkeypatch):
+    """Lines with many words replaced, all near the first one or unlike all others."""
+    counts, stored = [], ld._stored
+
+    def counted(df, label):
+        out = stored(df, label)
+        counts.append((label, out.count()))
+        return out
+
+    monkeypatch.setattr(ld, "_stored", counted)
+    r = random.Random(8)
+    word = lambda: "".join(r.choices("abcdefgh", k=5))
+    base = [word() for _ in range(60)]
+    rows = []
+    for i in range(300):
+        line = list(base)
+        for at in r.sample(range(60), 0 if i == 0 else 5 if i % 2 else 20):
+            line[at] = word()
+        rows.append((i, " ".join(line), "", ""))
+    out = {x.doc_id: x.n_dropped for x in ld.drop_repeated_lines(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()}
+    assert out == {i: i % 2 for i in range(300)}
+    pairs = [count for label, count in counts if label == "line-pairs"]
+    assert len(pairs) == 2 and sum(pairs) <= 2 * len(rows)
