@@ -15,6 +15,7 @@ import hashlib
 import os
 import unicodedata
 from collections.abc import Iterator
+from functools import cached_property
 
 import duckdb
 import numpy as np
@@ -130,21 +131,33 @@ class PieceCoder:
         self.ranks = read_ranks(rank_file)
         self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         self.kinds = _character_kinds()
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
         merges = [
             (self.ranks[token[:cut]] * 1048576 + self.ranks[token[cut:]], rank)
             for token, rank in self.ranks.items()
             for cut in range(1, len(token))
             if token[:cut] in self.ranks and token[cut:] in self.ranks
         ]
-        self._load("merges", pa.table({"pair": [m[0] for m in merges], "merged": pa.array([m[1] for m in merges], pa.int32())}))
-        self._load("vocabulary", pa.table({"id": pa.array(self.ranks.values(), pa.int32()), "hex": [t.hex() for t in self.ranks]}))
+        self.tables = {
+            "merges": pa.table({"pair": [m[0] for m in merges], "merged": pa.array([m[1] for m in merges], pa.int32())}),
+            "vocabulary": pa.table({"id": pa.array(self.ranks.values(), pa.int32()), "hex": [t.hex() for t in self.ranks]}),
+        }
         self.forget()
 
-    def _load(self, name: str, table: pa.Table) -> None:
-        self.db.register("incoming", table)
-        self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM incoming")
-        self.db.unregister("incoming")
+    @cached_property
+    def db(self) -> duckdb.DuckDBPyConnection:
+        db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        for name, table in self.tables.items():
+            db.register("incoming", table)
+            db.execute(f"CREATE TABLE {name} AS SELECT * FROM incoming")
+            db.unregister("incoming")
+        return db
+
+    def rest(self) -> None:
+        """Give back the memory that queries leave behind, which a worker would hold through all later tasks."""
+        if "db" in self.__dict__:
+            self.db.close()
+            del self.db
+        pa.default_memory_pool().release_unused()
 
     def forget(self) -> None:
         self.slots: dict[int, int] = {}
@@ -274,6 +287,8 @@ def _encode_batches(rank_file: str, digests: bool):
             else:
                 new = {"token_ids": pa.array(ids, pa.list_(pa.int32()))}
             yield pa.record_batch(kept | new)
+        if (rank_file, digests) in _coders:
+            _coders[rank_file, digests].rest()
 
     return encode
 

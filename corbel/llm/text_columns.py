@@ -17,13 +17,18 @@ SLAB_BYTES = 1 << 22
 
 
 def slabs(batches: Iterator[pa.RecordBatch], column: int = 0) -> Iterator[pa.RecordBatch]:
-    """The rows of all batches, in batches of about ``SLAB_BYTES`` of text."""
+    """The rows of all batches, in batches of about ``SLAB_BYTES`` of text.
+
+    Afterwards Arrow gives back the memory it keeps, which a worker would hold through all later tasks.
+    """
     for batch in batches:
         sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
         bounds = [0, *(np.flatnonzero(np.diff(sizes // SLAB_BYTES)) + 1).tolist(), len(sizes)]
         for start, end in zip(bounds, bounds[1:]):
             if end > start:
                 yield batch.slice(start, end - start)
+    batch = None
+    pa.default_memory_pool().release_unused()
 
 
 def free_name(taken: Sequence[str]) -> str:

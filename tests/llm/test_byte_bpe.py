@@ -6,6 +6,7 @@ import hashlib
 import random
 import struct
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -68,3 +69,14 @@ def test_digests_and_columns(spark, reference, monkeypatch):
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert byte_bpe.token_digests(df, byte_bpe.default_rank_file()).count() == 0
+
+
+def test_a_worker_keeps_known_pieces_but_no_database(reference):
+    path = byte_bpe.default_rank_file()
+    texts = ["unheardofwords in twomadeup texts", "twomadeup"]
+    for _ in range(2):
+        batch = pa.record_batch({"text": pa.array(texts)})
+        ids = [b.column("token_ids").to_pylist() for b in byte_bpe._encode_batches(path, digests=False)(iter([batch]))]
+        assert ids == [[reference.encode_ordinary(t) for t in texts]]
+        coder = byte_bpe._coders[path, False]
+        assert coder.ids and "db" not in vars(coder)
