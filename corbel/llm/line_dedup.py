@@ -66,16 +66,15 @@ TALLY = 64
 _WHOLE = -1
 
 
-def _lines(texts: pa.Array, least: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, pa.Array]:
-    """Of all lines of at least ``least`` words: text, line number, words one after another, their counts, and the lines."""
+def _lines(texts: pa.Array, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """Of all lines of at least ``least`` words: text, words one after another, their counts, and the lines."""
     parts = pc.split_pattern(pc.fill_null(texts, ""), "\n")
     lines = parts.flatten()
     sizes = np.diff(np.asarray(parts.offsets))
     owner = np.repeat(np.arange(len(sizes)), sizes)
-    number = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     words, counts = hash_words(lines, NON_SPACE)
     long = counts >= least
-    return owner[long], number[long], words[np.repeat(long, counts)], counts[long], lines.filter(pa.array(long))
+    return owner[long], words[np.repeat(long, counts)], counts[long], lines.filter(pa.array(long))
 
 
 def _line_keys(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -99,16 +98,12 @@ def _half_keys(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The keys of all lines of each text, NULL for blank ones."""
     for batch in slabs(batches, 2):
-        owner, number, words, counts, _ = _lines(batch.column(2))
-        yield pa.record_batch(
-            {
-                "doc_id": batch.column(0).take(pa.array(owner)),
-                "text_key": batch.column(1).take(pa.array(owner)),
-                "line": number.astype(np.int64),
-                "key": _line_keys(words, counts),
-            }
-        )
+        owner, words, counts, _ = _lines(batch.column(2), 0)
+        bounds = np.searchsorted(owner, np.arange(batch.num_rows + 1)).astype(np.int32)
+        keys = pa.ListArray.from_arrays(pa.array(bounds), pa.array(_line_keys(words, counts), mask=counts == 0))
+        yield pa.record_batch({"doc_id": batch.column(0), "text_key": batch.column(1), "keys": keys})
 
 
 def _slots(keys: np.ndarray) -> np.ndarray:
@@ -139,36 +134,55 @@ _PIECE = np.dtype([("piece", "<u4"), ("line", "<u4"), ("needed", "u1")])
 
 def _distinct_lines(texts: pa.Array, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Words, word counts and keys of the lines of at least ``least`` words, equal ones once."""
-    _, _, words, counts, _ = _lines(texts, least)
+    _, words, counts, _ = _lines(texts, least)
     keys = _line_keys(words, counts)
     chosen = np.zeros(len(keys), dtype=bool)
     chosen[np.unique(keys, return_index=True)[1]] = True
     return words[np.repeat(chosen, counts)], counts[chosen], keys[chosen]
 
 
+def _dealt(kind: np.dtype, columns: list[np.ndarray], hashes: np.ndarray, groups: int) -> pa.RecordBatch:
+    """``columns`` as rows of ``kind``, packed and dealt to ``groups`` (a power of two) by hash."""
+    group = ((hashes.view(np.uint64) >> np.uint64(32)) & np.uint64(groups - 1)).astype(np.min_scalar_type(groups - 1))
+    order = np.argsort(group, kind="stable")
+    rows = np.empty(len(order), dtype=kind)
+    for name, column in zip(kind.names, columns):
+        rows[name] = column[order]
+    bounds = np.r_[0, np.cumsum(np.bincount(group, minlength=groups))]
+    packed = [rows[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
+    return pa.record_batch({"part": np.arange(groups, dtype=np.int32), "rows": pa.array(packed, pa.binary())})
+
+
+def _groups(rows: DataFrame) -> int:
+    """Groups that packed rows are dealt to: a few for each task."""
+    return 1 << (int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4 - 1).bit_length()
+
+
+def _by_group(rows: DataFrame, emit):
+    """What ``emit`` packs of ``rows``, by group."""
+    return rows.mapInArrow(emit, "part int, rows binary").where("length(rows) > 0").groupBy("part")
+
+
+def _unpacked(table: pa.Table, kind: np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(table.column("rows").to_pylist()), dtype=kind)
+
+
 def _packed(pieces_of, groups: int):
-    """Pieces of all lines, packed and dealt to ``groups`` (a power of two) by their hash."""
+    """Pieces of all lines, packed."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slabs(batches):
             pieces, lines, needed = pieces_of(batch.column(0))
-            group = ((pieces >> np.uint64(32)) & np.uint64(groups - 1)).astype(np.int32)
-            order = np.argsort(group, kind="stable")
-            rows = np.empty(len(order), dtype=_PIECE)
-            rows["piece"] = pieces[order] & np.uint64(0xFFFFFFFF)
-            rows["line"] = lines.view(np.uint64)[order] >> np.uint64(32)
-            rows["needed"] = np.minimum(needed[order], 255)
-            bounds = np.searchsorted(group[order], np.arange(groups + 1))
-            packed = [rows[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
-            yield pa.record_batch({"part": np.arange(groups, dtype=np.int32), "pieces": pa.array(packed, pa.binary())})
+            columns = [pieces & np.uint64(0xFFFFFFFF), lines.view(np.uint64) >> np.uint64(32), np.minimum(needed, 255)]
+            yield _dealt(_PIECE, columns, pieces, groups)
 
     return emit
 
 
 def _shared_pieces(table: pa.Table) -> pa.Table:
     """Of one group, how many halves and how many runs every line shares with other lines."""
-    rows = np.frombuffer(b"".join(table.column("pieces").to_pylist()), dtype=_PIECE)
-    order = np.lexsort((rows["line"], rows["piece"]))
+    rows = _unpacked(table, _PIECE)
+    order = np.argsort((rows["piece"].astype(np.uint64) << np.uint64(32)) | rows["line"])
     piece, line, needed = (rows[name][order] for name in _PIECE.names)
     fresh = np.r_[True, (piece[1:] != piece[:-1]) | (line[1:] != line[:-1])]
     piece, line, needed = piece[fresh], line[fresh], needed[fresh]
@@ -180,9 +194,8 @@ def _shared_pieces(table: pa.Table) -> pa.Table:
 
 def _likely_lines(texts: DataFrame, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Filters of the lines that share a half with another line, and of those that share as many runs as near copies do."""
-    groups = 1 << (int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4 - 1).bit_length()
-    packed = texts.mapInArrow(_packed(_halves_and_runs(ranks), groups), "part int, pieces binary").where("length(pieces) > 0")
-    shared = packed.groupBy("part").applyInArrow(_shared_pieces, "line long, needed int, times long")
+    packed = _by_group(texts, _packed(_halves_and_runs(ranks), _groups(texts)))
+    shared = packed.applyInArrow(_shared_pieces, "line long, needed int, times long")
     likely = shared.groupBy("line", "needed").agg(F.sum("times").alias("times")).where("times >= needed")
     likely = _stored(likely.select(F.shiftleft("line", 32).alias("key"), "needed"), "likely-lines")
     return _filter_of(likely.where("needed = 0")), _filter_of(likely.where("needed > 0"))
@@ -193,7 +206,7 @@ def _texts_of(wanted: np.ndarray):
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slabs(batches):
-            _, _, words, counts, lines = _lines(batch.column(0), LEAST_WORDS)
+            _, words, counts, lines = _lines(batch.column(0), LEAST_WORDS)
             keys = _line_keys(words, counts)
             first = np.unique(keys, return_index=True)[1]
             first = first[_passes(keys[first], wanted)]
@@ -210,24 +223,43 @@ def _chosen_words(batch: pa.RecordBatch, wanted: np.ndarray, least: int) -> tupl
     return words[np.repeat(chosen, counts)], counts[chosen], keys[chosen], batch.column(0).to_numpy()[chosen]
 
 
-def _variants(shared: np.ndarray):
-    """Every variant of each line in the filter: the line itself, and without each of its words."""
+#: A line as it is (``place`` is ``_WHOLE``), or without its word at ``place``.
+_VARIANT = np.dtype([("variant", "<i8"), ("place", "<i4"), ("line", "<i8")])
+
+
+def _variants(shared: np.ndarray, groups: int):
+    """Every variant of each line in the filter, packed: the line itself, and without each of its words."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slabs(batches, 1):
             words, counts, keys, lines = _chosen_words(batch, shared, LEAST_WORDS)
             place = np.arange(len(words)) - np.repeat(np.cumsum(counts) - counts, counts)
-            yield pa.record_batch(
-                {
-                    "variant": np.r_[keys, deletion_hashes(words, counts).view(np.int64)],
-                    "place": np.r_[np.full(len(keys), _WHOLE), place].astype(np.int32),
-                    "line": np.r_[lines, np.repeat(lines, counts)],
-                }
-            )
+            variants = np.r_[keys, deletion_hashes(words, counts).view(np.int64)]
+            columns = [variants, np.r_[np.full(len(keys), _WHOLE), place], np.r_[lines, np.repeat(lines, counts)]]
+            yield _dealt(_VARIANT, columns, variants, groups)
 
     return emit
 
 
+def _least(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For every value the least of its stretch; ``first`` marks where stretches begin."""
+    starts = np.flatnonzero(first)
+    return np.repeat(np.minimum.reduceat(values, starts), np.diff(np.r_[starts, len(values)]))
+
+
+def _one_edit_partners(table: pa.Table) -> pa.Table:
+    """For lines with a variant in common with an earlier line that may be one edit away, the earliest such line."""
+    rows = _unpacked(table, _VARIANT)
+    rows = rows[np.lexsort((rows["place"], rows["variant"]))]
+    variant, place, line = (np.ascontiguousarray(rows[name]) for name in _VARIANT.names)
+    same_key = np.r_[True, variant[1:] != variant[:-1]]
+    same_place = same_key | np.r_[True, place[1:] != place[:-1]]
+    whole, none = place == _WHOLE, np.iinfo(np.int64).max
+    shorter, longer = _least(np.where(whole, line, none), same_key), _least(np.where(whole, none, line), same_key)
+    partner = np.where(whole, longer, np.minimum(_least(line, same_place), shorter))
+    return pa.table({"line": line[partner < line], "partner": partner[partner < line]})
+
+
 def one_edit_apart(a: str, b: str) -> bool:
     """Whether one word put in, left out or replaced turns one line into the other (A-Z as a-z)."""
     a, b = sorted((a.encode().lower().split(), b.encode().lower().split()), key=len)  # at ASCII white space
@@ -258,7 +290,7 @@ def near_copies(a: str, b: str) -> bool:
 
 def _common_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slabs(batches):
-        _, _, words, counts, _ = _lines(batch.column(0), 2 * WORDS_PER_EDIT)
+        _, words, counts, _ = _lines(batch.column(0), 2 * WORDS_PER_EDIT)
         both = [_rank_slots(ngram_hashes(words, counts, width)[0], width) for width in (RUN, LONG_RUN)]
         slots, times = np.unique(np.concatenate(both), return_counts=True)
         yield pa.record_batch({"slot": slots, "times": times.astype(np.int64)})
@@ -272,8 +304,10 @@ def _first_runs(words: np.ndarray, counts: np.ndarray, width: int, ranks: np.nda
     """Of every line the first ``width * edits + 1 + more`` distinct runs of ``width`` words, rare ones first, and their line."""
     runs, number = ngram_hashes(words, counts, width)
     line = np.repeat(np.arange(len(counts)), number)
+    # line, rank and as much of the run as there is room for, in one number that sorts fast
+    bits = len(counts).bit_length()
     ranked = (ranks[_rank_slots(runs, width)].astype(np.uint64) << np.uint64(56)) | (runs >> np.uint64(8))
-    order = np.lexsort((ranked, line))
+    order = np.argsort((line.astype(np.uint64) << np.uint64(64 - bits)) | (ranked >> np.uint64(bits))) if bits else line
     runs, line = runs[order], line[order]
     fresh = np.ones(len(runs), dtype=bool)
     fresh[1:] = (runs[1:] != runs[:-1]) | (line[1:] != line[:-1])
@@ -303,18 +337,31 @@ def _halves_and_runs(ranks: np.ndarray):
     return pieces_of
 
 
-def _likely_runs(ranks: np.ndarray, likely: np.ndarray):
-    """The long runs by which near copies are found, for long lines in the filter ``likely``."""
+_RUN_OF_LINE = np.dtype([("run", "<i8"), ("line", "<i8")])
+
+
+def _likely_runs(ranks: np.ndarray, likely: np.ndarray, groups: int):
+    """The long runs by which near copies are found, for long lines in the filter ``likely``, packed."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slabs(batches, 1):
             words, counts, _, lines = _chosen_words(batch, likely, 2 * WORDS_PER_EDIT)
             runs, line = _first_runs(words, counts, LONG_RUN, ranks, np.zeros_like(counts))
-            yield pa.record_batch({"run": runs.view(np.int64), "line": lines[line]})
+            yield _dealt(_RUN_OF_LINE, [runs.view(np.int64), lines[line]], runs, groups)
 
     return emit
 
 
+def _met_in_runs(table: pa.Table) -> pa.Table:
+    """The lines of every run but its earliest, which is their ``partner``."""
+    rows = _unpacked(table, _RUN_OF_LINE)
+    rows = rows[np.argsort(rows["run"])]
+    run, line = (np.ascontiguousarray(rows[name]) for name in _RUN_OF_LINE.names)
+    partner = _least(line, np.r_[True, run[1:] != run[:-1]])
+    later = partner < line
+    return pa.table({"run": run[later], "line": line[later], "partner": partner[later]})
+
+
 def word_tallies(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """For every line, how many of its words fall to each of ``TALLY`` counters (255: or more)."""
     slots = np.repeat(np.arange(len(counts)), counts) * TALLY + (words >> np.uint64(32)).astype(np.int64) % TALLY
@@ -345,12 +392,10 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"line": line[kept], "partner": partner[kept]})
 
 
-def _alike_in_units(bucket: pa.Table) -> pa.Table:
-    """Pairs of lines of the same unit that have tallies of near copies."""
-    bucket = bucket.sort_by([("unit", "ascending"), ("line", "ascending")])
-    unit, line, size = (bucket.column(name).to_numpy() for name in ("unit", "line", "size"))
+def _alike_rows(bucket: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of ``bucket``, sorted by unit and line, with an earlier row each of the same unit whose tally near copies can have."""
+    unit, size = (bucket.column(name).to_numpy() for name in ("unit", "size"))
     tallies = np.frombuffer(b"".join(bucket.column("tally").to_pylist()), np.uint8).reshape(-1, TALLY)
-    lines, partners = [line[:0]], [line[:0]]
     rows = np.arange(len(unit))
     for ahead in range(1, len(unit)):  # every row with the one so far ahead of it
         rows = rows[rows + ahead < len(unit)]
@@ -360,15 +405,40 @@ def _alike_in_units(bucket: pa.Table) -> pa.Table:
         a, b = size[rows + ahead], size[rows]
         early = rows[np.abs(a - b) <= np.minimum(a, b) // WORDS_PER_EDIT]
         early = early[may_be_near(tallies[early + ahead], tallies[early], size[early + ahead], size[early])]
-        lines.append(line[early + ahead])
-        partners.append(line[early])
-    return pa.table({"line": np.concatenate(lines), "partner": np.concatenate(partners)})
+        yield early + ahead, early
 
 
-def _alike_by_run(runs: DataFrame, tallies: DataFrame) -> DataFrame:
-    """``line, partner`` of all lines that share a run in ``runs`` and have tallies of near copies.
+_BY_UNIT = [("unit", "ascending"), ("line", "ascending")]
 
-    A run's lines are dealt out in blocks, and each unit of work holds the lines of one or two of them.
+
+def _alike_in_units(bucket: pa.Table) -> pa.Table:
+    """The rows that have a line of the same unit with a tally of near copies."""
+    bucket = bucket.sort_by(_BY_UNIT)
+    alike = np.zeros(bucket.num_rows, dtype=bool)
+    for later, early in _alike_rows(bucket):
+        alike[later] = alike[early] = True
+    return bucket.select(["unit", "line"]).filter(pa.array(alike))
+
+
+def _copies_in_units(bucket: pa.Table) -> pa.Table:
+    """The lines that have an earlier near copy in this bucket. Two lines are compared in the first of all units they share."""
+    bucket = bucket.sort_by(_BY_UNIT)
+    unit, units = bucket.column("unit").to_pylist(), [set(u) for u in bucket.column("units").to_pylist()]
+    lines, number = np.unique(bucket.column("line").to_numpy(), return_inverse=True)
+    texts = bucket.column("words").to_pylist()
+    near = np.zeros(len(lines), dtype=bool)
+    for later, early in _alike_rows(bucket):
+        for a, b in zip(later.tolist(), early.tolist()):
+            if not near[number[a]] and min(units[a] & units[b]) == unit[a]:
+                near[number[a]] = near_copies(texts[a], texts[b])
+    return pa.table({"line": lines[near]})
+
+
+def _copies_by_run(runs: DataFrame, tallies: DataFrame, lines: DataFrame) -> DataFrame:
+    """``line`` of all lines that share a run in ``runs`` with an earlier near copy.
+
+    A run's lines are dealt out in blocks, and each unit of work holds the lines of one or two of them. Tallies
+    tell first which lines of a unit need their texts compared, and each line is returned once for all its copies.
     """
     block = F.lit(max(1, 1000 * PAIRS_PER_ROW))
     same_run = Window.partitionBy("run")
@@ -379,17 +449,16 @@ def _alike_by_run(runs: DataFrame, tallies: DataFrame) -> DataFrame:
         F.count("*").over(same_run).alias("lines"),
     ).where("lines > 1")
     dealt = placed.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("lines") - 1) / block))).alias("other"))
+    units = dealt.select("line", F.xxhash64("run", F.least("own", "other"), F.greatest("own", "other")).alias("unit"))
     tasks = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(tasks, runs.count() // BUCKET_ROWS)
-    return (
-        dealt.select("line", F.xxhash64("run", F.least("own", "other"), F.greatest("own", "other")).alias("unit"))
-        .join(tallies, "line")
-        .withColumn("bucket", F.pmod("unit", F.lit(buckets)))
-        .repartition(tasks, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(_alike_in_units, "line long, partner long")
-        .distinct()
-    )
+
+    def in_buckets(rows: DataFrame):
+        return rows.withColumn("bucket", F.pmod("unit", F.lit(buckets))).repartition(tasks, "bucket").groupBy("bucket")
+
+    alike = _stored(in_buckets(units.join(tallies, "line")).applyInArrow(_alike_in_units, "unit long, line long"), "line-pairs")
+    compared = alike.groupBy("line").agg(F.collect_set("unit").alias("units")).join(tallies, "line").join(lines, "line")
+    return in_buckets(compared.withColumn("unit", F.explode("units"))).applyInArrow(_copies_in_units, "line long").distinct()
 
 
 def _verified_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -451,15 +520,9 @@ def _long_near_copies(lines: DataFrame, gone: DataFrame, ranks: np.ndarray, like
     lines = lines.join(gone, "line", "left_anti")
     tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def verified(alike: DataFrame) -> DataFrame:
-        pairs = _with_texts(_stored(alike, "line-pairs"), lines)
-        # few rows, but each takes long: they are spread over all tasks
-        return _stored(pairs.repartition(tasks).mapInArrow(_verified_copies, "line long").distinct(), "line-copies")
-
     tallies = _stored(lines.mapInArrow(_tallied(likely), "line long, size long, tally binary"), "line-tallies")
-    runs = lines.mapInArrow(_likely_runs(ranks, likely), "run long, line long")
-    earliest = F.min("line").over(Window.partitionBy("run"))
-    met = _stored(runs.withColumn("partner", earliest).where("partner < line"), "line-runs")
+    runs = _by_group(lines, _likely_runs(ranks, likely, _groups(lines)))
+    met = _stored(runs.applyInArrow(_met_in_runs, "run long, line long, partner long"), "line-runs")
     alike = (
         met.select("line", "partner")
         .distinct()
@@ -468,9 +531,11 @@ def _long_near_copies(lines: DataFrame, gone: DataFrame, ranks: np.ndarray, like
         .select("line", "partner", "size", "partner_size", "tally", "partner_tally")
         .mapInArrow(_alike, "line long, partner long")
     )
-    near = verified(alike)
+    pairs = _with_texts(_stored(alike, "line-pairs"), lines)
+    # few rows, but each takes long: they are spread over all tasks
+    near = _stored(pairs.repartition(tasks).mapInArrow(_verified_copies, "line long").distinct(), "line-copies")
     left = _stored(met.select("run", "line").join(near, "line", "left_anti"), "line-runs")
-    return near.unionByName(verified(_alike_by_run(left, tallies)))
+    return near.unionByName(_stored(_copies_by_run(left, tallies, lines), "line-copies"))
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
@@ -480,14 +545,14 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     (NULL last) and then of ``text_key``, so rows equal in both keep the same lines.
     """
     keyed = documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.col("text").alias("text"))
-    lines = _stored(
-        keyed.mapInArrow(_profile, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, text_key long, line long, key long"),
-        "line-profiles",
+    profiles = keyed.mapInArrow(
+        _profile, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, text_key long, keys array<long>"
     )
-    position = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "line")
-    # ids that rise over a sorted table put lines in the order of their first place
-    ordered = lines.groupBy("key").agg(F.min(position).alias("first")).orderBy("first", "key")
-    firsts = _stored(ordered.withColumn("line", F.monotonically_increasing_id()), "line-firsts")
+    once = _stored(profiles, "line-profiles").groupBy("doc_id", "text_key").agg(F.first("keys").alias("keys"))
+    # ids that rise over sorted documents put lines in the order of their places
+    ordered = once.orderBy(F.col("doc_id").isNull(), "doc_id", "text_key").select("doc_id", "text_key", F.posexplode("keys").alias("number", "key"))
+    lines = _stored(ordered.withColumn("place", F.monotonically_increasing_id()).where("key IS NOT NULL"), "line-places")
+    firsts = _stored(lines.groupBy("key").agg(F.min("place").alias("line"), F.count("*").alias("copies")), "line-firsts")
     texts = documents.select("text")
     ranks = _run_ranks(texts)
     candidates, likely = _likely_lines(texts, ranks)
@@ -496,26 +561,17 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     shared = texts.mapInArrow(_texts_of(candidates | likely), "key long, words string").groupBy("key").agg(F.min("words").alias("words"))
     shared = _stored(shared.join(firsts, "key").select("line", "words"), "line-texts")
 
-    variants = shared.mapInArrow(_variants(candidates), "variant long, place int, line long")
-    same_key, same_place = Window.partitionBy("variant"), Window.partitionBy("variant", "place")
-    whole, other = F.when(F.col("place") == _WHOLE, F.col("line")), F.when(F.col("place") != _WHOLE, F.col("line"))
-    earliest = (
-        variants.withColumn("shorter", F.min(whole).over(same_key))
-        .withColumn("longer", F.min(other).over(same_key))
-        .withColumn("replaced", F.min("line").over(same_place))
-        .withColumn("partner", F.when(F.col("place") == _WHOLE, F.col("longer")).otherwise(F.least("replaced", "shorter")))
-        .where("partner < line")
-        .groupBy("line")
-        .agg(F.min("partner").alias("partner"))
-    )
+    variants = _by_group(shared, _variants(candidates, _groups(shared)))
+    earliest = variants.applyInArrow(_one_edit_partners, "line long, partner long").groupBy("line").agg(F.min("partner").alias("partner"))
     near = _stored(_with_texts(earliest, shared).mapInArrow(_verified, "line long"), "line-near")
     near = near.unionByName(_long_near_copies(shared, near, ranks, likely)).withColumn("near", F.lit(True))
-    verdicts = _stored(firsts.join(near, "line", "left").drop("line"), "line-verdicts")
+    # these have one row for each key, so hashed they fit in a task and the lines need no sorting
+    verdicts = firsts.join(near.hint("shuffle_hash"), "line", "left").where("near OR copies > 1").select("key", "near", F.col("line").alias("first"))
     return (
-        lines.join(verdicts, "key")
-        .where(F.col("near") | (position != F.col("first")))
+        lines.join(_stored(verdicts, "line-verdicts").hint("shuffle_hash"), "key")
+        .where("near OR place != first")
         .groupBy("doc_id", "text_key")
-        .agg(F.collect_set("line").alias("lines"))
+        .agg(F.collect_list("number").alias("lines"))
     )
 
 

@@ -160,3 +160,28 @@ def test_rows_do_not_grow_with_the_square_of_a_family(spark, monkeypatch):
     assert out == {i: i % 2 for i in range(300)}
     pairs = [count for label, count in counts if label == "line-pairs"]
     assert len(pairs) == 2 and sum(pairs) <= 2 * len(rows)
+
+
+def test_rows_do_not_grow_with_the_square_if_the_earliest_lines_are_unlike(spark, monkeypatch):
+    """Near copies of each other, each half of which an earlier, unlike line quotes."""
+    counts, stored = {}, ld._stored
+
+    def counted(df, label):
+        out = stored(df, label)
+        counts.setdefault(label, []).append(out.count())
+        return out
+
+    monkeypatch.setattr(ld, "_stored", counted)
+    r = random.Random(4)
+    word = lambda: "".join(r.choices("abcdefgh", k=5))
+    base = [word() for _ in range(60)]
+    lines = [base[:33] + [word() for _ in range(27)], [word() for _ in range(27)] + base[27:]]
+    for _ in range(300):
+        line = list(base)
+        for at in r.sample(range(60), 2):
+            line[at] = word()
+        lines.append(line)
+    rows = [(i, " ".join(line), "", "") for i, line in enumerate(lines)]
+    out = {x.doc_id: x.n_dropped for x in ld.drop_repeated_lines(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()}
+    assert out == {i: int(i > 2) for i in range(len(lines))}
+    assert max(counts["line-pairs"]) <= max(counts["line-runs"]) < 300 * 299 / 4
