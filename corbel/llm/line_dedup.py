@@ -312,7 +312,8 @@ def _first_runs(words: np.ndarray, counts: np.ndarray, width: int, ranks: np.nda
     fresh = np.ones(len(runs), dtype=bool)
     fresh[1:] = (runs[1:] != runs[:-1]) | (line[1:] != line[:-1])
     runs, line = runs[fresh], line[fresh]
-    place = np.arange(len(runs)) - np.searchsorted(line, line)
+    number = np.bincount(line, minlength=len(counts))
+    place = np.arange(len(runs)) - np.repeat(np.cumsum(number) - number, number)
     kept = place <= (width * (counts // WORDS_PER_EDIT) + more)[line]
     return runs[kept], line[kept]
 
@@ -421,16 +422,19 @@ def _alike_in_units(bucket: pa.Table) -> pa.Table:
 
 
 def _copies_in_units(bucket: pa.Table) -> pa.Table:
-    """The lines that have an earlier near copy in this bucket. Two lines are compared in the first of all units they share."""
+    """The lines that have an earlier near copy in this bucket. Two lines are compared in one of the units they share, so that these split the work."""
     bucket = bucket.sort_by(_BY_UNIT)
     unit, units = bucket.column("unit").to_pylist(), [set(u) for u in bucket.column("units").to_pylist()]
+    line = bucket.column("line").to_pylist()
     lines, number = np.unique(bucket.column("line").to_numpy(), return_inverse=True)
     texts = bucket.column("words").to_pylist()
     near = np.zeros(len(lines), dtype=bool)
     for later, early in _alike_rows(bucket):
         for a, b in zip(later.tolist(), early.tolist()):
-            if not near[number[a]] and min(units[a] & units[b]) == unit[a]:
-                near[number[a]] = near_copies(texts[a], texts[b])
+            if not near[number[a]]:
+                shared = sorted(units[a] & units[b])
+                if shared[(line[a] + line[b]) % len(shared)] == unit[a]:
+                    near[number[a]] = near_copies(texts[a], texts[b])
     return pa.table({"line": lines[near]})
 
 
