@@ -16,6 +16,7 @@ import os
 import unicodedata
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import chain
 
 import duckdb
 import numpy as np
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
+from corbel.llm.text_columns import slabs
 from corbel.llm.text_hashing import word_hashes
 from corbel.sources.tables import read_table
 
@@ -120,6 +122,32 @@ def split_pieces(characters: np.ndarray, text_starts: np.ndarray, kinds: np.ndar
     return np.flatnonzero(begins)
 
 
+class Sequences:
+    """Arrays that are numbered as they come and kept in one, which takes a fraction of an object for each."""
+
+    def __init__(self, kind: type):
+        self.values = np.zeros(0, kind)
+        self.ends = np.zeros(1, np.int64)
+
+    def __len__(self) -> int:
+        return len(self.ends) - 1
+
+    def __getitem__(self, number: int) -> bytes:
+        return self.values[self.ends[number] : self.ends[number + 1]].tobytes()
+
+    def add(self, values: np.ndarray, lengths: np.ndarray) -> None:
+        """Take in sequences of these lengths, which ``values`` holds one after another."""
+        self.values = np.concatenate([self.values, values.astype(self.values.dtype, copy=False)])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths, dtype=np.int64)])
+
+    def joined(self, numbers: np.ndarray) -> np.ndarray:
+        """The sequences with these numbers, one after another."""
+        starts = self.ends[numbers]
+        lengths = self.ends[numbers + 1] - starts
+        ends = np.cumsum(lengths)
+        return self.values[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
+
+
 class PieceCoder:
     """Encodes and decodes pieces by a rank file, and remembers those it has seen.
 
@@ -160,9 +188,10 @@ class PieceCoder:
         pa.default_memory_pool().release_unused()
 
     def forget(self) -> None:
-        self.slots: dict[int, int] = {}
-        self.ids: list[bytes] = []
-        self.decoded: list[bytes] = []
+        self.hashes = np.zeros(0, np.uint64)  # of known pieces, sorted
+        self.slots = np.zeros(0, np.int32)  # their places in ``ids`` and ``decoded``
+        self.ids = Sequences(np.int32)
+        self.decoded = Sequences(np.uint8)
 
     def _merge(self, pieces: list[np.ndarray], query: str) -> list[list[int]]:
         """Contract pairs in every piece (token ids) until none is left."""
@@ -215,7 +244,20 @@ class PieceCoder:
             out[w] = bytes.fromhex(text)
         return out
 
-    def look_up(self, texts: list[str]) -> Iterator[list[int]]:
+    def _learn(self, pieces: list[bytes], hashes: np.ndarray) -> None:
+        """Remember new pieces, given in the order of their hashes."""
+        slots = len(self.ids) + np.arange(len(pieces))
+        ids = self.encode_pieces(pieces)
+        lengths = np.array([len(i) for i in ids])
+        self.ids.add(np.fromiter(chain.from_iterable(ids), np.int32, count=int(lengths.sum())), lengths)
+        if self.decodes:
+            decoded = self.decode(ids)
+            self.decoded.add(np.frombuffer(b"".join(decoded), np.uint8), np.array([len(d) for d in decoded]))
+        places = np.searchsorted(self.hashes, hashes)
+        self.slots = np.insert(self.slots, places, slots)
+        self.hashes = np.insert(self.hashes, places, hashes)
+
+    def look_up(self, texts: list[str]) -> Iterator[np.ndarray]:
         """For each text the slots of its pieces in ``ids`` and ``decoded``."""
         joined = "".join(texts)
         lengths = np.array([len(t) for t in texts])
@@ -225,17 +267,10 @@ class PieceCoder:
         ends = np.r_[starts[1:], len(characters)] if joined else starts
         hashes = word_hashes(characters.astype(np.uint64) + np.uint64(1), starts, ends)
         distinct, where, inverse = np.unique(hashes, return_index=True, return_inverse=True)
-        found = [self.slots.get(h, -1) for h in distinct.tolist()]
-        new = [i for i, slot in enumerate(found) if slot < 0]
-        if new:
-            pieces = [joined[starts[where[i]] : ends[where[i]]].encode() for i in new]
-            ids = self.encode_pieces(pieces)
-            for i, piece_ids in zip(new, ids):
-                found[i] = self.slots[int(distinct[i])] = len(self.ids)
-                self.ids.append(np.array(piece_ids, dtype="<u4").tobytes())
-            if self.decodes:
-                self.decoded += self.decode(ids)
-        slots = np.array(found, dtype=np.int64)[inverse].tolist() if found else []
+        new = np.flatnonzero(~np.isin(distinct, self.hashes, assume_unique=True))
+        if len(new):
+            self._learn([joined[starts[i] : ends[i]].encode() for i in where[new].tolist()], distinct[new])
+        slots = self.slots[np.searchsorted(self.hashes, distinct)][inverse]
         bounds = np.searchsorted(starts, edges).tolist()
         for a, b in zip(bounds, bounds[1:]):
             yield slots[a:b]
@@ -268,19 +303,18 @@ def _slabs(texts: list[str]) -> Iterator[list[str]]:
 
 def _encode_batches(rank_file: str, digests: bool):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slabs(batches, -1):
             ids, decoded, counts = [], [], []
             for slab in _slabs([t or "" for t in batch.column(batch.num_columns - 1).to_pylist()]):
                 coder = _coder(rank_file, digests)
                 for slots in coder.look_up(slab):
-                    tokens = b"".join(map(coder.ids.__getitem__, slots))
-                    counts.append(len(tokens) // 4)
+                    tokens = coder.ids.joined(slots)
+                    counts.append(len(tokens))
                     if digests:
-                        ids.append(hashlib.sha256(tokens).hexdigest())
-                        text = b"".join(map(coder.decoded.__getitem__, slots))
-                        decoded.append(hashlib.sha256(text).hexdigest())
+                        ids.append(hashlib.sha256(tokens.astype("<u4")).hexdigest())
+                        decoded.append(hashlib.sha256(coder.decoded.joined(slots)).hexdigest())
                     else:
-                        ids.append(np.frombuffer(tokens, "<u4").astype(np.int32))
+                        ids.append(tokens)
             kept = {name: batch.column(i) for i, name in enumerate(batch.schema.names[:-1])}
             if digests:
                 new = {"n_tokens": pa.array(counts, pa.int64()), "ids_sha256": pa.array(ids, pa.string()), "decoded_sha256": pa.array(decoded, pa.string())}

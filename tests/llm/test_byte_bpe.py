@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import random
 import struct
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -80,3 +82,19 @@ def test_a_worker_keeps_known_pieces_but_no_database(reference):
         assert ids == [[reference.encode_ordinary(t) for t in texts]]
         coder = byte_bpe._coders[path, False]
         assert coder.ids and "db" not in vars(coder)
+
+
+def test_known_pieces_take_little_memory(coder):
+    r = random.Random(3)
+    texts = [" ".join("".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(4000)) for _ in range(5)]
+    list(coder.look_up(texts[:1]))  # makes the tables that all lookups share
+    coder.forget()
+    tracemalloc.start()
+    for text in texts:
+        list(coder.look_up([text]))
+    coder.rest()
+    gc.collect()
+    kept = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert len(coder.ids) >= 19_000
+    assert kept < 80 * len(coder.ids)
